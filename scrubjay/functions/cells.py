@@ -58,6 +58,21 @@ def parse_number(stripped: Column | str) -> Column:
     return F.when(s.rlike(NUMBER) & (F.abs(v) < F.lit(INFINITY)), v)
 
 
+def parse_plain(stripped: Column | str) -> Column:
+    """The double a stripped cell writes when it is a plain decimal number, else null.
+
+    May be infinite for a huge exponent; :func:`finite` removes that.
+    """
+    s = col(stripped)
+    return F.when(s.rlike(NUMBER), s.try_cast("double"))
+
+
+def finite(v: Column | str) -> Column:
+    """Null out infinities, keep every finite double."""
+    v = col(v)
+    return F.when(F.abs(v) < F.lit(INFINITY), v)
+
+
 def in_range(v: Column | str, lo: float | None, hi: float | None) -> Column:
     """Keep a value inside the closed range [lo, hi]; null it otherwise."""
     v = col(v)

@@ -69,14 +69,13 @@ def exact_quantiles(
     vals = values.select(*keys, F.col("value").cast("double").alias("value")).where(
         F.col("value").isNotNull() & ~F.isnan("value")
     )
-    stats = cut_lineage(
-        vals.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("value").alias("lo"),
-            F.max("value").alias("hi"),
-            F.approx_count_distinct("value", 0.05).alias("ndv"),
-        )
-    )
+    # One row per key: small, read by the round check and by the final ranking.
+    stats = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("value").alias("lo"),
+        F.max("value").alias("hi"),
+        F.approx_count_distinct("value", 0.05).alias("ndv"),
+    ).persist()
     prob_array = F.array(*[F.lit(float(q)) for q in probs])
     targets = (
         stats.select(*keys, "n", "lo", "hi", "ndv", F.explode(prob_array).alias("q"))
@@ -89,6 +88,14 @@ def exact_quantiles(
     )
     # ndv here is an upper-bound estimate of the distinct values in [lo, hi].
     limit = int(max_distinct)
+    if stats.where(F.col("ndv") > limit).limit(1).count() == 0:
+        # Every group has few distinct values, so Spark's exact percentile,
+        # which keeps a value -> count map per group, stays bounded.
+        got = vals.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), F.percentile("value", [float(q) for q in probs]).alias("_qs")
+        )
+        pairs = F.arrays_zip(prob_array.alias("q"), F.col("_qs").alias("quantile"))
+        return got.select(*keys, "n", F.explode(pairs).alias("_p")).select(*keys, "n", "_p.q", "_p.quantile")
     rounds = 0
     while targets.where(F.col("ndv") > limit).limit(1).count() > 0:
         targets = cut_lineage(_narrow(vals, targets, keys, buckets, limit))

@@ -91,11 +91,67 @@ def type_columns(df: DataFrame, spec: CleaningSpec, keep: list[str] | None = Non
 
     ``keep`` lists the non-survey columns to carry along (default: every
     column the spec does not name).  Bad cells become null; nothing is filled.
+    Typing runs as three projections (strip, then parse or lower-case, then
+    judge) so that each regular expression runs once per cell.
     """
     require_columns(df, spec.survey)
     named = set(spec.survey)
     keep = [c for c in df.columns if c not in named] if keep is None else keep
-    return df.select(*keep, *[cells.typed_cell(c, c, spec).alias(c) for c in spec.kept])
+    kept = spec.kept
+    stripped = df.select(*keep, *[cells.strip_edges(cells.scan_null(c, spec)).alias(c) for c in kept])
+    parsed = stripped.select(
+        *keep,
+        *[
+            (cells.parse_plain(c) if spec.role_of(c) == "numeric" else F.lower(F.col(c))).alias(c)
+            for c in kept
+        ],
+    )
+    out = []
+    for c in kept:
+        role = spec.role_of(c)
+        if role == "numeric":
+            out.append(cells.in_range(cells.finite(c), *spec.bounds(c)).alias(c))
+        elif role == "binary":
+            out.append(cells.binary_code(c, spec).alias(c))
+        else:
+            out.append(cells.drop_sentinel(c, spec).alias(c))
+    return parsed.select(*keep, *out)
+
+
+def judge_cells(df: DataFrame, spec: CleaningSpec, names: list[str], keep: list[str]) -> DataFrame:
+    """Each cell of ``names`` as a struct of its raw text and the first issue typing finds.
+
+    Like :func:`type_columns`, the judgement runs as staged projections so
+    that each regular expression runs once per cell.
+    """
+    require_columns(df, names + keep)
+    raw = {c: f"_raw_{c}" for c in names}
+    s1 = df.select(
+        *keep,
+        *[F.col(c).alias(raw[c]) for c in names],
+        *[cells.strip_edges(cells.scan_null(c, spec)).alias(c) for c in names],
+    )
+    s2 = s1.select(
+        *keep,
+        *raw.values(),
+        *[F.col(c).isNull().alias(f"_miss_{c}") for c in names],
+        *[F.lower(F.col(c)).alias(f"_low_{c}") for c in names],
+        *[cells.parse_plain(c).alias(f"_num_{c}") for c in names if spec.role_of(c) == "numeric"],
+    )
+    out = []
+    for c in names:
+        role = spec.role_of(c)
+        low = F.col(f"_low_{c}")
+        e = F.when(F.col(f"_miss_{c}"), F.lit("scan_missing")).when(low.isin(list(spec.sentinels)), F.lit("sentinel"))
+        if role == "numeric":
+            v = F.col(f"_num_{c}")
+            e = e.when(cells.finite(v).isNull(), F.lit("unparsable")).when(
+                cells.in_range(v, *spec.bounds(c)).isNull(), F.lit("out_of_range")
+            )
+        elif role == "binary":
+            e = e.when(cells.binary_code(low, spec).isNull(), F.lit("not_yes_no"))
+        out.append(F.struct(F.col(raw[c]).alias("raw"), e.otherwise(F.lit("valid")).alias("issue")).alias(c))
+    return s2.select(*keep, *out)
 
 
 def one_per_key(df: DataFrame, key: str) -> DataFrame:

@@ -38,8 +38,10 @@ def unique_records(inp: SurveyInput) -> DataFrame:
 def typed_records(inp: SurveyInput) -> DataFrame:
     """Each record once, with line columns and the kept columns typed, before filling."""
     spec = inp.spec
-    typed = type_columns(inp.raw, spec, keep=line_columns(inp.raw))
-    return one_per_key(typed, spec.key_column)
+    # Land each record once first: the typing then runs after the shuffle, in
+    # as many tasks as there are shuffle partitions, whatever the file layout.
+    records = unique_records(inp).select(*line_columns(inp.raw), *spec.survey)
+    return type_columns(records, spec, keep=line_columns(inp.raw))
 
 
 def typed_survey(inp: SurveyInput) -> DataFrame:
@@ -70,7 +72,8 @@ def clean(inp: SurveyInput, typed: DataFrame | None = None, fills: dict | None =
     fill values fitted earlier, in which case nothing is refitted.
     """
     spec = inp.spec
-    typed = typed_records(inp) if typed is None else typed
+    # Fitting reads the typed records several times; keep them after the first pass.
+    typed = typed_records(inp).persist() if typed is None else typed
     fills = fit_fills(typed, spec, **kw) if fills is None else fills
     filled = apply_fills(typed, spec, fills)
     order = list(spec.order_columns)
@@ -79,6 +82,16 @@ def clean(inp: SurveyInput, typed: DataFrame | None = None, fills: dict | None =
     return Cleaned(typed, fills, rows)
 
 
+def clean_table(raw: DataFrame, spec, fills: dict | None = None) -> DataFrame:
+    """The whole recipe on any raw text table under ``spec``: key and clean kept columns.
+
+    The table needs the spec's key column and order columns besides the
+    columns the spec names; the rules are checked before any data is read.
+    """
+    spec.check(raw.columns)
+    return clean(SurveyInput(raw, spec), fills=fills).clean
+
+
 def filled_records(inp: SurveyInput, cleaned: Cleaned) -> DataFrame:
     """Every typed record with its nulls filled, before duplicates are removed."""
     return apply_fills(cleaned.typed, inp.spec, cleaned.fills)
