@@ -38,9 +38,23 @@ def scan_null(c: Column | str, spec: CleaningSpec) -> Column:
     return F.when(~c.isin(list(spec.scan_tokens)), c)
 
 
+# The same white space as single characters, to test the ends of a cell cheaply.
+WHITE_CHARS = (
+    ["\t", "\n", "\x0b", "\x0c", "\r", " ", "\x1c", "\x1d", "\x1e", "\x1f", "\x85", "\xa0", "\u1680"]
+    + [chr(c) for c in range(0x2000, 0x200B)]
+    + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"]
+)
+
+
 def strip_edges(c: Column | str) -> Column:
-    """Remove Unicode white space at both ends, as Python's ``str.strip``."""
-    return F.regexp_replace(col(c), EDGE_SPACE, "")
+    """Remove Unicode white space at both ends, as Python's ``str.strip``.
+
+    The regular expression runs only on cells whose first or last character
+    is white space; most cells are returned as they are.
+    """
+    c = col(c)
+    ends = F.substring(c, 1, 1).isin(WHITE_CHARS) | F.substring(c, -1, 1).isin(WHITE_CHARS)
+    return F.when(ends, F.regexp_replace(c, EDGE_SPACE, "")).otherwise(c)
 
 
 def normalise(c: Column | str) -> Column:

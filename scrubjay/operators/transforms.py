@@ -94,7 +94,7 @@ def type_columns(df: DataFrame, spec: CleaningSpec, keep: list[str] | None = Non
     Typing runs as three projections (strip, then parse or lower-case, then
     judge) so that each regular expression runs once per cell.
     """
-    require_columns(df, spec.survey)
+    require_columns(df, spec.kept)
     named = set(spec.survey)
     keep = [c for c in df.columns if c not in named] if keep is None else keep
     kept = spec.kept
@@ -155,8 +155,13 @@ def judge_cells(df: DataFrame, spec: CleaningSpec, names: list[str], keep: list[
 
 
 def one_per_key(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key.  Rows that share a key must be exact copies."""
-    return df.dropDuplicates([key])
+    """Keep one row per key.  Rows that share a key must be exact copies.
+
+    Because copies are exact, a distinct over the row is one row per key; it
+    runs as a hash aggregate with map-side combining, where a keyed
+    ``dropDuplicates`` would sort every row twice.
+    """
+    return df.distinct()
 
 
 def numeric_nan_to_null(df: DataFrame, names: list[str]) -> DataFrame:

@@ -40,7 +40,7 @@ def typed_records(inp: SurveyInput) -> DataFrame:
     spec = inp.spec
     # Land each record once first: the typing then runs after the shuffle, in
     # as many tasks as there are shuffle partitions, whatever the file layout.
-    records = unique_records(inp).select(*line_columns(inp.raw), *spec.survey)
+    records = one_per_key(inp.raw.select(*line_columns(inp.raw), *spec.kept), spec.key_column)
     return type_columns(records, spec, keep=line_columns(inp.raw))
 
 
