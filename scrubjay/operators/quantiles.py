@@ -69,6 +69,10 @@ def exact_quantiles(
     vals = values.select(*keys, F.col("value").cast("double").alias("value")).where(
         F.col("value").isNotNull() & ~F.isnan("value")
     )
+    limit = int(max_distinct)
+    if vals.count() <= limit:
+        # No group can hold more distinct values than there are values at all.
+        return _percentiles(vals, keys, probs)
     # One row per key: small, read by the round check and by the final ranking.
     stats = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
@@ -87,15 +91,10 @@ def exact_quantiles(
         .drop("pos")
     )
     # ndv here is an upper-bound estimate of the distinct values in [lo, hi].
-    limit = int(max_distinct)
     if stats.where(F.col("ndv") > limit).limit(1).count() == 0:
         # Every group has few distinct values, so Spark's exact percentile,
         # which keeps a value -> count map per group, stays bounded.
-        got = vals.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"), F.percentile("value", [float(q) for q in probs]).alias("_qs")
-        )
-        pairs = F.arrays_zip(prob_array.alias("q"), F.col("_qs").alias("quantile"))
-        return got.select(*keys, "n", F.explode(pairs).alias("_p")).select(*keys, "n", "_p.q", "_p.quantile")
+        return _percentiles(vals, keys, probs)
     rounds = 0
     while targets.where(F.col("ndv") > limit).limit(1).count() > 0:
         targets = cut_lineage(_narrow(vals, targets, keys, buckets, limit))
@@ -105,6 +104,16 @@ def exact_quantiles(
     return _rank_in_brackets(vals, targets, keys)
 
 
+def _percentiles(vals: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
+    """Spark's exact percentile per key, for groups known to hold few distinct values."""
+    got = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile("value", [float(q) for q in probs]).alias("_qs")
+    )
+    prob_array = F.array(*[F.lit(float(q)) for q in probs])
+    pairs = F.arrays_zip(prob_array.alias("q"), F.col("_qs").alias("quantile"))
+    return got.select(*keys, "n", F.explode(pairs).alias("_p")).select(*keys, "n", "_p.q", "_p.quantile")
+
+
 def _narrow(vals: DataFrame, targets: DataFrame, keys: list[str], buckets: int, limit: int) -> DataFrame:
     """One narrowing round for the targets whose bracket is too wide."""
     wide = targets.where(F.col("ndv") > limit)

@@ -58,7 +58,7 @@ class CleanOutputs:
 
 def csv_fingerprint(spark: SparkSession, path: str, columns: list[str]) -> dict:
     """Rows, bytes and content digest of a published CSV folder, read back as text."""
-    df = read_csv_text(spark, path, text_schema(columns))
+    df = read_csv_text(spark, path, text_schema(columns), number_lines=False).drop("source_file")
     row = df.agg(*fingerprint_aggs(columns)).first()
     return {"rows": int(row["rows"]), "bytes": int(row["bytes"]), "digest": row["digest"]}
 

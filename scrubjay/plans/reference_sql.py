@@ -156,3 +156,80 @@ SELECT source_file, count(*)::BIGINT AS rows,
        coalesce(sum(octet_length(encode(serial))), 0)::BIGINT AS bytes,
        CAST(coalesce(sum(CAST(('0x' || substr(md5(serial), 1, 15))::BIGINT AS HUGEINT)), 0) AS DECIMAL(38,0)) AS digest
 FROM s GROUP BY source_file"""
+
+_NUMERIC = "Age, Height, Weight, FCVC, NCP, CH2O, FAF, TUE"
+_TEXT = "Gender, CAEC, CALC, MTRANS, NObeyesdad"
+_BINARY = "family_history_with_overweight, FAVC, SMOKE, SCC"
+_BINARY_AS_TEXT = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _BINARY.split(", "))
+
+TABLE_SHAPE_SQL = CLEAN_ROWS_CTE + """
+SELECT 'raw' AS stage, (SELECT count(*) FROM survey_raw)::BIGINT AS rows, 24 AS columns
+UNION ALL
+SELECT 'clean' AS stage, (SELECT count(*) FROM clean)::BIGINT AS rows, 17 AS columns"""
+
+MASK_OUT_OF_RANGE_SQL = TYPED_RECORDS_CTE + f"\nSELECT record_id, {_NUMERIC} FROM typed"
+
+NULL_COUNTS_SQL = CLEAN_ROWS_CTE + f"""
+SELECT column_name, 'typed' AS stage, nulls::BIGINT AS nulls
+FROM (UNPIVOT (SELECT {", ".join(f"count(*) - count({c}) AS {c}" for c in _KEPT_LIST)} FROM typed)
+      ON {KEPT} INTO NAME column_name VALUE nulls)
+UNION ALL
+SELECT column_name, 'clean' AS stage, nulls::BIGINT AS nulls
+FROM (UNPIVOT (SELECT {", ".join(f"count(*) - count({c}) AS {c}" for c in _KEPT_LIST)} FROM clean)
+      ON {KEPT} INTO NAME column_name VALUE nulls)"""
+
+DESCRIBE_NUMERIC_SQL = CLEAN_ROWS_CTE + f""",
+vals AS (UNPIVOT (SELECT {_NUMERIC} FROM clean) ON {_NUMERIC} INTO NAME column_name VALUE value)
+SELECT column_name, count(value)::BIGINT AS count, avg(value) AS mean,
+       CASE WHEN count(value) >= 2 THEN stddev_samp(value) END AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
+       max(value) AS max
+FROM vals GROUP BY column_name"""
+
+
+def _describe_categories(select: str, names: str) -> str:
+    return CLEAN_ROWS_CTE + f""",
+vals AS (UNPIVOT (SELECT {select} FROM clean) ON {names} INTO NAME column_name VALUE value),
+counted AS (
+  SELECT column_name, value, count(*) AS n,
+         row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) AS rk
+  FROM vals GROUP BY column_name, value
+)
+SELECT column_name, sum(n)::BIGINT AS count, count(*)::BIGINT AS unique,
+       max(value) FILTER (WHERE rk = 1) AS top, max(n) FILTER (WHERE rk = 1)::BIGINT AS freq
+FROM counted GROUP BY column_name"""
+
+
+DESCRIBE_TEXT_SQL = _describe_categories(_TEXT, _TEXT)
+
+DESCRIBE_BINARY_SQL = _describe_categories(_BINARY_AS_TEXT, _BINARY)
+
+CATEGORY_FREQUENCIES_SQL = CLEAN_ROWS_CTE + f""",
+vals AS (UNPIVOT (SELECT {_BINARY_AS_TEXT}, {_TEXT} FROM clean) ON {_BINARY}, {_TEXT}
+         INTO NAME column_name VALUE value),
+counted AS (SELECT column_name, value, count(*) AS n FROM vals GROUP BY column_name, value)
+SELECT column_name, value, n::BIGINT AS count, n / sum(n) OVER (PARTITION BY column_name) AS share,
+       row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value)::INTEGER AS rank
+FROM counted"""
+
+ROW_COMPLETENESS_SQL = TYPED_RECORDS_CTE + f""",
+per AS (SELECT {" + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in _KEPT_LIST)} AS null_cells FROM typed)
+SELECT null_cells::INTEGER AS null_cells, count(*)::BIGINT AS records,
+       count(*) / sum(count(*)) OVER () AS share
+FROM per GROUP BY null_cells"""
+
+ARRIVAL_LAG_SUMMARY_SQL = f"""
+WITH records AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY source_file, line_no) AS rn_ FROM survey_raw)
+  WHERE rn_ = 1
+),
+lags AS (
+  SELECT upper(regexp_replace(site_code, '^[{_WS}]+|[{_WS}]+$', '', 'g')) AS site,
+         (epoch_us(received_at) - epoch_us(answered_at)) / 3600000000.0 AS lag
+  FROM records
+)
+SELECT site, count(*)::BIGINT AS records, count(lag)::BIGINT AS with_lag,
+       (count(*) FILTER (WHERE lag > 48))::BIGINT AS late, (count(*) FILTER (WHERE lag < 0))::BIGINT AS early,
+       median(lag) AS median_lag_hours, max(lag) AS max_lag_hours
+FROM lags GROUP BY site"""

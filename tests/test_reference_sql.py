@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from scrubjay.plans import analytics, auditing, cleaning, reference_sql, versions
+from scrubjay.plans import analytics, auditing, cleaning, profiling, reference_sql, versions
 
 TABLES = ["survey_raw", "column_spec", "null_tokens", "binary_codes", "survey_original"]
 
@@ -23,6 +23,15 @@ CASES = [
     ("replayed_records", auditing.replayed_records, reference_sql.REPLAYED_RECORDS_SQL, ["source_file"]),
     ("table_fingerprint", versions.table_fingerprint, reference_sql.TABLE_FINGERPRINT_SQL, []),
     ("file_fingerprints", versions.file_fingerprints, reference_sql.FILE_FINGERPRINTS_SQL, ["source_file"]),
+    ("table_shape", profiling.table_shape, reference_sql.TABLE_SHAPE_SQL, ["stage"]),
+    ("mask_out_of_range", cleaning.mask_out_of_range, reference_sql.MASK_OUT_OF_RANGE_SQL, ["record_id"]),
+    ("null_counts", profiling.null_counts, reference_sql.NULL_COUNTS_SQL, ["column_name", "stage"]),
+    ("describe_numeric", profiling.describe_numeric, reference_sql.DESCRIBE_NUMERIC_SQL, ["column_name"]),
+    ("describe_text", profiling.describe_text, reference_sql.DESCRIBE_TEXT_SQL, ["column_name"]),
+    ("describe_binary", profiling.describe_binary, reference_sql.DESCRIBE_BINARY_SQL, ["column_name"]),
+    ("category_frequencies", profiling.category_frequencies, reference_sql.CATEGORY_FREQUENCIES_SQL, ["column_name", "value"]),
+    ("row_completeness", profiling.row_completeness, reference_sql.ROW_COMPLETENESS_SQL, ["null_cells"]),
+    ("arrival_lag_summary", auditing.arrival_lag_summary, reference_sql.ARRIVAL_LAG_SUMMARY_SQL, ["site"]),
 ]
 
 
