@@ -78,7 +78,8 @@ def clean(inp: SurveyInput, typed: DataFrame | None = None, fills: dict | None =
     filled = apply_fills(typed, spec, fills)
     order = list(spec.order_columns)
     carry = [spec.key_column] + [c for c in line_columns(typed) if c not in order and c != spec.key_column]
-    rows = keep_first(filled, spec.kept, order=order, carry=carry)
+    # Profiles read the clean rows several times; keep them after the first pass.
+    rows = keep_first(filled, spec.kept, order=order, carry=carry).persist()
     return Cleaned(typed, fills, rows)
 
 
