@@ -36,13 +36,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and return the stored copy.
+    """Write ``df`` once as a Parquet table under the shared folder and return it read back.
 
-    Used for small intermediate tables that several later jobs read, so their
-    plans are not recomputed and survive the loss of an executor.
+    Used for small intermediate tables that later rounds read, so their plans
+    are neither recomputed nor allowed to grow, and survive the loss of an
+    executor.  (A reliable ``checkpoint`` would compute an unpersisted plan
+    twice: once to count it and once to write it.)
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, "lineage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def write_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
