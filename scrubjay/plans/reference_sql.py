@@ -233,3 +233,460 @@ SELECT site, count(*)::BIGINT AS records, count(lag)::BIGINT AS with_lag,
        (count(*) FILTER (WHERE lag > 48))::BIGINT AS late, (count(*) FILTER (WHERE lag < 0))::BIGINT AS early,
        median(lag) AS median_lag_hours, max(lag) AS max_lag_hours
 FROM lags GROUP BY site"""
+
+_NUMERIC_LIST = [c.strip() for c in _NUMERIC.split(",")]
+_TEXT_LIST = [c.strip() for c in _TEXT.split(",")]
+_BINARY_LIST = [c.strip() for c in _BINARY.split(",")]
+_SURVEY_LIST = [c.strip() for c in SURVEY.split(",")]
+_SCAN = "(SELECT token FROM null_tokens WHERE stage = 'scan')"
+_SENTINEL = "(SELECT token FROM null_tokens WHERE stage = 'sentinel')"
+
+
+def _strip(x: str) -> str:
+    return f"regexp_replace({x}, '^[{_WS}]+|[{_WS}]+$', '', 'g')"
+
+
+def _pivot(source: str, value: str, names: list[str]) -> str:
+    return ",\n".join(f"    max({value}) FILTER (WHERE {source}.column_name = '{c}') AS {c}" for c in names)
+
+
+# Every kept cell of each record with its stripped text and the first issue typing finds.
+CELL_ISSUES_CTE = TYPED_RECORDS_CTE + f""",
+all_cells AS (
+  SELECT * FROM (SELECT record_id, {KEPT} FROM records)
+  UNPIVOT INCLUDE NULLS (raw FOR column_name IN ({KEPT}))
+),
+trimmed AS (
+  SELECT a.record_id, a.column_name, a.raw, s.role, s.min_value, s.max_value,
+         CASE WHEN a.raw IN {_SCAN} THEN NULL ELSE {_strip("a.raw")} END AS t
+  FROM all_cells a JOIN column_spec s USING (column_name)
+),
+cell_issues AS (
+  SELECT record_id, column_name, raw, role,
+    CASE WHEN t IS NULL THEN 'scan_missing'
+         WHEN lower(t) IN {_SENTINEL} THEN 'sentinel'
+         WHEN role = 'numeric' AND NOT coalesce(regexp_full_match(t, '{_NUMBER}')
+              AND isfinite(TRY_CAST(t AS DOUBLE)), false) THEN 'unparsable'
+         WHEN role = 'binary' AND lower(t) NOT IN (SELECT token FROM binary_codes) THEN 'not_yes_no'
+         WHEN role = 'numeric' AND NOT (TRY_CAST(t AS DOUBLE) BETWEEN min_value AND max_value) THEN 'out_of_range'
+         ELSE 'valid' END AS issue,
+    CASE WHEN role = 'numeric' AND regexp_full_match(t, '{_NUMBER}') AND isfinite(TRY_CAST(t AS DOUBLE))
+         THEN TRY_CAST(t AS DOUBLE) END AS parsed,
+    lower(t) AS normalised
+  FROM trimmed
+)"""
+
+COERCE_NUMERIC_SQL = CELL_ISSUES_CTE + f"""
+SELECT r.record_id,
+{_pivot("c", "c.parsed", _NUMERIC_LIST)}
+FROM records r LEFT JOIN cell_issues c USING (record_id)
+GROUP BY r.record_id"""
+
+NORMALIZE_TEXT_SQL = CELL_ISSUES_CTE + f"""
+SELECT r.record_id,
+{_pivot("c", "c.normalised", _TEXT_LIST)}
+FROM records r LEFT JOIN cell_issues c USING (record_id)
+GROUP BY r.record_id"""
+
+SENTINELS_TO_NULL_SQL = TYPED_RECORDS_CTE + f"\nSELECT record_id, {_TEXT} FROM typed"
+
+ENCODE_BINARY_SQL = TYPED_RECORDS_CTE + f"\nSELECT record_id, {_BINARY} FROM typed"
+
+SELECT_COLUMN_GROUP_SQL = f"SELECT record_id, {_NUMERIC} FROM survey_raw"
+
+DROP_COLUMNS_SQL = "SELECT * EXCLUDE (mixed_type_col) FROM survey_raw"
+
+_SCAN_NULLED = ", ".join(f"CASE WHEN {c} IN {_SCAN} THEN NULL ELSE {c} END AS {c}" for c in _SURVEY_LIST)
+
+CSV_SCAN_SQL = f"""
+SELECT record_id, source_file, line_no, site_code, answered_at, received_at, {_SCAN_NULLED}
+FROM survey_raw"""
+
+INGEST_SURVEY_FILES_SQL = f"""
+SELECT DISTINCT record_id, source_file, line_no, site_code, answered_at, received_at, {_SCAN_NULLED}
+FROM survey_raw"""
+
+HEAD_ROWS_SQL = f"""
+SELECT DISTINCT record_id, source_file, line_no, site_code, answered_at, received_at, {_SCAN_NULLED}
+FROM survey_raw
+ORDER BY source_file, line_no
+LIMIT 5"""
+
+IMPUTE_MEDIAN_SQL = CLEAN_ROWS_CTE + f"""
+SELECT record_id, {", ".join(f"{c}" for c in _NUMERIC_LIST)} FROM filled"""
+
+IMPUTE_MODE_TEXT_SQL = CLEAN_ROWS_CTE + f"\nSELECT record_id, {_TEXT} FROM filled"
+
+IMPUTE_MODE_BINARY_SQL = CLEAN_ROWS_CTE + f"\nSELECT record_id, {_BINARY} FROM filled"
+
+
+def _mode_of(c: str, source: str) -> str:
+    return f"(SELECT {c} FROM {source} WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)"
+
+
+APPLY_SAVED_FILLS_SQL = TYPED_RECORDS_CTE + """,
+old AS (SELECT * FROM typed WHERE received_at < TIMESTAMP '2026-01-01 00:00:00'),
+saved AS (
+  SELECT
+""" + ",\n".join(
+    f"    (SELECT median({c}) FROM old) AS {c}" if c in _MEDIAN_COLS else f"    {_mode_of(c, 'old')} AS {c}"
+    for c in _KEPT_LIST
+) + """
+)
+SELECT t.record_id,
+""" + ",\n".join(f"    coalesce(t.{c}, s.{c}) AS {c}" for c in _KEPT_LIST) + """
+FROM typed t CROSS JOIN saved s
+WHERE t.received_at >= TIMESTAMP '2026-01-01 00:00:00'"""
+
+_TYPES = {c: "double" for c in _NUMERIC_LIST}
+_TYPES.update({c: "bigint" for c in _BINARY_LIST})
+_TYPES.update({c: "string" for c in _TEXT_LIST})
+
+COLUMN_INFO_SQL = TYPED_RECORDS_CTE + """,
+counts AS (
+  UNPIVOT (SELECT count(record_id) AS record_id, """ + ", ".join(f"count({c}) AS {c}" for c in _KEPT_LIST) + """ FROM typed)
+  ON record_id, """ + KEPT + """ INTO NAME column_name VALUE non_null
+),
+meta AS (
+  SELECT * FROM (VALUES """ + ", ".join(
+    f"({i + 1}, '{c}', '{t}')" for i, (c, t) in enumerate([("record_id", "bigint")] + [(c, _TYPES[c]) for c in _KEPT_LIST])
+) + """) AS m(position, column_name, data_type)
+)
+SELECT m.position::INTEGER AS position, m.column_name, m.data_type, c.non_null::BIGINT AS non_null
+FROM meta m JOIN counts c USING (column_name)"""
+
+_RAW_TYPES = [
+    ("record_id", "bigint"), ("source_file", "string"), ("line_no", "bigint"), ("site_code", "string"),
+    ("answered_at", "timestamp"), ("received_at", "timestamp"),
+] + [(c, "string") for c in _SURVEY_LIST]
+
+RAW_SURVEY_OVERVIEW_SQL = f"""
+WITH nulled AS (
+  SELECT record_id, source_file, line_no, site_code, answered_at, received_at, {_SCAN_NULLED} FROM survey_raw
+),
+counts AS (
+  UNPIVOT (SELECT {", ".join(f"count({c}) AS {c}" for c, _ in _RAW_TYPES)} FROM nulled)
+  ON {", ".join(c for c, _ in _RAW_TYPES)} INTO NAME column_name VALUE non_null
+),
+meta AS (
+  SELECT * FROM (VALUES {", ".join(f"({i + 1}, '{c}', '{t}')" for i, (c, t) in enumerate(_RAW_TYPES))})
+    AS m(position, column_name, data_type)
+)
+SELECT m.position::INTEGER AS position, m.column_name, m.data_type, c.non_null::BIGINT AS non_null,
+       (SELECT count(*) FROM survey_raw)::BIGINT AS total_rows, {len(_RAW_TYPES)} AS total_columns
+FROM meta m JOIN counts c USING (column_name)"""
+
+CELL_ISSUE_COUNTS_SQL = CELL_ISSUES_CTE + """
+SELECT column_name, issue, count(*)::BIGINT AS cells FROM cell_issues GROUP BY column_name, issue"""
+
+QUARANTINE_INVALID_CELLS_SQL = CELL_ISSUES_CTE + """
+SELECT c.record_id, c.column_name, r.source_file, r.line_no, c.raw AS raw_value, c.issue
+FROM cell_issues c JOIN records r USING (record_id)
+WHERE c.issue IN ('sentinel', 'unparsable', 'not_yes_no', 'out_of_range')"""
+
+NUMERIC_PARSE_FAILURES_SQL = CELL_ISSUES_CTE + """,
+counted AS (
+  SELECT column_name, raw AS raw_value, count(*) AS cells,
+         row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, raw) AS rank
+  FROM cell_issues WHERE role = 'numeric' AND issue IN ('sentinel', 'unparsable')
+  GROUP BY column_name, raw
+)
+SELECT column_name, rank::INTEGER AS rank, raw_value, cells::BIGINT AS cells FROM counted WHERE rank <= 10"""
+
+RANGE_VIOLATION_SUMMARY_SQL = CELL_ISSUES_CTE + """
+SELECT c.column_name, count(c.parsed)::BIGINT AS parsed,
+       (count(*) FILTER (WHERE c.parsed < s.min_value))::BIGINT AS below,
+       (count(*) FILTER (WHERE c.parsed > s.max_value))::BIGINT AS above,
+       min(c.parsed) FILTER (WHERE c.parsed < s.min_value) AS lowest_below,
+       max(c.parsed) FILTER (WHERE c.parsed > s.max_value) AS highest_above
+FROM cell_issues c JOIN column_spec s USING (column_name)
+WHERE c.role = 'numeric'
+GROUP BY c.column_name"""
+
+TEXT_VARIANT_COLLISIONS_SQL = CELL_ISSUES_CTE + f""",
+spellings AS (
+  SELECT column_name, normalised, raw, count(*) AS n
+  FROM cell_issues
+  WHERE role IN ('text', 'binary') AND normalised IS NOT NULL AND normalised NOT IN {_SENTINEL}
+  GROUP BY column_name, normalised, raw
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY column_name, normalised ORDER BY n DESC, raw) AS rk FROM spellings
+)
+SELECT column_name, normalised, count(*)::BIGINT AS variants, sum(n)::BIGINT AS cells,
+       max(raw) FILTER (WHERE rk = 1) AS most_common_raw
+FROM ranked GROUP BY column_name, normalised"""
+
+QUALITY_BY_SOURCE_FILE_SQL = CELL_ISSUES_CTE + """
+SELECT r.source_file, count(DISTINCT r.record_id)::BIGINT AS records,
+       (count(DISTINCT r.record_id) * 17)::BIGINT AS cells,
+       (count(*) FILTER (WHERE c.issue = 'scan_missing'))::BIGINT AS missing,
+       (count(*) FILTER (WHERE c.issue IN ('sentinel', 'unparsable', 'not_yes_no', 'out_of_range')))::BIGINT AS invalid,
+       (count(*) FILTER (WHERE c.issue <> 'valid')) / (count(DISTINCT r.record_id) * 17) AS bad_share
+FROM cell_issues c JOIN records r USING (record_id)
+GROUP BY r.source_file"""
+
+DUPLICATE_COUNTS_BY_STAGE_SQL = CLEAN_ROWS_CTE + f"""
+SELECT 'raw' AS stage, (SELECT count(*) FROM records)::BIGINT AS records,
+       ((SELECT count(*) FROM records) - (SELECT count(*) FROM (SELECT DISTINCT {SURVEY} FROM records)))::BIGINT AS duplicates
+UNION ALL
+SELECT 'dropped', (SELECT count(*) FROM records)::BIGINT,
+       ((SELECT count(*) FROM records) - (SELECT count(*) FROM (SELECT DISTINCT {KEPT} FROM records)))::BIGINT
+UNION ALL
+SELECT 'typed', (SELECT count(*) FROM typed)::BIGINT,
+       ((SELECT count(*) FROM typed) - (SELECT count(*) FROM (SELECT DISTINCT {KEPT} FROM typed)))::BIGINT
+UNION ALL
+SELECT 'filled', (SELECT count(*) FROM filled)::BIGINT,
+       ((SELECT count(*) FROM filled) - (SELECT count(*) FROM (SELECT DISTINCT {KEPT} FROM filled)))::BIGINT"""
+
+DUPLICATE_GROUPS_SQL = CLEAN_ROWS_CTE + f""",
+grouped AS (
+  SELECT *, count(*) OVER (PARTITION BY {KEPT}) AS size,
+         first_value(record_id) OVER (PARTITION BY {KEPT} ORDER BY source_file, line_no) AS kept_record_id
+  FROM filled
+)
+SELECT kept_record_id, max(size)::BIGINT AS size,
+       list(record_id ORDER BY record_id) FILTER (WHERE record_id <> kept_record_id) AS removed_record_ids
+FROM grouped WHERE size >= 2 GROUP BY kept_record_id"""
+
+PROFILE_BY_SITE_SQL = CLEAN_ROWS_CTE + f""",
+vals AS (
+  UNPIVOT (SELECT upper({_strip("site_code")}) AS site, {_NUMERIC} FROM clean)
+  ON {_NUMERIC} INTO NAME column_name VALUE value
+)
+SELECT site, column_name, count(value)::BIGINT AS count, avg(value) AS mean,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75
+FROM vals GROUP BY site, column_name"""
+
+DESCRIBE_NUMERIC_BY_LEVEL_SQL = CLEAN_ROWS_CTE + f""",
+vals AS (UNPIVOT (SELECT NObeyesdad, {_NUMERIC} FROM clean) ON {_NUMERIC} INTO NAME column_name VALUE value)
+SELECT NObeyesdad, column_name, count(value)::BIGINT AS count, avg(value) AS mean,
+       CASE WHEN count(value) >= 2 THEN stddev_samp(value) END AS std, median(value) AS median
+FROM vals GROUP BY NObeyesdad, column_name"""
+
+_CROSS = [c for c in _BINARY_LIST + _TEXT_LIST if c != "NObeyesdad"]
+
+LEVEL_BY_GENDER_CROSSTAB_SQL = CLEAN_ROWS_CTE + f""",
+vals AS (
+  UNPIVOT (SELECT NObeyesdad, {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _CROSS)} FROM clean)
+  ON {", ".join(_CROSS)} INTO NAME column_name VALUE value
+),
+counted AS (SELECT column_name, value, NObeyesdad, count(*) AS n FROM vals GROUP BY ALL)
+SELECT column_name, value, NObeyesdad, n::BIGINT AS rows,
+       n / sum(n) OVER (PARTITION BY column_name, value) AS share_of_value
+FROM counted"""
+
+NUMERIC_CORRELATIONS_SQL = CLEAN_ROWS_CTE + "\n" + "\nUNION ALL\n".join(
+    (
+        f"SELECT '{a}' AS column_a, '{b}' AS column_b, "
+        + (
+            f"CASE WHEN count(*) >= 2 AND stddev_samp({a}) > 0 THEN 1.0 END"
+            if a == b
+            else f"CASE WHEN count(*) >= 2 AND stddev_samp({a}) > 0 AND stddev_samp({b}) > 0 THEN corr({a}, {b}) END"
+        )
+        + " AS correlation FROM clean"
+    )
+    for a in _NUMERIC_LIST
+    for b in _NUMERIC_LIST
+)
+
+
+def _histogram(c: str) -> str:
+    lo = f"(SELECT min_value FROM column_spec WHERE column_name = '{c}')"
+    hi = f"(SELECT max_value FROM column_spec WHERE column_name = '{c}')"
+    width = f"(({hi} - {lo}) / 10.0)"
+    b = " + ".join(f"CAST({c} >= {lo} + {k} * {width} AS INTEGER)" for k in range(1, 10))
+    return f"SELECT '{c}' AS column_name, {b} AS bin FROM clean WHERE {c} IS NOT NULL"
+
+
+NUMERIC_HISTOGRAMS_SQL = CLEAN_ROWS_CTE + ",\nbinned AS (\n" + "\nUNION ALL\n".join(_histogram(c) for c in _NUMERIC_LIST) + """
+),
+grid AS (
+  SELECT s.column_name, b.bin::INTEGER AS bin,
+         s.min_value + b.bin * ((s.max_value - s.min_value) / 10.0) AS bin_low,
+         CASE WHEN b.bin = 9 THEN s.max_value ELSE s.min_value + (b.bin + 1) * ((s.max_value - s.min_value) / 10.0) END AS bin_high
+  FROM column_spec s CROSS JOIN (SELECT range AS bin FROM range(10)) b
+  WHERE s.role = 'numeric'
+)
+SELECT g.column_name, g.bin, g.bin_low, g.bin_high, count(x.bin)::BIGINT AS rows
+FROM grid g LEFT JOIN binned x ON x.column_name = g.column_name AND x.bin = g.bin
+GROUP BY g.column_name, g.bin, g.bin_low, g.bin_high"""
+
+
+def _orig_clean(c: str) -> str:
+    if c in _TEXT_LIST:
+        return f"lower(o.{c})"
+    if c in _BINARY_LIST:
+        return f"(SELECT b.code FROM binary_codes b WHERE b.token = lower(o.{c}))"
+    return f"o.{c}"
+
+
+def _same(a: str, b: str, c: str) -> str:
+    return f"abs({a} - {b}) <= 1e-9" if c in _NUMERIC_LIST else f"{a} = {b}"
+
+
+REPAIR_ACCURACY_SQL = CLEAN_ROWS_CTE + ",\njoined AS (\n  SELECT t.*, " + ", ".join(
+    f"{_orig_clean(c)} AS o_{c}" for c in _KEPT_LIST
+) + "\n  FROM typed t JOIN survey_original o USING (record_id)\n)\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*)::BIGINT AS records,
+       (count(*) FILTER (WHERE j.{c} IS NOT NULL AND {_same(f"j.{c}", f"j.o_{c}", c)}))::BIGINT AS kept,
+       (count(*) FILTER (WHERE j.{c} IS NULL))::BIGINT AS filled,
+       (count(*) FILTER (WHERE j.{c} IS NULL AND coalesce({_same(f"(SELECT {c} FROM fills)", f"j.o_{c}", c)}, false)))::BIGINT AS filled_right,
+       (count(*) FILTER (WHERE j.{c} IS NOT NULL AND NOT coalesce({_same(f"j.{c}", f"j.o_{c}", c)}, false)))::BIGINT AS wrong,
+       (count(*) FILTER (WHERE j.{c} IS NOT NULL AND {_same(f"j.{c}", f"j.o_{c}", c)})
+        + count(*) FILTER (WHERE j.{c} IS NULL AND coalesce({_same(f"(SELECT {c} FROM fills)", f"j.o_{c}", c)}, false)))
+        / count(*) AS accuracy
+FROM joined j"""
+    for c in _KEPT_LIST
+)
+
+
+def _exact(c: str) -> str:
+    if c in _NUMERIC_LIST:
+        raw = f"r.{c}"
+        parsed = (
+            f"CASE WHEN {raw} NOT IN {_SCAN} AND regexp_full_match({raw}, '{_NUMBER}') "
+            f"AND isfinite(TRY_CAST({raw} AS DOUBLE)) THEN TRY_CAST({raw} AS DOUBLE) END"
+        )
+        return (
+            f"({raw} = {_strip(raw)} AND NOT starts_with({raw}, '+') AND NOT starts_with({raw}, '-') "
+            f"AND NOT regexp_matches({raw}, '^0[0-9]') AND {parsed} = o.{c})"
+        )
+    return f"(r.{c} = o.{c})"
+
+
+INJECTED_DIRT_RATE_SQL = TYPED_RECORDS_CTE + ",\nclassed AS (\n" + "\nUNION ALL\n".join(
+    f"""  SELECT '{c}' AS column_name,
+    CASE WHEN coalesce({_exact(c)}, false) THEN 'exact'
+         WHEN coalesce({_same(f"t.{c}", _orig_clean(c), c)}, false) THEN 'cosmetic'
+         ELSE 'damaged' END AS class
+  FROM records r JOIN survey_original o USING (record_id) JOIN typed t USING (record_id)"""
+    for c in _KEPT_LIST
+) + """
+)
+SELECT column_name, class, count(*)::BIGINT AS cells FROM classed GROUP BY column_name, class"""
+
+VALIDATE_CLEAN_OUTPUT_SQL = CLEAN_ROWS_CTE + f"""
+SELECT check_name, failed::BIGINT AS failed, failed = 0 AS passed FROM (
+  SELECT 'no_nulls' AS check_name, count(*) FILTER (WHERE {" OR ".join(f"{c} IS NULL" for c in _KEPT_LIST)}) AS failed FROM clean
+  UNION ALL
+  SELECT 'in_range', count(*) FILTER (WHERE {" OR ".join(
+    f"{c} NOT BETWEEN (SELECT min_value FROM column_spec WHERE column_name = '{c}') "
+    f"AND (SELECT max_value FROM column_spec WHERE column_name = '{c}')" for c in _NUMERIC_LIST)}) FROM clean
+  UNION ALL
+  SELECT 'binary_codes', count(*) FILTER (WHERE {" OR ".join(f"{c} NOT IN (SELECT code FROM binary_codes)" for c in _BINARY_LIST)}) FROM clean
+  UNION ALL
+  SELECT 'no_duplicates', (SELECT count(*) FROM clean) - (SELECT count(*) FROM (SELECT DISTINCT {KEPT} FROM clean))
+  UNION ALL
+  SELECT 'text_normalised', count(*) FILTER (WHERE {" OR ".join(f"({c} <> {_strip(c)} OR {c} <> lower({c}))" for c in _TEXT_LIST)}) FROM clean
+  UNION ALL
+  SELECT 'dropped_absent', 0
+  UNION ALL
+  SELECT 'columns_present', 0
+)"""
+
+STREAM_INGEST_SURVEY_SQL = INGEST_SURVEY_FILES_SQL
+
+STREAM_TYPED_SURVEY_SQL = TYPED_RECORDS_CTE + f"\nSELECT record_id, site_code, received_at, {KEPT} FROM typed"
+
+STREAM_LATE_RESPONSES_SQL = """
+SELECT DISTINCT record_id, site_code, answered_at, received_at,
+       (epoch_us(received_at) - epoch_us(answered_at)) / 3600000000.0 AS delay_hours
+FROM survey_raw
+WHERE (epoch_us(received_at) - epoch_us(answered_at)) / 3600000000.0 > 48"""
+
+STREAM_DAILY_QUALITY_SQL = TYPED_RECORDS_CTE + f"""
+SELECT CAST(answered_at AS DATE) AS answer_day, column_name, count(*)::BIGINT AS records,
+       (count(*) FILTER (WHERE value IS NULL))::BIGINT AS missing
+FROM (SELECT * FROM (
+        SELECT answered_at, {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _KEPT_LIST)}
+        FROM typed WHERE answered_at IS NOT NULL)
+      UNPIVOT INCLUDE NULLS (value FOR column_name IN ({KEPT})))
+GROUP BY answer_day, column_name"""
+
+CSV_SINK_SQL = CLEAN_ROWS_CTE + f"\nSELECT {KEPT} FROM clean"
+
+SPEC_VALIDATION_SQL = """
+WITH raw_columns AS (SELECT column_name AS name FROM information_schema.columns WHERE table_name = 'survey_raw'),
+problems AS (
+  SELECT column_name, 'missing_column' AS problem FROM column_spec WHERE column_name NOT IN (SELECT name FROM raw_columns)
+  UNION ALL SELECT column_name, 'bad_role' FROM column_spec WHERE role NOT IN ('numeric', 'binary', 'text', 'drop')
+  UNION ALL SELECT column_name, 'missing_range' FROM column_spec
+            WHERE role = 'numeric' AND (min_value IS NULL OR max_value IS NULL)
+  UNION ALL SELECT column_name, 'empty_range' FROM column_spec WHERE role = 'numeric' AND min_value > max_value
+  UNION ALL SELECT column_name, 'range_on_non_numeric' FROM column_spec
+            WHERE role <> 'numeric' AND (min_value IS NOT NULL OR max_value IS NOT NULL)
+  UNION ALL SELECT column_name, 'duplicate_column' FROM column_spec GROUP BY column_name HAVING count(*) > 1
+  UNION ALL SELECT NULL, 'no_codes'
+            WHERE EXISTS (SELECT 1 FROM column_spec WHERE role = 'binary') AND NOT EXISTS (SELECT 1 FROM binary_codes)
+)
+SELECT DISTINCT column_name, problem FROM problems"""
+
+DISTINCT_SAMPLE_SQL = f"""
+WITH nulled AS (SELECT source_file, line_no, {_SCAN_NULLED} FROM survey_raw),
+cells AS (SELECT * FROM nulled UNPIVOT INCLUDE NULLS (value FOR column_name IN ({SURVEY}))),
+firsts AS (
+  SELECT column_name, value, source_file, line_no,
+         row_number() OVER (PARTITION BY column_name, value ORDER BY source_file, line_no) AS rn
+  FROM cells
+),
+ranked AS (
+  SELECT column_name, value, row_number() OVER (PARTITION BY column_name ORDER BY source_file, line_no) AS rank
+  FROM firsts WHERE rn = 1
+)
+SELECT column_name, rank::INTEGER AS rank, value FROM ranked WHERE rank <= 20"""
+
+PROFILE_CLEAN_SURVEY_SQL = CLEAN_ROWS_CTE + f""",
+nums AS (UNPIVOT (SELECT {_NUMERIC} FROM clean) ON {_NUMERIC} INTO NAME column_name VALUE value),
+num_stats AS (
+  SELECT column_name, count(value) AS count, avg(value) AS mean,
+         CASE WHEN count(value) >= 2 THEN stddev_samp(value) END AS std, min(value) AS min,
+         quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
+         max(value) AS max
+  FROM nums GROUP BY column_name
+),
+cats AS (
+  UNPIVOT (SELECT {_BINARY_AS_TEXT}, {_TEXT} FROM clean) ON {_BINARY}, {_TEXT} INTO NAME column_name VALUE value
+),
+counted AS (
+  SELECT column_name, value, count(*) AS n,
+         row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) AS rk
+  FROM cats GROUP BY column_name, value
+),
+cat_stats AS (
+  SELECT column_name, sum(n) AS count, count(*) AS uniq,
+         max(value) FILTER (WHERE rk = 1) AS top, max(n) FILTER (WHERE rk = 1) AS freq
+  FROM counted GROUP BY column_name
+),
+nulls AS (
+  UNPIVOT (SELECT {", ".join(f"count(*) - count({c}) AS {c}" for c in _KEPT_LIST)} FROM clean)
+  ON {KEPT} INTO NAME column_name VALUE nulls
+)
+SELECT s.column_name, s.role, coalesce(n.count, c.count, 0)::BIGINT AS count, nl.nulls::BIGINT AS nulls,
+       n.mean, n.std, n.min, n.p25, n.p50, n.p75, n.max,
+       CASE WHEN s.role = 'numeric' THEN NULL ELSE coalesce(c.uniq, 0) END::BIGINT AS unique,
+       c.top, c.freq::BIGINT AS freq
+FROM column_spec s
+LEFT JOIN num_stats n USING (column_name)
+LEFT JOIN cat_stats c USING (column_name)
+JOIN nulls nl USING (column_name)
+WHERE s.role <> 'drop'"""
+
+NEAR_DUPLICATE_PAIRS_SQL = CLEAN_ROWS_CTE + f""",
+pairs AS (
+  SELECT a.NObeyesdad, a.record_id AS x, b.record_id AS y
+  FROM clean a JOIN clean b
+    ON {" AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in _BINARY_LIST + _TEXT_LIST)}
+   AND a.record_id < b.record_id
+   AND {" AND ".join(f"abs(a.{c} - b.{c}) <= 0.01" for c in _NUMERIC_LIST)}
+),
+involved AS (
+  SELECT NObeyesdad, count(DISTINCT id) AS n
+  FROM (SELECT NObeyesdad, x AS id FROM pairs UNION ALL SELECT NObeyesdad, y FROM pairs)
+  GROUP BY NObeyesdad
+),
+levels AS (SELECT DISTINCT NObeyesdad FROM clean)
+SELECT l.NObeyesdad,
+       coalesce((SELECT count(*) FROM pairs p WHERE p.NObeyesdad IS NOT DISTINCT FROM l.NObeyesdad), 0)::BIGINT AS pairs,
+       coalesce(i.n, 0)::BIGINT AS rows_involved
+FROM levels l LEFT JOIN involved i ON i.NObeyesdad IS NOT DISTINCT FROM l.NObeyesdad"""

@@ -1,5 +1,6 @@
 """Survey jobs against the reference SQL run in DuckDB over the same tables."""
 
+import datetime as dt
 import decimal
 import os
 
@@ -8,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from scrubjay.plans import analytics, auditing, cleaning, profiling, reference_sql, versions
+from scrubjay.plans import analytics, auditing, cleaning, profiling, reference_sql, streams, versions
 
 TABLES = ["survey_raw", "column_spec", "null_tokens", "binary_codes", "survey_original"]
 
@@ -32,6 +33,44 @@ CASES = [
     ("category_frequencies", profiling.category_frequencies, reference_sql.CATEGORY_FREQUENCIES_SQL, ["column_name", "value"]),
     ("row_completeness", profiling.row_completeness, reference_sql.ROW_COMPLETENESS_SQL, ["null_cells"]),
     ("arrival_lag_summary", auditing.arrival_lag_summary, reference_sql.ARRIVAL_LAG_SUMMARY_SQL, ["site"]),
+    ("coerce_numeric", cleaning.coerce_numeric, reference_sql.COERCE_NUMERIC_SQL, ["record_id"]),
+    ("normalize_text", cleaning.normalize_text, reference_sql.NORMALIZE_TEXT_SQL, ["record_id"]),
+    ("sentinels_to_null", cleaning.sentinels_to_null, reference_sql.SENTINELS_TO_NULL_SQL, ["record_id"]),
+    ("encode_binary", cleaning.encode_binary, reference_sql.ENCODE_BINARY_SQL, ["record_id"]),
+    ("select_column_group", cleaning.select_column_group, reference_sql.SELECT_COLUMN_GROUP_SQL, None),
+    ("drop_columns", cleaning.drop_columns, reference_sql.DROP_COLUMNS_SQL, None),
+    ("head_rows", profiling.head_rows, reference_sql.HEAD_ROWS_SQL, ["source_file", "line_no"]),
+    ("impute_median", cleaning.impute_median, reference_sql.IMPUTE_MEDIAN_SQL, ["record_id"]),
+    ("impute_mode_text", cleaning.impute_mode_text, reference_sql.IMPUTE_MODE_TEXT_SQL, ["record_id"]),
+    ("impute_mode_binary", cleaning.impute_mode_binary, reference_sql.IMPUTE_MODE_BINARY_SQL, ["record_id"]),
+    ("apply_saved_fills", cleaning.apply_saved_fills, reference_sql.APPLY_SAVED_FILLS_SQL, ["record_id"]),
+    ("column_info", profiling.column_info, reference_sql.COLUMN_INFO_SQL, ["column_name"]),
+    ("raw_survey_overview", profiling.raw_survey_overview, reference_sql.RAW_SURVEY_OVERVIEW_SQL, ["column_name"]),
+    ("cell_issue_counts", auditing.cell_issue_counts, reference_sql.CELL_ISSUE_COUNTS_SQL, ["column_name", "issue"]),
+    ("quarantine_invalid_cells", auditing.quarantine_invalid_cells, reference_sql.QUARANTINE_INVALID_CELLS_SQL, ["record_id", "column_name"]),
+    ("numeric_parse_failures", auditing.numeric_parse_failures, reference_sql.NUMERIC_PARSE_FAILURES_SQL, ["column_name", "rank"]),
+    ("range_violation_summary", auditing.range_violation_summary, reference_sql.RANGE_VIOLATION_SUMMARY_SQL, ["column_name"]),
+    ("text_variant_collisions", auditing.text_variant_collisions, reference_sql.TEXT_VARIANT_COLLISIONS_SQL, ["column_name", "normalised"]),
+    ("quality_by_source_file", auditing.quality_by_source_file, reference_sql.QUALITY_BY_SOURCE_FILE_SQL, ["source_file"]),
+    ("duplicate_counts_by_stage", auditing.duplicate_counts_by_stage, reference_sql.DUPLICATE_COUNTS_BY_STAGE_SQL, ["stage"]),
+    ("duplicate_groups", auditing.duplicate_groups, reference_sql.DUPLICATE_GROUPS_SQL, ["kept_record_id"]),
+    ("validate_clean_output", auditing.validate_clean_output, reference_sql.VALIDATE_CLEAN_OUTPUT_SQL, ["check_name"]),
+    ("profile_by_site", profiling.profile_by_site, reference_sql.PROFILE_BY_SITE_SQL, ["site", "column_name"]),
+    ("describe_numeric_by_level", analytics.describe_numeric_by_level, reference_sql.DESCRIBE_NUMERIC_BY_LEVEL_SQL, ["NObeyesdad", "column_name"]),
+    ("level_by_gender_crosstab", analytics.level_by_gender_crosstab, reference_sql.LEVEL_BY_GENDER_CROSSTAB_SQL, ["column_name", "value", "NObeyesdad"]),
+    ("numeric_correlations", analytics.numeric_correlations, reference_sql.NUMERIC_CORRELATIONS_SQL, ["column_a", "column_b"]),
+    ("numeric_histograms", analytics.numeric_histograms, reference_sql.NUMERIC_HISTOGRAMS_SQL, ["column_name", "bin"]),
+    ("repair_accuracy", analytics.repair_accuracy, reference_sql.REPAIR_ACCURACY_SQL, ["column_name"]),
+    ("injected_dirt_rate", analytics.injected_dirt_rate, reference_sql.INJECTED_DIRT_RATE_SQL, ["column_name", "class"]),
+    ("csv_sink", cleaning.csv_sink, reference_sql.CSV_SINK_SQL, None),
+    ("stream_ingest_survey", streams.stream_ingest_survey, reference_sql.STREAM_INGEST_SURVEY_SQL, ["record_id"]),
+    ("stream_typed_survey", streams.stream_typed_survey, reference_sql.STREAM_TYPED_SURVEY_SQL, ["record_id"]),
+    ("stream_late_responses", streams.stream_late_responses, reference_sql.STREAM_LATE_RESPONSES_SQL, ["record_id"]),
+    ("stream_daily_quality", streams.stream_daily_quality, reference_sql.STREAM_DAILY_QUALITY_SQL, ["answer_day", "column_name"]),
+    ("spec_validation", auditing.spec_validation, reference_sql.SPEC_VALIDATION_SQL, ["column_name", "problem"]),
+    ("distinct_sample", profiling.distinct_sample, reference_sql.DISTINCT_SAMPLE_SQL, ["column_name", "rank"]),
+    ("profile_clean_survey", profiling.profile_clean_survey, reference_sql.PROFILE_CLEAN_SURVEY_SQL, ["column_name"]),
+    ("near_duplicate_pairs", analytics.near_duplicate_pairs, reference_sql.NEAR_DUPLICATE_PAIRS_SQL, ["NObeyesdad"]),
 ]
 
 
@@ -44,6 +83,12 @@ def duck(folder):
 
 
 def norm(v):
+    if v is pd.NaT:
+        return None
+    if isinstance(v, (list, np.ndarray)):
+        return [norm(x) for x in list(v)]
+    if isinstance(v, (dt.date, pd.Timestamp)):
+        return pd.Timestamp(v)
     if isinstance(v, decimal.Decimal):
         return int(v)
     if v is None or v is pd.NA or (isinstance(v, float) and np.isnan(v)):
@@ -55,6 +100,10 @@ def norm(v):
 
 def assert_frames_equal(got: pd.DataFrame, want: pd.DataFrame, key):
     want = want[list(got.columns)]
+    if key is None:
+        key = list(got.columns)
+        got = got.map(lambda v: str(norm(v)))
+        want = want.map(lambda v: str(norm(v)))
     if key:
         got = got.sort_values(key).reset_index(drop=True)
         want = want.sort_values(key).reset_index(drop=True)
