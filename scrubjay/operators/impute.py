@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..spec import CleaningSpec
-from .quantiles import exact_quantiles, join_keys, modes
+from ..functions.cells import nan_to_null
+from .quantiles import DEFAULT_MAX_DISTINCT, exact_quantiles, join_keys, modes
 from .transforms import numeric_nan_to_null, unpivot_values
 
 
@@ -86,11 +87,23 @@ def column_modes(df: DataFrame, spec: CleaningSpec, names: list[str] | None = No
     )
 
 
-def fit_fills(df: DataFrame, spec: CleaningSpec, **kw) -> dict:
+def fit_fills(df: DataFrame, spec: CleaningSpec, max_distinct: int = DEFAULT_MAX_DISTINCT, **kw) -> dict:
     """Fill value of every kept column: exact median or smallest most frequent value.
 
-    Only one small row per column reaches the driver.
+    When the table has at most ``max_distinct`` rows, no column can hold more
+    distinct values than that, so Spark's exact ``percentile`` and
+    deterministic ``mode`` (value -> count maps) stay bounded and one pass
+    fits every column.  Larger tables take the distributed paths of
+    :func:`column_medians` and :func:`column_modes`.  Only one small row per
+    column reaches the driver.
     """
+    if df.count() <= max_distinct:
+        row = df.agg(
+            *[F.percentile(nan_to_null(c), 0.5).alias(c) for c in spec.numeric],
+            *[F.mode(c, True).alias(c) for c in spec.categorical],
+        ).first()
+        return {c: row[c] for c in spec.kept}
+    kw["max_distinct"] = max_distinct
     fills: dict = {}
     if spec.numeric:
         for r in column_medians(df, spec, **kw).collect():

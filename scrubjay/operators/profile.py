@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from ..spec import CleaningSpec
 from .impute import _names_frame, long_categorical, long_numeric
-from .quantiles import join_keys, modes, quantile_table
+from ..functions.cells import nan_to_null
+from .quantiles import DEFAULT_MAX_DISTINCT, join_keys, modes, quantile_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -64,6 +65,10 @@ def numeric_summary(df: DataFrame, names: list[str], **kw) -> DataFrame:
     deviation and null below two values.  All statistics are null without values.
     """
     spark = df.sparkSession
+    limit = kw.get("max_distinct", DEFAULT_MAX_DISTINCT)
+    if df.count() <= limit:
+        # Few rows, so few distinct values: exact percentiles fit in one wide pass.
+        return _small_numeric_summary(df, names)
     long = long_numeric(df, names)
     moments = long.groupBy("column_name").agg(
         F.count("value").alias("count"),
@@ -88,6 +93,34 @@ def numeric_summary(df: DataFrame, names: list[str], **kw) -> DataFrame:
     )
 
 
+def _small_numeric_summary(df: DataFrame, names: list[str]) -> DataFrame:
+    qs = [float(q) for q in QUARTILES.values()]
+    cols = df.select(*[nan_to_null(c).alias(c) for c in names])
+    stats = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.count(c).cast("long").alias("count"),
+            F.avg(c).alias("mean"),
+            F.stddev_samp(c).alias("std"),
+            F.min(c).alias("min"),
+            F.percentile(c, qs).alias("q"),
+            F.max(c).alias("max"),
+        ).alias(c)
+        for c in names
+    ]
+    wide = cols.agg(*stats)
+    x = wide.select(F.explode(F.array(*[F.col(c) for c in names])).alias("x")).select("x.*")
+    return x.select(
+        "column_name",
+        "count",
+        "mean",
+        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
+        "min",
+        *[F.col("q")[i].alias(name) for i, name in enumerate(QUARTILES)],
+        "max",
+    )
+
+
 def category_summary(df: DataFrame, spec: CleaningSpec, names: list[str]) -> DataFrame:
     """count, unique, top, freq of each binary or text column; the smallest value wins a tie."""
     m = modes(long_categorical(df, spec, names), ["column_name"])

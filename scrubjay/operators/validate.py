@@ -29,8 +29,7 @@ def _any(conds):
 def validation_counts(df: DataFrame, spec: CleaningSpec) -> dict[str, int]:
     """Rows breaking each rule of the clean table, as a dict keyed by check name.
 
-    The row-level checks share one aggregate and duplicates take one grouping;
-    only the two one-row results reach the driver.
+    All checks share one grouping; only its one-row result reaches the driver.
     """
     present = [c for c in spec.kept if c in df.columns]
     numeric = [c for c in spec.numeric if c in present]
@@ -43,11 +42,16 @@ def validation_counts(df: DataFrame, spec: CleaningSpec) -> dict[str, int]:
         "binary_codes": _any([~F.col(c).isin(codes) for c in binary]),
         "text_normalised": _any([F.col(c).rlike(EDGE_SPACE) | (F.col(c) != F.lower(F.col(c))) for c in text]),
     }
-    row = df.agg(*[F.count_if(cond).alias(name) for name, cond in row_checks.items()]).first()
-    out = {name: int(row[name] or 0) for name in row_checks}
+    # One grouping on the kept columns serves every check: the row checks only
+    # read the grouped columns, so each group is judged once and weighted by its rows.
     groups = df.groupBy(*present).agg(F.count(F.lit(1)).alias("cnt"))
-    d = groups.agg(F.sum("cnt").alias("rows"), F.count(F.lit(1)).alias("distinct")).first()
-    out["no_duplicates"] = int((d["rows"] or 0) - (d["distinct"] or 0))
+    row = groups.agg(
+        F.sum("cnt").alias("_rows"),
+        F.count(F.lit(1)).alias("_distinct"),
+        *[F.sum(F.when(cond, F.col("cnt")).otherwise(0)).alias(name) for name, cond in row_checks.items()],
+    ).first()
+    out = {name: int(row[name] or 0) for name in row_checks}
+    out["no_duplicates"] = int((row["_rows"] or 0) - (row["_distinct"] or 0))
     out["dropped_absent"] = 1 if any(c in df.columns for c in spec.dropped) else 0
     out["columns_present"] = len(spec.kept) - len(present)
     return {name: out[name] for name in CHECKS}

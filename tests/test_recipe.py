@@ -92,3 +92,18 @@ def test_spec_problems():
     got = set(spec.problems(["a", "b", "c", "d"]))
     assert got == {("a", "missing_range"), ("b", "empty_range"), ("c", "range_on_non_numeric"), ("d", "bad_role"),
                    ("d", "duplicate_column"), ("e", "missing_column"), (None, "no_codes")}
+
+
+def test_fit_paths_agree(spark, sf0001):
+    from scrubjay.sources.tables import load_survey
+
+    inp = load_survey(spark, sf0001)
+    typed = pipeline.typed_records(inp).persist()
+    small = fit_fills(typed, inp.spec)
+    large = fit_fills(typed, inp.spec, max_distinct=50)
+    assert small.keys() == large.keys()
+    for c in small:
+        if isinstance(small[c], float):
+            assert large[c] == pytest.approx(small[c], rel=1e-12)
+        else:
+            assert large[c] == small[c]
