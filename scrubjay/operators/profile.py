@@ -93,9 +93,10 @@ def numeric_summary(df: DataFrame, names: list[str], **kw) -> DataFrame:
     )
 
 
-def _small_numeric_summary(df: DataFrame, names: list[str]) -> DataFrame:
+def _small_numeric_summary(df: DataFrame, names: list[str], groups: list[str] | None = None) -> DataFrame:
+    groups = groups or []
     qs = [float(q) for q in QUARTILES.values()]
-    cols = df.select(*[nan_to_null(c).alias(c) for c in names])
+    cols = df.select(*groups, *[nan_to_null(c).alias(c) for c in names])
     stats = [
         F.struct(
             F.lit(c).alias("column_name"),
@@ -108,9 +109,10 @@ def _small_numeric_summary(df: DataFrame, names: list[str]) -> DataFrame:
         ).alias(c)
         for c in names
     ]
-    wide = cols.agg(*stats)
-    x = wide.select(F.explode(F.array(*[F.col(c) for c in names])).alias("x")).select("x.*")
+    wide = cols.groupBy(*groups).agg(*stats)
+    x = wide.select(*groups, F.explode(F.array(*[F.col(c) for c in names])).alias("x")).select(*groups, "x.*")
     return x.select(
+        *groups,
         "column_name",
         "count",
         "mean",
@@ -121,6 +123,31 @@ def _small_numeric_summary(df: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
+def grouped_numeric_summary(df: DataFrame, names: list[str], groups: list[str], **kw) -> DataFrame:
+    """count, mean, std, min, p25, p50, p75, max per group and numeric column, exact.
+
+    With few rows each group's exact percentiles come from one grouped pass;
+    otherwise the distributed quantile path of :func:`quantile_table` is used.
+    """
+    limit = kw.get("max_distinct", DEFAULT_MAX_DISTINCT)
+    if df.count() <= limit:
+        return _small_numeric_summary(df, names, groups)
+    long = long_numeric(df, names, ids=groups)
+    keys = [*groups, "column_name"]
+    moments = long.groupBy(*keys).agg(
+        F.count("value").cast("long").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    qs = quantile_table(long, keys, QUARTILES, **kw).drop("n")
+    out = join_keys(moments.where(F.col("count") > 0), qs, keys, "left")
+    return out.select(
+        *keys, "count", "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min", "p25", "p50", "p75", "max"
+    )
+
+
 def category_summary(df: DataFrame, spec: CleaningSpec, names: list[str]) -> DataFrame:
     """count, unique, top, freq of each binary or text column; the smallest value wins a tie."""
     m = modes(long_categorical(df, spec, names), ["column_name"])
@@ -214,6 +241,11 @@ def distinct_sample(df: DataFrame, names: list[str], order: list[str], k: int =
         + [T.StructField(f.name, f.dataType) for f in fields]
     )
     src = df.select(*order, *[F.col(c).cast("string").alias(c) for c in names])
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if src.rdd.getNumPartitions() < cores:
+        # A scan with fewer tasks than cores (one large row group, say) is
+        # spread out first; the result does not depend on the partitioning.
+        src = src.repartition(cores)
     cand = src.mapInPandas(_first_k_local(names, order, k), schema)
     firsts = cand.groupBy("column_name", "value").agg(F.min(F.struct(*order)).alias("first"))
     w = Window.partitionBy("column_name").orderBy("first")

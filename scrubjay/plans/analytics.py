@@ -31,17 +31,10 @@ def _cleaned(spark: SparkSession, folder: str):
 def describe_numeric_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """Per obesity level and numeric column: count, mean, sample deviation and exact median."""
     inp, c = _cleaned(spark, folder)
-    long = long_numeric(c.clean, inp.spec.numeric, ids=[LEVEL])
-    moments = long.groupBy(LEVEL, "column_name").agg(
-        F.count("value").cast("long").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
+    out = profile.grouped_numeric_summary(c.clean, inp.spec.numeric, [LEVEL])
+    return out.where(F.col("count") > 0).select(
+        LEVEL, "column_name", F.col("count").cast("long"), "mean", "std", F.col("p50").alias("median")
     )
-    med = exact_quantiles(long, [LEVEL, "column_name"], [0.5]).select(
-        LEVEL, "column_name", F.col("quantile").alias("median")
-    )
-    out = join_keys(moments, med, [LEVEL, "column_name"], "left")
-    return out.select(LEVEL, "column_name", "count", "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"), "median")
 
 
 def level_by_gender_crosstab(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,7 +213,7 @@ def injected_dirt_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per column: raw cells equal to the original, only cosmetically different, or damaged."""
     inp = load_survey(spark, folder)
     spec = inp.spec
-    rec = pipeline.unique_records(inp).select(spec.key_column, *spec.kept)
+    rec = pipeline.unique_records(inp, spec.kept)
     orig_raw = read_table(spark, folder, "survey_original")
     orig = _original_clean_form(orig_raw, spec)
     joined = (
@@ -360,7 +353,7 @@ def approx_top_values(spark: SparkSession, folder: str, k: int = TOP_VALUES) ->
     """
     inp = load_survey(spark, folder)
     spec = inp.spec
-    rec = pipeline.unique_records(inp).select(*spec.survey)
+    rec = pipeline.unique_records(inp, spec.survey).select(*spec.survey)
     schema = "column_name string, value string, is_null boolean, cnt long"
     local = rec.mapInPandas(_local_heavy(spec.survey, HEAVY_ERROR), schema)
     est = local.groupBy("column_name", "value", "is_null").agg(F.sum("cnt").alias("est_count"))

@@ -29,7 +29,7 @@ def spec_validation(spark: SparkSession, folder: str) -> DataFrame:
 def _issues(inp) -> DataFrame:
     """Each record once with, per kept column, the raw text and the first issue found."""
     spec = inp.spec
-    rec = pipeline.unique_records(inp)
+    rec = pipeline.unique_records(inp, [*spec.order_columns, *spec.kept])
     return transforms.judge_cells(rec, spec, spec.kept, [spec.key_column, *spec.order_columns])
 
 
@@ -81,7 +81,7 @@ def range_violation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per numeric column: parsed values, how many fall below or above the range, and the extremes."""
     inp = load_survey(spark, folder)
     spec = inp.spec
-    rec = pipeline.unique_records(inp)
+    rec = pipeline.unique_records(inp, spec.numeric)
     parsed = rec.select(*[cells.parse_number(cells.strip_edges(cells.scan_null(c, spec))).alias(c) for c in spec.numeric])
     aggs = []
     for c in spec.numeric:
@@ -110,7 +110,7 @@ def text_variant_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Which raw spellings collapse into each normalised category of text and yes/no columns."""
     inp = load_survey(spark, folder)
     spec = inp.spec
-    rec = pipeline.unique_records(inp)
+    rec = pipeline.unique_records(inp, spec.categorical)
     names = spec.categorical
     arr = F.array(
         *[F.struct(F.lit(c).alias("column_name"), cells.scan_null(c, spec).alias("raw")) for c in names]
@@ -129,7 +129,7 @@ def duplicate_counts_by_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated records at each stage: raw cells, kept cells, typed values and filled values."""
     inp = load_survey(spark, folder)
     spec = inp.spec
-    rec = pipeline.unique_records(inp)
+    rec = pipeline.unique_records(inp, spec.survey)
     c = pipeline.clean(inp)
     stages = [
         ("raw", rec, spec.survey),

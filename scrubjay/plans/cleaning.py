@@ -19,9 +19,9 @@ from . import pipeline
 from .clean_job import run_clean_job
 
 
-def _records(spark: SparkSession, folder: str):
+def _records(spark: SparkSession, folder: str, role: str):
     inp = load_survey(spark, folder)
-    return inp, pipeline.unique_records(inp)
+    return inp, pipeline.unique_records(inp, inp.spec.columns(role))
 
 
 def typed_survey(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,25 +43,25 @@ def select_column_group(spark: SparkSession, folder: str, role: str = "numeric")
 
 def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric cells as doubles, padding allowed, anything unparsable null; no range check."""
-    inp, rec = _records(spark, folder)
+    inp, rec = _records(spark, folder, "numeric")
     return transforms.coerce_numeric(rec, inp.spec).select(inp.spec.key_column, *inp.spec.numeric)
 
 
 def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
     """Text cells stripped and lower-cased; placeholders are still present."""
-    inp, rec = _records(spark, folder)
+    inp, rec = _records(spark, folder, "text")
     return transforms.normalize_text(rec, inp.spec).select(inp.spec.key_column, *inp.spec.text)
 
 
 def encode_binary(spark: SparkSession, folder: str) -> DataFrame:
     """Yes/no cells as 1/0 bigints, anything else null."""
-    inp, rec = _records(spark, folder)
+    inp, rec = _records(spark, folder, "binary")
     return transforms.encode_binary(rec, inp.spec).select(inp.spec.key_column, *inp.spec.binary)
 
 
 def sentinels_to_null(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised text cells with placeholders such as 'nan' or '?' turned into null."""
-    inp, rec = _records(spark, folder)
+    inp, rec = _records(spark, folder, "text")
     spec = inp.spec
     norm = transforms.normalize_text(rec, spec)
     return transforms.sentinels_to_null(norm, spec).select(spec.key_column, *spec.text)
@@ -69,7 +69,7 @@ def sentinels_to_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def mask_out_of_range(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed numeric cells with values outside the closed valid range turned into null."""
-    inp, rec = _records(spark, folder)
+    inp, rec = _records(spark, folder, "numeric")
     spec = inp.spec
     parsed = transforms.coerce_numeric(rec, spec)
     return transforms.mask_out_of_range(parsed, spec).select(spec.key_column, *spec.numeric)

@@ -30,9 +30,15 @@ def line_columns(df: DataFrame) -> list[str]:
     return [c for c in LINE_COLUMNS if c in df.columns]
 
 
-def unique_records(inp: SurveyInput) -> DataFrame:
-    """Raw lines with each record once; replayed lines are exact copies and collapse."""
-    return one_per_key(inp.raw, inp.spec.key_column)
+def unique_records(inp: SurveyInput, columns: list[str] | None = None) -> DataFrame:
+    """Raw lines with each record once; replayed lines are exact copies and collapse.
+
+    ``columns`` (the key is always kept) narrows the rows before the shuffle,
+    so a job that reads a few columns does not hash or move the others.
+    """
+    key = inp.spec.key_column
+    raw = inp.raw if columns is None else inp.raw.select(key, *[c for c in columns if c != key])
+    return one_per_key(raw, key)
 
 
 def typed_records(inp: SurveyInput) -> DataFrame:

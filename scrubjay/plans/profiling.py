@@ -147,17 +147,9 @@ def row_completeness(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _site_quantiles(rows: DataFrame, names: list[str]) -> DataFrame:
-    long = long_numeric(rows.withColumn("site", pipeline.site_of("site_code")), names, ids=["site"])
-    moments = long.groupBy("site", "column_name").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean")
-    )
-    qs = quantile_table(long, ["site", "column_name"], profile.QUARTILES).drop("n")
-    return join_keys(moments, qs, ["site", "column_name"], "left")
-
-
 def profile_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Per collection site and numeric column: count, mean and exact quartiles of clean rows."""
     inp, c = _cleaned(spark, folder)
-    out = _site_quantiles(c.rows, inp.spec.numeric)
-    return out.select("site", "column_name", F.col("count").cast("long"), "mean", "p25", "p50", "p75")
+    rows = c.rows.withColumn("site", pipeline.site_of("site_code"))
+    out = profile.grouped_numeric_summary(rows, inp.spec.numeric, ["site"])
+    return out.where(F.col("count") > 0).select("site", "column_name", F.col("count").cast("long"), "mean", "p25", "p50", "p75")
