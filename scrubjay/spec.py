@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROLES = ("numeric", "binary", "text", "drop")
@@ -136,28 +137,52 @@ class CleaningSpec:
         The rule tables are tiny and fixed in size (one row per column, per
         token and per code), so they are collected to the driver.
         """
+        parts = [
+            column_spec.select(
+                F.lit("rule").alias("kind"),
+                F.col("column_name").alias("a"),
+                F.col("role").alias("b"),
+                F.col("min_value").cast("double").alias("lo"),
+                F.col("max_value").cast("double").alias("hi"),
+                F.col("fill").alias("c"),
+                F.col("position").cast("long").alias("n"),
+            )
+        ]
+        if null_tokens is not None:
+            parts.append(
+                null_tokens.select(
+                    F.lit("token").alias("kind"), F.col("token").alias("a"), F.col("stage").alias("b"),
+                    *[F.lit(None).cast(t).alias(x) for x, t in (("lo", "double"), ("hi", "double"), ("c", "string"), ("n", "long"))],
+                )
+            )
+        if binary_codes is not None:
+            parts.append(
+                binary_codes.select(
+                    F.lit("code").alias("kind"), F.col("token").alias("a"), F.lit(None).cast("string").alias("b"),
+                    *[F.lit(None).cast(t).alias(x) for x, t in (("lo", "double"), ("hi", "double"), ("c", "string"))],
+                    F.col("code").cast("long").alias("n"),
+                )
+            )
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        # One small job reads all three rule tables.
+        rows = union.collect()
         rules = tuple(
             ColumnRule(
-                name=r["column_name"],
-                role=r["role"],
-                min_value=r["min_value"],
-                max_value=r["max_value"],
-                fill=r["fill"],
-                position=int(r["position"]) if r["position"] is not None else 0,
+                name=r["a"], role=r["b"], min_value=r["lo"], max_value=r["hi"], fill=r["c"],
+                position=int(r["n"]) if r["n"] is not None else 0,
             )
-            for r in column_spec.select(
-                "column_name", "role", "min_value", "max_value", "fill", "position"
-            ).collect()
+            for r in rows
+            if r["kind"] == "rule"
         )
         kwargs = {}
         if null_tokens is not None:
-            toks = null_tokens.select("token", "stage").collect()
-            kwargs["scan_tokens"] = tuple(sorted({t["token"] for t in toks if t["stage"] == "scan"}))
-            kwargs["sentinels"] = tuple(sorted({t["token"] for t in toks if t["stage"] == "sentinel"}))
+            toks = [r for r in rows if r["kind"] == "token"]
+            kwargs["scan_tokens"] = tuple(sorted({t["a"] for t in toks if t["b"] == "scan"}))
+            kwargs["sentinels"] = tuple(sorted({t["a"] for t in toks if t["b"] == "sentinel"}))
         if binary_codes is not None:
-            kwargs["binary_codes"] = tuple(
-                sorted((r["token"], int(r["code"])) for r in binary_codes.select("token", "code").collect())
-            )
+            kwargs["binary_codes"] = tuple(sorted((r["a"], int(r["n"])) for r in rows if r["kind"] == "code"))
         return cls(rules=rules, **kwargs)
 
     # -- validation ----------------------------------------------------
