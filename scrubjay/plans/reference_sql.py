@@ -690,3 +690,30 @@ SELECT l.NObeyesdad,
        coalesce((SELECT count(*) FROM pairs p WHERE p.NObeyesdad IS NOT DISTINCT FROM l.NObeyesdad), 0)::BIGINT AS pairs,
        coalesce(i.n, 0)::BIGINT AS rows_involved
 FROM levels l LEFT JOIN involved i ON i.NObeyesdad IS NOT DISTINCT FROM l.NObeyesdad"""
+
+FILL_VALUE_DRIFT_SQL = TYPED_RECORDS_CTE + f""",
+monthly AS (SELECT CAST(date_trunc('month', received_at) AS DATE) AS month, * FROM typed),
+nums AS (UNPIVOT (SELECT month, {_NUMERIC} FROM monthly) ON {_NUMERIC} INTO NAME column_name VALUE value),
+cats AS (
+  UNPIVOT (SELECT month, {_BINARY_AS_TEXT}, {_TEXT} FROM monthly) ON {_BINARY}, {_TEXT}
+  INTO NAME column_name VALUE value
+),
+counted AS (
+  SELECT month, column_name, value, count(*) AS n,
+         row_number() OVER (PARTITION BY month, column_name ORDER BY count(*) DESC, value) AS rk
+  FROM cats GROUP BY month, column_name, value
+)
+SELECT month, column_name, median(value) AS median, NULL::VARCHAR AS mode, count(value)::BIGINT AS values
+FROM nums GROUP BY month, column_name
+UNION ALL
+SELECT month, column_name, NULL::DOUBLE AS median, max(value) FILTER (WHERE rk = 1) AS mode, sum(n)::BIGINT AS values
+FROM counted GROUP BY month, column_name"""
+
+SITE_QUALITY_TREND_SQL = CELL_ISSUES_CTE + f"""
+SELECT upper({_strip("r.site_code")}) AS site, CAST(date_trunc('week', r.received_at) AS DATE) AS week,
+       count(DISTINCT r.record_id)::BIGINT AS records,
+       (count(*) FILTER (WHERE c.issue = 'scan_missing'))::BIGINT AS missing,
+       (count(*) FILTER (WHERE c.issue IN ('sentinel', 'unparsable', 'not_yes_no', 'out_of_range')))::BIGINT AS invalid,
+       (count(*) FILTER (WHERE c.issue <> 'valid')) / (count(DISTINCT r.record_id) * 17) AS bad_share
+FROM cell_issues c JOIN records r USING (record_id)
+GROUP BY site, week"""

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from scrubjay.plans import analytics, auditing, cleaning, profiling, reference_sql, streams, versions
+from scrubjay.plans import analytics, auditing, cleaning, monitoring, profiling, reference_sql, streams, versions
 
 TABLES = ["survey_raw", "column_spec", "null_tokens", "binary_codes", "survey_original"]
 
@@ -71,6 +71,8 @@ CASES = [
     ("distinct_sample", profiling.distinct_sample, reference_sql.DISTINCT_SAMPLE_SQL, ["column_name", "rank"]),
     ("profile_clean_survey", profiling.profile_clean_survey, reference_sql.PROFILE_CLEAN_SURVEY_SQL, ["column_name"]),
     ("near_duplicate_pairs", analytics.near_duplicate_pairs, reference_sql.NEAR_DUPLICATE_PAIRS_SQL, ["NObeyesdad"]),
+    ("site_quality_trend", monitoring.site_quality_trend, reference_sql.SITE_QUALITY_TREND_SQL, ["site", "week"]),
+    ("fill_value_drift", monitoring.fill_value_drift, reference_sql.FILL_VALUE_DRIFT_SQL, ["month", "column_name"]),
 ]
 
 
