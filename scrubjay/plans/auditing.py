@@ -55,10 +55,15 @@ def cell_issue_counts(spark: SparkSession, folder: str) -> DataFrame:
     return long.groupBy("column_name", "issue").agg(F.count(F.lit(1)).cast("long").alias("cells"))
 
 
+def quarantined_cells(inp) -> DataFrame:
+    """Cells of kept columns that held text but that typing turns into null, with the reason."""
+    return _issue_long(inp, inp.spec.kept, cells.INVALID_ISSUES)
+
+
 def quarantine_invalid_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell that held text but typing turned into null, with its reason; stored as a table."""
     inp = load_survey(spark, folder)
-    out = _issue_long(inp, inp.spec.kept, cells.INVALID_ISSUES)
+    out = quarantined_cells(inp)
     path = f"{run_dir(spark, 'quarantine')}/quarantined_cells"
     out.write.parquet(path)
     return spark.read.parquet(path)

@@ -12,7 +12,9 @@ writes:
 * ``clean_table/``: the clean rows with their record id (Parquet);
 * ``clean_csv/``: the published CSV folder (header, no index column);
 * ``versions/``: an appended log of the published table's rows, bytes and
-  content digest, with the time taken.
+  content digest, with the time taken;
+* ``quarantined_cells/``: every cell typing turned into null, with its raw
+  text and the reason (``--no-quarantine`` leaves it out).
 
 The rules are checked against the raw schema before any data is read, and the
 clean table is validated before anything is published.
@@ -63,8 +65,15 @@ def csv_fingerprint(spark: SparkSession, path: str, columns: list[str]) -> dict:
     return {"rows": int(row["rows"]), "bytes": int(row["bytes"]), "digest": row["digest"]}
 
 
-def run_clean_job(spark: SparkSession, inp: SurveyInput, out_dir: str, materialize: bool = True) -> CleanOutputs:
-    """Type, fit, fill, deduplicate, validate and publish the survey under ``out_dir``."""
+def run_clean_job(
+    spark: SparkSession, inp: SurveyInput, out_dir: str, materialize: bool = True, quarantine: bool = False
+) -> CleanOutputs:
+    """Type, fit, fill, deduplicate, validate and publish the survey under ``out_dir``.
+
+    With ``quarantine`` the cells that typing turned into null, with their raw
+    text and reason, are also written to ``quarantined_cells/`` beside the
+    clean table, for review.
+    """
     spec = inp.spec.check(inp.raw.columns)
     out_dir = out_dir.rstrip("/")
     typed = pipeline.typed_records(inp)
@@ -89,6 +98,10 @@ def run_clean_job(spark: SparkSession, inp: SurveyInput, out_dir: str, materiali
         "path string, rows bigint, bytes bigint, digest decimal(38,0), taken_at timestamp",
     )
     log.write.mode("append").parquet(f"{out_dir}/versions")
+    if quarantine:
+        from .auditing import quarantined_cells
+
+        quarantined_cells(inp).write.parquet(f"{out_dir}/quarantined_cells")
     return CleanOutputs(spark, spec, out_dir, fills, version)
 
 
@@ -97,6 +110,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--input", required=True, help="folder with survey_raw.parquet")
     ap.add_argument("--rules", help="folder with the rule tables (default: --input)")
     ap.add_argument("--output", required=True, help="folder to write the outputs to")
+    ap.add_argument("--no-quarantine", action="store_true", help="do not write the quarantined cells")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName("scrubjay-clean").getOrCreate()
     if args.rules:
@@ -104,7 +118,7 @@ def main(argv: list[str] | None = None) -> None:
         inp = SurveyInput(raw, read_spec(spark, args.rules).check(raw.columns))
     else:
         inp = load_survey(spark, args.input)
-    out = run_clean_job(spark, inp, args.output)
+    out = run_clean_job(spark, inp, args.output, quarantine=not args.no_quarantine)
     print({"output": out.out_dir, **out.version, "fills": out.fills})
 
 
