@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import profile
-from ..operators.impute import long_numeric
-from ..operators.quantiles import join_keys, quantile_table
 from ..sources.csv import null_scan_tokens
 from ..sources.tables import load_survey
 from . import pipeline

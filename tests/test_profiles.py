@@ -1,11 +1,9 @@
 """Profiles and sketches against brute force on small tables and on the test tables."""
 
-import os
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from scrubjay.operators import profile
 from scrubjay.plans import analytics
