@@ -40,10 +40,11 @@ def _issue_long(inp, names: list[str], issues: tuple[str, ...]) -> DataFrame:
     arr = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}.raw").alias("raw_value"), F.col(f"{c}.issue").alias("issue")) for c in names]
     )
-    return (
-        rec.select(spec.key_column, *spec.order_columns, F.explode(F.filter(arr, lambda x: x["issue"].isin(list(issues)))).alias("x"))
-        .select(spec.key_column, "x.column_name", *spec.order_columns, "x.raw_value", "x.issue")
+    # A plain explode then filter stays in generated code; a lambda filter would not.
+    out = rec.select(spec.key_column, *spec.order_columns, F.explode(arr).alias("x")).select(
+        spec.key_column, "x.column_name", *spec.order_columns, "x.raw_value", "x.issue"
     )
+    return out if set(issues) >= set(cells.ISSUES) else out.where(F.col("issue").isin(list(issues)))
 
 
 def cell_issue_counts(spark: SparkSession, folder: str) -> DataFrame:
