@@ -28,8 +28,10 @@ HOUR_MICROS = 3_600_000_000
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder``; timestamps become session timestamps."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    pattern = f"{name}*.parquet"
+    # The declared schema is that of the table's files already landed.
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     df = reader.parquet(folder)

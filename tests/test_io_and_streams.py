@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from scrubjay.plans import cleaning, pipeline, streams
@@ -28,19 +29,50 @@ def test_csv_sink_reads_back_clean_rows(spark, sf0001):
     assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0
 
 
-def _split_raw(spark, folder):
-    """Write the raw table as several Parquet files so the stream sees several batches."""
+def _split_raw(spark, folder, parts=6):
+    """Copy the raw table into several Parquet files, in table order, so a stream sees several batches."""
     out = tempfile.mkdtemp(prefix="stream-src-")
     raw = spark.read.parquet(os.path.join(folder, "survey_raw.parquet"))
-    raw.repartition(5, "source_file").write.mode("overwrite").parquet(os.path.join(out, "parts"))
-    stage = os.path.join(out, "tables")
-    os.makedirs(stage)
-    for i, f in enumerate(sorted(p for p in os.listdir(os.path.join(out, "parts")) if p.endswith(".parquet"))):
-        os.link(os.path.join(out, "parts", f), os.path.join(stage, f"survey_raw_{i:03d}.parquet"))
-    for t in ("column_spec", "null_tokens", "binary_codes"):
-        os.symlink(os.path.join(folder, f"{t}.parquet"), os.path.join(stage, f"{t}.parquet"))
-    os.symlink(os.path.join(out, "parts", sorted(p for p in os.listdir(os.path.join(out, "parts")) if p.endswith(".parquet"))[0]), os.path.join(stage, "survey_raw.parquet"))
-    return stage
+    ordered = raw.withColumn("_i", F.monotonically_increasing_id())
+    n = raw.count()
+    bounds = [int(n * k / parts) for k in range(parts + 1)]
+    # One small test table in one window: only to cut it into pieces in table order.
+    w = ordered.withColumn("_r", F.row_number().over(Window.orderBy("_i")) - 1)
+    for k in range(parts):
+        piece = w.where((F.col("_r") >= bounds[k]) & (F.col("_r") < bounds[k + 1])).drop("_i", "_r")
+        piece.coalesce(1).write.parquet(os.path.join(out, f"part{k}"))
+    return out
+
+
+def _move_part(src, k, dest):
+    """Put piece k of a split table into the landing folder as survey_raw_<k>.parquet."""
+    d = os.path.join(src, f"part{k}")
+    f = [p for p in os.listdir(d) if p.endswith(".parquet")][0]
+    os.link(os.path.join(d, f), os.path.join(dest, f"survey_raw_{k:03d}.parquet"))
+
+
+def test_streams_survive_small_batches_and_a_restart(spark, odd):
+    from scrubjay.sources.tables import read_spec
+    from scrubjay.streaming import survey as S
+
+    spec = read_spec(spark, odd)
+    src = _split_raw(spark, odd)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    base = tempfile.mkdtemp(prefix="stream-out-")
+    sink, ckpt = os.path.join(base, "typed"), os.path.join(base, "ckpt")
+    # First run: half of the files, one file per batch; then the rest arrive and the job resumes.
+    for k in range(3):
+        _move_part(src, k, landing)
+    S.typed_stream(S.read_stream(spark, landing, "survey_raw", files_per_batch=1), spec, sink, ckpt).awaitTermination()
+    first = spark.read.parquet(sink).count()
+    for k in range(3, 6):
+        _move_part(src, k, landing)
+    S.typed_stream(S.read_stream(spark, landing, "survey_raw", files_per_batch=2), spec, sink, ckpt).awaitTermination()
+    streamed = spark.read.parquet(sink)
+    batch = cleaning.typed_survey(spark, odd)
+    assert 0 < first < streamed.count()
+    assert streamed.count() == batch.count() == streamed.select("record_id").distinct().count()
+    assert streamed.select(*batch.columns).exceptAll(batch).count() == 0
 
 
 def test_stream_typed_equals_batch_whatever_the_batches(spark, odd):
@@ -61,3 +93,24 @@ def test_late_responses_are_late(spark, sf001):
     late = streams.stream_late_responses(spark, sf001)
     assert late.where(F.col("delay_hours") <= 48).count() == 0
     assert late.count() == late.select("record_id").distinct().count()
+
+
+def test_daily_quality_updates_days_across_a_restart(spark, odd):
+    from scrubjay.sources.tables import read_spec
+    from scrubjay.streaming import survey as S
+
+    spec = read_spec(spark, odd)
+    src = _split_raw(spark, odd)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    base = tempfile.mkdtemp(prefix="quality-out-")
+    sink, ckpt = os.path.join(base, "daily"), os.path.join(base, "ckpt")
+    for k in range(2):
+        _move_part(src, k, landing)
+    S.daily_quality_stream(S.read_stream(spark, landing, "survey_raw", files_per_batch=1), spec, sink, ckpt).awaitTermination()
+    for k in range(2, 6):
+        _move_part(src, k, landing)
+    S.daily_quality_stream(S.read_stream(spark, landing, "survey_raw", files_per_batch=3), spec, sink, ckpt).awaitTermination()
+    got = S.latest_daily_quality(spark, sink, spec)
+    want = streams.stream_daily_quality(spark, odd)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
