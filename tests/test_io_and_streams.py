@@ -114,3 +114,17 @@ def test_daily_quality_updates_days_across_a_restart(spark, odd):
     want = streams.stream_daily_quality(spark, odd)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_clean_job_publishes_the_same_version_twice(spark, sf0001):
+    from scrubjay.plans.clean_job import run_clean_job
+
+    inp = load_survey(spark, sf0001)
+    a = run_clean_job(spark, inp, os.path.join(tempfile.mkdtemp(prefix="pub-"), "out"), quarantine=True)
+    b = run_clean_job(spark, inp, os.path.join(tempfile.mkdtemp(prefix="pub-"), "out"))
+    assert a.version == b.version
+    assert a.version["rows"] == a.clean.count() == a.read_published().count()
+    logged = spark.read.parquet(os.path.join(a.out_dir, "versions")).first()
+    assert (logged["rows"], logged["bytes"], logged["digest"]) == (a.version["rows"], a.version["bytes"], a.version["digest"])
+    assert spark.read.parquet(os.path.join(a.out_dir, "quarantined_cells")).count() > 0
+    assert a.read_published().exceptAll(b.read_published()).count() == 0
