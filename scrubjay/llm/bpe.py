@@ -171,6 +171,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_column: str = "text"
             for key, _, distinct, _, _ in chunks(batch, text_column, special):
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(distinct), key)), pa.array(np.arange(len(distinct), dtype=np.int32)), distinct], names=["_chunk", "number", "word"])
 
+    narrow = "<u2" if load_tokenizer(source.value).get_vocab_size() <= 1 << 16 else "<u4"
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(source.value)
         last: tuple[str | None, bytes] = (None, b"")
@@ -178,7 +180,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_column: str = "text"
             coded = batch.column("word").dictionary_encode()
             names = coded.dictionary.to_pylist()
             new = [w for w in names if w != last[0]]
-            ids = dict(zip(new, (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True)) | dict([last])
+            ids = dict(zip(new, (np.array(e.ids, narrow).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True)) | dict([last])
             made = pa.array([ids[w] for w in names], pa.binary()).take(coded.indices)
             if names:
                 last = (names[-1], ids[names[-1]])
@@ -189,8 +191,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_column: str = "text"
         order = np.argsort(numbers, kind="stable")
         order = order[np.diff(numbers[order], prepend=-1) > 0]
         ids = table.column("ids").take(pa.array(order)).combine_chunks()
-        ends = np.cumsum(pc.binary_length(ids).to_numpy() // 4)
-        flat = np.frombuffer(b"".join(ids.to_pylist()), "<u4")
+        ends = np.cumsum(pc.binary_length(ids).to_numpy() // np.dtype(narrow).itemsize)
+        flat = np.frombuffer(b"".join(ids.to_pylist()), narrow).astype("<u4")
         counts = np.diff(ends, prepend=0)
         begins = ends - counts
         pieces_ = pieces(source.value)
