@@ -210,9 +210,13 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
 
     def find_repeated(table: pa.Table) -> pa.Table:
         lists = [np.frombuffer(x, "<u4") for x in table.column("hashes").to_pylist()]
-        values, times = np.unique(np.concatenate(lists), return_counts=True)
-        values = values[times > 1]
-        return table.set_column(2, "hashes", pa.array([np.intersect1d(x, values).tobytes() for x in lists], pa.binary()))
+        hashes = np.concatenate(lists)
+        order = np.argsort(hashes, kind="stable")
+        same = np.diff(hashes[order]) == 0
+        twice = np.zeros(len(hashes), bool)
+        twice[order] = np.append(same, False) | np.insert(same, 0, False)
+        flags = np.split(twice, np.cumsum([len(x) for x in lists])[:-1])
+        return table.set_column(2, "hashes", pa.array([np.unique(x[f]).tobytes() for x, f in zip(lists, flags, strict=True)], pa.binary()))
 
     def cut_runs(key: tuple, table: pa.Table, repeated: pa.Table) -> pa.Table:
         table, data, offsets = in_order(table)
