@@ -23,6 +23,7 @@ GRAM = 20
 GROUP_BYTES = 4 << 20
 #: Groups whose hashes meet in one task.
 GROUPS_TOGETHER = 4
+PACKING = pa.Codec("zstd")
 RUN = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("row", "<i4"), ("start", "<i8"), ("size", "<i8")])
 SPAN = np.dtype([("row", "<i4"), ("start", "<i8"), ("end", "<i8")])
 
@@ -68,6 +69,15 @@ def window_runs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def pack(content: bytes) -> bytes:
+    """Compressed bytes, with their number in front."""
+    return len(content).to_bytes(8, "little") + PACKING.compress(content, asbytes=True)
+
+
+def unpack(packed: bytes) -> bytes:
+    return PACKING.decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True)
+
+
 def in_order(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     """A group's documents in an order that doesn't depend on how they arrived, and their bytes."""
     table = table.sort_by([("_doc", "ascending"), ("_text", "ascending")]).combine_chunks()
@@ -232,19 +242,19 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         sent = np.flatnonzero(~later)
         runs, content = runs[sent], content.take(pa.array(sent))
         rows = dealt(runs, n) if len(runs) else []
-        joined = [b"".join(content.take(pa.array(i)).to_pylist()) for _, i in rows]
+        joined = [pack(b"".join(content.take(pa.array(i)).to_pylist())) for _, i in rows]
         return pa.table({
             "part": pa.array([*(p for p, _ in rows), key[0].as_py()], pa.int64()),
             "_group": pa.array([key[0].as_py()] * (len(rows) + 1), pa.int64()),
-            "runs": pa.array([*(runs[i].tobytes() for _, i in rows), b""], pa.binary()),
-            "bytes": pa.array([*joined, b""], pa.binary()),
+            "runs": pa.array([*(pack(runs[i].tobytes()) for _, i in rows), pack(b"")], pa.binary()),
+            "bytes": pa.array([*joined, pack(b"")], pa.binary()),
             "spans": pa.array([*(b"" for _ in rows), merged(spans).tobytes()], pa.binary()),
         })
 
     def order_suffixes(table: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(x, RUN) for x in table.column("runs").to_pylist()]
+        lists = [np.frombuffer(unpack(x), RUN) for x in table.column("runs").to_pylist()]
         runs = np.concatenate(lists)
-        data = np.frombuffer(b"".join(table.column("bytes").to_pylist()), np.uint8)
+        data = np.frombuffer(b"".join(map(unpack, table.column("bytes").to_pylist())), np.uint8)
         found = resolve(runs, run_bytes(data, np.cumsum(runs["size"]) - runs["size"], runs["size"])) if len(runs) else np.zeros(0, SPAN)
         source = np.repeat(np.arange(len(lists)), [len(x) for x in lists])[found["row"]]
         found["row"] = runs["row"][found["row"]]
