@@ -66,7 +66,7 @@ def drop_shared_lines(docs: DataFrame, id_column: str = "doc_id", text_column: s
     docs = docs.drop(*(c for c in docs.columns if c.lower() in ("n_lines", "n_dropped", "_gaps")))
     gaps = shared_line_bitmaps(docs, id_column, text_column, min_chars, min_docs).withColumnRenamed("gaps", "_gaps")
     text = F.col(text_column)
-    return docs.join(gaps, id_column, "left").select(
+    return docs.join(gaps.hint("merge"), id_column, "left").select(
         *(kept_text(text, F.col("_gaps")).alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns),
         F.size(lines_of(text)).cast("long").alias("n_lines"),
         F.coalesce(F.size("_gaps"), F.lit(0)).cast("long").alias("n_dropped"),

@@ -65,7 +65,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str, words: int, similarity: float) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough."""
+    """The pairs whose whole shingle sets are similar enough. Joins are merged at every size, so that their cost grows with the input."""
     pairs = cut_lineage(pairs.distinct())
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
 
@@ -75,9 +75,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: st
                 sets = pa.array([s.view(np.int64) for s in shingle_sets(part.column("text"), words)], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([part.column("id"), sets], names=["id", "shingles"])
 
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).join(wanted, "id", "left_semi")
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).join(wanted.hint("merge"), "id", "left_semi")
     sets = cut_lineage(texts.mapInArrow(build, "id long, shingles array<long>"))
-    sides = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+    sides = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")).hint("merge"), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")).hint("merge"), "b")
     shared = F.size(F.array_intersect("x", "y"))
     percent = round(100 * similarity)
     return sides.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")

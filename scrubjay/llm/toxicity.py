@@ -19,7 +19,7 @@ DEPTH, WIDTHS, FILTERS = 12, (1, 2, 3), 8
 #: Bytes at a word's start that are embedded beside the whole word.
 STEMS = (4, 5)
 #: Labelled documents learned from, at most: the toxic ones first, up to half of these.
-LEARNED = 8000
+LEARNED = 6000
 STEPS, BATCH, RATE = 500, 64, 0.05
 #: The score from which a document is called toxic, in every language.
 THRESHOLD = 0.3
@@ -44,7 +44,7 @@ def embedded_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lower = LOWER[data]
     pad = max(WIDTHS)
     place = np.arange(len(starts)) + pad * np.repeat(np.arange(len(texts)), np.diff(firsts))
-    rows = np.full((len(starts) + pad * len(texts), 1 + len(STEMS)), ROWS, np.int64)
+    rows = np.full((len(starts) + pad * len(texts), 1 + len(STEMS)), ROWS, np.int32)
     rows[place, 0] = span_hashes(lower, starts, ends) % np.uint64(ROWS)
     for i, stem in enumerate(STEMS, 1):
         rows[place, i] = mix(span_hashes(lower, starts, np.minimum(ends, starts + stem)) + np.uint64(i)) % np.uint64(ROWS)
@@ -151,7 +151,7 @@ def train(texts: list[str], toxic: np.ndarray, languages: list[str | None]) -> M
         move("table", touched, gradient)
         model.base -= RATE * float(error.sum())
     if len(rest):
-        logits = outputs(model, pa.array([texts[i] for i in rest], pa.string()))
+        logits = np.concatenate([outputs(model, pa.array([texts[i]], pa.string())) for i in rest])
         general = best_cut(logits, toxic[rest])
         for k in range(len(model.shifts)):
             own = [i for i, r in enumerate(rest) if names and languages[r] == names[k]]
@@ -173,16 +173,19 @@ def best_cut(logits: np.ndarray, toxic: np.ndarray) -> float:
     return float(np.mean([(edges[i] + edges[i + 1]) / 2 for i in best]))
 
 
-def learn_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", language_column: str = "lang", learned: int = LEARNED) -> Model:
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", language_column: str = "lang", learned: int = LEARNED
+) -> Model:
     """A model from labelled texts; language_column only groups them for calibration.
 
-    At most `learned` rows reach the trainer: all toxic ones up to half of that, and as many others as fit,
-    chosen by a hash of the text. Rows without a text or label are left out.
+    At most `learned` labels are used, half of them toxic at most, chosen by a hash of the id; their few ids
+    are sent to the documents, so that texts stay where they are. Labels other than 0 and 1, and documents
+    without a text, are left out.
     """
-    rows = labelled.where(F.col(text_column).isNotNull() & F.col(label_column).isin(0, 1))
-    rows = rows.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("toxic"), F.col(language_column).cast("string").alias("lang"))
-    parts = [rows.where(F.col("toxic") == k).orderBy(F.xxhash64("text"), "text").limit(learned // 2).toArrow() for k in (1, 0)]
-    sample = pa.concat_tables(parts)
+    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).where(F.col("id").isNotNull())
+    toxic, clean = (known.where(F.col("toxic") == k).orderBy(F.xxhash64("id"), "id").limit(learned // 2) for k in (1, 0))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).cast("string").alias("lang")).where(F.col("text").isNotNull())
+    sample = texts.join(F.broadcast(toxic.union(clean)), "id").orderBy("id", "text").select("text", "toxic", "lang").toArrow()
     return train(sample.column("text").to_pylist(), sample.column("toxic").to_numpy().astype(np.int64), sample.column("lang").to_pylist())
 
 
@@ -203,8 +206,8 @@ def score_toxicity(docs: DataFrame, model: Model, text_column: str = "text") ->
 def toxicity_model(spark: SparkSession, folder: str) -> tuple[Model, F.Column]:
     """A model of the labels table, and which documents were held out from learning: a quarter, by id."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang").where(~held_out)
-    return learn_toxicity(docs.join(spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic"), "doc_id")), held_out
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    return learn_toxicity(spark.read.parquet(f"{folder}/documents.parquet"), labels), held_out
 
 
 def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
