@@ -166,3 +166,15 @@ def issue(raw: Column | str, name: str, spec: CleaningSpec) -> Column:
 
 ISSUES = ("scan_missing", "sentinel", "unparsable", "not_yes_no", "out_of_range", "valid")
 INVALID_ISSUES = ("sentinel", "unparsable", "not_yes_no", "out_of_range")
+
+
+HOUR_MICROS = 3_600_000_000
+
+
+def lag_hours(received: str = "received_at", answered: str = "answered_at"):
+    """Hours on the clock from answering to receipt, fractional, in any time zone; null without an answer time."""
+    lag = F.col(received).cast("timestamp_ntz") - F.col(answered).cast("timestamp_ntz")
+    days, hours, minutes = (F.extract(F.lit(part), lag).cast("long") for part in ("DAY", "HOUR", "MINUTE"))
+    seconds = F.extract(F.lit("SECOND"), lag)
+    micros = ((days * 24 + hours) * 60 + minutes) * 60_000_000 + (seconds * 1_000_000).cast("long")
+    return micros / F.lit(HOUR_MICROS)

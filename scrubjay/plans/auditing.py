@@ -192,19 +192,11 @@ def quality_by_source_file(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-HOUR_MICROS = 3_600_000_000
-
-
-def lag_hours(received: str = "received_at", answered: str = "answered_at"):
-    """Hours from answering to receipt, fractional; null without an answer time."""
-    return (F.unix_micros(F.col(received)) - F.unix_micros(F.col(answered))) / F.lit(HOUR_MICROS)
-
-
 def arrival_lag_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per collection site: records, lags, late and early arrivals, median and largest lag."""
-    raw = read_table(spark, folder, "survey_raw")
+    raw = spark.read.parquet(f"{folder}/survey_raw.parquet")
     rec = raw.select("record_id", "site_code", "answered_at", "received_at").dropDuplicates(["record_id"])
-    rec = rec.select(pipeline.site_of("site_code").alias("site"), lag_hours().alias("lag"))
+    rec = rec.select(pipeline.site_of("site_code").alias("site"), cells.lag_hours().alias("lag"))
     per = rec.groupBy("site").agg(
         F.count(F.lit(1)).cast("long").alias("records"),
         F.count("lag").cast("long").alias("with_lag"),

@@ -7,7 +7,6 @@ against the raw schema before any data is read.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,16 +160,17 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     return out.read_published()
 
 
-APPLY_CUTOFF = dt.datetime(2026, 1, 1)
+APPLY_CUTOFF = "2026-01-01 00:00:00"
 
 
-def apply_saved_fills(spark: SparkSession, folder: str, cutoff: dt.datetime = APPLY_CUTOFF) -> DataFrame:
+def apply_saved_fills(spark: SparkSession, folder: str, cutoff: str = APPLY_CUTOFF) -> DataFrame:
     """Fill records received from ``cutoff`` on with fills fitted, and stored, on older records."""
+    since = F.lit(cutoff).cast("timestamp")
     inp = load_survey(spark, folder)
     spec = inp.spec
     typed = pipeline.typed_records(inp).persist()
-    old = typed.where(F.col("received_at") < F.lit(cutoff))
+    old = typed.where(F.col("received_at") < since)
     fills, _ = _fit_and_store(spark, inp, old, "apply_saved_fills")
-    new = typed.where(F.col("received_at") >= F.lit(cutoff))
+    new = typed.where(F.col("received_at") >= since)
     return impute.apply_fills(new, spec, fills).select(spec.key_column, *spec.kept)
 

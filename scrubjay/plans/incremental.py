@@ -24,7 +24,7 @@ from ..operators.cumulative import cumulative_medians, cumulative_modes
 from ..operators.dedup import keep_first
 from ..operators.impute import long_categorical, long_numeric
 from ..operators.quantiles import join_keys
-from ..session import run_dir
+from ..session import cut_lineage, run_dir
 from ..sources.tables import SurveyInput, load_survey
 from . import pipeline
 
@@ -60,32 +60,36 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def incremental_clean(inp: SurveyInput, table: str, fills_table: str) -> DataFrame:
-    """Append the clean rows of every unfinished batch day to ``table``; return the table."""
+    """Write the clean rows of every unfinished batch day to ``table``; return the table.
+
+    A day is finished once a later one has begun, so the newest day in the table is cleaned again, with
+    whatever has arrived since.
+    """
     spark = inp.spark
     spec = inp.spec
     key = spec.key_column
     typed = pipeline.typed_records(inp).persist()
     fills = fills_by_day(typed, spec)
-    done_until = None
+    newest = None
     if _exists(spark, table):
-        done_until = spark.read.parquet(table).agg(F.max(DAY)).first()[0]
+        newest = spark.read.parquet(table).agg(F.max(DAY)).first()[0]
     fills.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(fills_table)
     stored = spark.read.parquet(fills_table)
     f = stored.select(DAY, *[F.col(c).alias(f"_fill_{c}") for c in spec.kept])
     recs = typed.withColumn(DAY, F.to_date("received_at"))
-    if done_until is not None:
-        recs = recs.where(F.col(DAY) > F.lit(done_until))
+    if newest is not None:
+        recs = recs.where(F.col(DAY) >= F.lit(newest))
     # One small row per batch day; the time span of the uploads bounds it.
     filled = recs.join(F.broadcast(f), DAY).select(
         key, DAY, *spec.order_columns, *[F.coalesce(F.col(c), F.col(f"_fill_{c}")).alias(c) for c in spec.kept]
     )
     new = keep_first(filled, spec.kept, order=[DAY, *spec.order_columns], carry=[key]).select(key, DAY, *spec.kept)
-    if done_until is not None:
-        kept_before = spark.read.parquet(table).select(*spec.kept).distinct()
+    if newest is not None:
+        kept_before = spark.read.parquet(table).where(F.col(DAY) < F.lit(newest)).select(*spec.kept).distinct()
         new = join_keys(new, kept_before.withColumn("_seen", F.lit(True)), spec.kept, "left").where(
             F.col("_seen").isNull()
         ).drop("_seen")
-    new.write.mode("append").partitionBy(DAY).parquet(table)
+    cut_lineage(new).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(table)
     out = spark.read.parquet(table)
     return out.select(key, DAY, *spec.kept)
 

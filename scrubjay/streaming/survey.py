@@ -23,7 +23,6 @@ from ..sources.csv import null_scan_tokens
 from ..spec import CleaningSpec
 
 LATE_HOURS = 48
-HOUR_MICROS = 3_600_000_000
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -116,7 +115,7 @@ def late_stream(stream: DataFrame, spec: CleaningSpec, late_sink: str, on_time_s
         "site_code",
         "answered_at",
         "received_at",
-        ((F.unix_micros("received_at") - F.unix_micros("answered_at")) / F.lit(HOUR_MICROS)).alias("delay_hours"),
+        cells.lag_hours().alias("delay_hours"),
     )
     late_writer = _batch_writer(late_sink)
     on_time_writer = _batch_writer(on_time_sink)

@@ -94,6 +94,11 @@ def test_incremental_clean_matches_day_by_day_replay_and_resumes(spark, sf0001):
     days = sorted(typed["received_at"].dt.date.unique())
     cut = days[len(days) // 2]
     early = SurveyInput(inp.raw.where(F.to_date("received_at") <= F.lit(cut)), spec)
+    # The first run also stops in the middle of a day, whose later records the second run must still clean.
+    busiest = typed["received_at"].dt.date.value_counts().idxmax()
+    noon = typed["received_at"][typed["received_at"].dt.date == busiest].min()
+    half = SurveyInput(inp.raw.where(F.col("received_at") <= F.lit(str(noon)).cast("timestamp")), spec)
+    incremental.incremental_clean(half, os.path.join(base, "t"), os.path.join(base, "f"))
     incremental.incremental_clean(early, os.path.join(base, "t"), os.path.join(base, "f"))
     got_df = incremental.incremental_clean(inp, os.path.join(base, "t"), os.path.join(base, "f"))
     got = {r["record_id"]: (r["batch_day"], tuple(r[c] for c in spec.kept)) for r in got_df.collect()}
