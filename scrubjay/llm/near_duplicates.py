@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -20,6 +21,10 @@ CHUNKS, CHUNK = 6, 4
 NEIGHBOURS = 3
 #: Rows of a group that one task puts in order; larger groups are split by the order itself.
 SORTED = 1 << 14
+#: Longs of a finer signature, with one bit of each MinHash, and the standard deviations by which two may differ too much.
+FINE, SIGMAS = 16, 4
+#: Rows of a group that one task compares with the whole group.
+COMPARED = 1 << 10
 
 
 def text_signatures(docs: DataFrame, id_column: str, text_column: str, words: int) -> DataFrame:
@@ -64,25 +69,53 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str, words: int, similarity: float) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough. Joins are merged at every size, so that their cost grows with the input."""
-    pairs = cut_lineage(pairs.distinct())
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+def longs_of_sets(convert: Callable[[np.ndarray], np.ndarray], wanted: DataFrame, docs: DataFrame, id_column: str, text_column: str, words: int) -> DataFrame:
+    """For each text whose id is wanted: the longs that `convert` makes of its shingle set."""
 
     def build(batches):
         for batch in batches:
             for part in text_slices(batch, "text"):
-                sets = pa.array([s.view(np.int64) for s in shingle_sets(part.column("text"), words)], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([part.column("id"), sets], names=["id", "shingles"])
+                longs = pa.array([convert(s) for s in shingle_sets(part.column("text"), words)], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([part.column("id"), longs], names=["id", "longs"])
 
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).join(wanted.hint("merge"), "id", "left_semi")
-    sets = cut_lineage(texts.mapInArrow(build, "id long, shingles array<long>"))
-    sides = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")).hint("merge"), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")).hint("merge"), "b")
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    return texts.join(wanted.hint("merge"), "id", "left_semi").mapInArrow(build, "id long, longs array<long>")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str, words: int, similarity: float) -> DataFrame:
+    """The pairs whose whole shingle sets are similar enough. Joins are merged at every size, so that their cost grows with the input."""
+    pairs = cut_lineage(pairs.distinct())
+    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    sets = cut_lineage(longs_of_sets(lambda shingles: shingles.view(np.int64), wanted, docs, id_column, text_column, words))
+    sides = pairs.join(sets.select(F.col("id").alias("a"), F.col("longs").alias("x")).hint("merge"), "a").join(sets.select(F.col("id").alias("b"), F.col("longs").alias("y")).hint("merge"), "b")
     shared = F.size(F.array_intersect("x", "y"))
     percent = round(100 * similarity)
     return sides.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def apart(grouped: DataFrame, classes: DataFrame, docs: DataFrame, id_column: str, text_column: str, words: int, similarity: float) -> DataFrame:
+    """All pairs of a group that are still in different classes although their finer signatures are near.
+
+    The rows of a group are dealt out over tasks, each of which reads the group once; only near pairs leave the join.
+    """
+    rows = grouped.where(F.col("size") > NEIGHBOURS + 1).join(classes, "id", "left").select("key", "id", "n", "size", F.coalesce("class", "id").alias("class"))
+    mixed = rows.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where(F.col("low") != F.col("high")).select("key")
+    rows = cut_lineage(rows.join(mixed, "key", "left_semi"))
+    multipliers = factors(64 * FINE)
+    fine = longs_of_sets(lambda s: np.packbits(signature(s, multipliers) & 1).view(np.int64), rows.select("id").distinct(), docs, id_column, text_column, words)
+    rows = cut_lineage(rows.join(fine.dropDuplicates(["id"]).hint("merge"), "id"))
+    parts = F.ceil(F.col("size") / COMPARED)
+    one = rows.withColumn("part", F.pmod(F.xxhash64("id"), parts)).alias("one")
+    other = rows.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).alias("other")
+    n, m = F.col("one.n"), F.col("other.n")
+    differing = reduce(Column.__add__, (F.bit_count(F.col("one.longs")[i].bitwiseXOR(F.col("other.longs")[i])) for i in range(FINE)))
+    share = (1 - similarity) / 2
+    most = 64 * FINE * share + SIGMAS * (64 * FINE * share * (1 - share)) ** 0.5
+    near = (F.col("one.id") < F.col("other.id")) & (F.col("one.class") != F.col("other.class")) & (F.least(n, m) >= similarity * F.greatest(n, m)) & (differing <= most)
+    met = (F.col("one.key") == F.col("other.key")) & (F.col("one.part") == F.col("other.part"))
+    return one.hint("merge").join(other, met & near).select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Each text's class: the smallest id it reaches over pairs of similar texts.
 
@@ -91,7 +124,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     smallest id. Texts without words, or null, form classes of their own, and rows without an id have a null
     class. Equal sets are compared as one. Texts whose signatures agree in a chunk but for one number form a
     group; in each group every text is compared with the first one and, round after round, with neighbours
-    of other classes in signature order, until a round links nothing. Every link is confirmed on whole sets.
+    of other classes in signature order, until a round links nothing. Then all pairs of a group that are still in
+    different classes and have near signatures are compared. Every link is confirmed on whole sets.
     """
     signed = cut_lineage(text_signatures(docs, id_column, text_column, words))
     worded = signed.where(F.col("id").isNotNull() & (F.col("n") > 0))
@@ -119,6 +153,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             break
         links.append(found)
         tried = tried.union(pairs)
+    pairs = cut_lineage(apart(grouped, classes, docs, id_column, text_column, words, similarity).join(tried, ["a", "b"], "left_anti"))
+    if not pairs.isEmpty():
+        classes = components(reduce(DataFrame.union, [*links, confirmed(pairs, docs, id_column, text_column, words, similarity)]))
     named = sets.join(classes, "id", "left").select("g", "h", "n", F.coalesce("class", "id").alias("class"))
     own = signed.drop("signature").join(named, ["g", "h", "n"], "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("class", "id"))
