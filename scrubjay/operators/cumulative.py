@@ -89,9 +89,8 @@ def cumulative_medians(
         ((F.col("total") <= gather) | (F.col("lo") == F.col("hi"))).alias("done"),
     ).select("column_name", "day", "n", "frac", "_w.which", "_w.r", "lo", "hi", "below", "done")
     state = cut_lineage(state)
-    for _ in range(64):
-        if state.where(~F.col("done")).limit(1).count() == 0:
-            break
+    # A bracket's ends fall into different buckets, so every round narrows it.
+    while not state.where(~F.col("done")).isEmpty():
         state = cut_lineage(_narrow_round(vals, state, buckets, gather))
     return _gather(vals, state)
 

@@ -260,38 +260,16 @@ def approx_column_medians(spark: SparkSession, folder: str, accuracy: int = 10_0
     )
 
 
-EXACT_BELOW = 1000
+def approx_distinct_values(spark: SparkSession, folder: str, log_size: int = 14) -> DataFrame:
+    """Distinct typed values per kept column from HyperLogLog sketches of 2 ** log_size registers.
 
-
-def approx_distinct_values(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
-    """Distinct typed values per kept column: a HyperLogLog++ estimate, exact for small counts.
-
-    Columns whose estimate is small are recounted exactly from (column, value)
-    groups, which costs little because such columns have few values.
+    A sketch lists its values while they are few, so small counts are exact; larger ones are within about 1 %.
     """
     inp = load_survey(spark, folder)
-    spec = inp.spec
-    typed = pipeline.typed_records(inp).select(*spec.kept).persist()
-    est_row = typed.agg(*[F.approx_count_distinct(n, rsd).alias(n) for n in spec.kept]).first()
-    small = [n for n in spec.kept if est_row[n] <= EXACT_BELOW]
-    rows = {n: int(est_row[n]) for n in spec.kept}
-    if small:
-        arr = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(n).cast("string").alias("value")) for n in small])
-        exact = (
-            typed.select(F.explode(arr).alias("x"))
-            .select("x.*")
-            .where(F.col("value").isNotNull())
-            .groupBy("column_name", "value")
-            .agg(F.count(F.lit(1)).alias("_c"))
-            .groupBy("column_name")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .collect()
-        )
-        for n in small:
-            rows[n] = 0
-        for r in exact:
-            rows[r["column_name"]] = int(r["n"])
-    return spark.createDataFrame([(n, rows[n]) for n in spec.kept], "column_name string, distinct_estimate bigint")
+    kept = inp.spec.kept
+    # Sketches skip empty text, so every value gets a mark in front.
+    sketches = [F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(n).cast("string")), log_size)).alias(n) for n in kept]
+    return profile.wide_to_long(pipeline.typed_records(inp).agg(*sketches), kept, "long", "distinct_estimate")
 
 
 def approx_quartiles_by_site(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:

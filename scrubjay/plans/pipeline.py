@@ -24,10 +24,13 @@ from ..operators.dedup import keep_first
 from ..operators.impute import apply_fills, fit_fills
 from ..operators.transforms import one_per_key, type_columns
 from ..sources.tables import LINE_COLUMNS, SurveyInput
+from ..spec import CleaningSpec
 
 
-def line_columns(df: DataFrame) -> list[str]:
-    return [c for c in LINE_COLUMNS if c in df.columns]
+def line_columns(df: DataFrame, spec: CleaningSpec) -> list[str]:
+    """The key, the order columns and the other columns of ``df`` that describe a line, not an answer."""
+    wanted = dict.fromkeys([spec.key_column, *spec.order_columns, *(c for c in LINE_COLUMNS if c in df.columns)])
+    return [c for c in wanted if c not in spec.kept]
 
 
 def unique_records(inp: SurveyInput, columns: list[str] | None = None) -> DataFrame:
@@ -46,8 +49,9 @@ def typed_records(inp: SurveyInput) -> DataFrame:
     spec = inp.spec
     # Land each record once first: the typing then runs after the shuffle, in
     # as many tasks as there are shuffle partitions, whatever the file layout.
-    records = one_per_key(inp.raw.select(*line_columns(inp.raw), *spec.kept), spec.key_column)
-    return type_columns(records, spec, keep=line_columns(inp.raw))
+    lines = line_columns(inp.raw, spec)
+    records = one_per_key(inp.raw.select(*lines, *spec.kept), spec.key_column)
+    return type_columns(records, spec, keep=lines)
 
 
 def typed_survey(inp: SurveyInput) -> DataFrame:
@@ -62,13 +66,12 @@ class Cleaned:
     typed: DataFrame
     fills: dict
     rows: DataFrame
+    spec: CleaningSpec
 
     @property
     def clean(self) -> DataFrame:
         """The clean table: the key and the kept columns."""
-        key = self.typed.columns[0] if "record_id" not in self.typed.columns else "record_id"
-        kept = [c for c in self.rows.columns if c not in LINE_COLUMNS]
-        return self.rows.select(key, *kept)
+        return self.rows.select(self.spec.key_column, *self.spec.kept)
 
 
 def clean(inp: SurveyInput, typed: DataFrame | None = None, fills: dict | None = None, **kw) -> Cleaned:
@@ -83,10 +86,10 @@ def clean(inp: SurveyInput, typed: DataFrame | None = None, fills: dict | None =
     fills = fit_fills(typed, spec, **kw) if fills is None else fills
     filled = apply_fills(typed, spec, fills)
     order = list(spec.order_columns)
-    carry = [spec.key_column] + [c for c in line_columns(typed) if c not in order and c != spec.key_column]
+    carry = [c for c in line_columns(typed, spec) if c not in order]
     # Profiles read the clean rows several times; keep them after the first pass.
     rows = keep_first(filled, spec.kept, order=order, carry=carry).persist()
-    return Cleaned(typed, fills, rows)
+    return Cleaned(typed, fills, rows, spec)
 
 
 def clean_table(raw: DataFrame, spec, fills: dict | None = None) -> DataFrame:

@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -120,11 +122,38 @@ def test_clean_job_publishes_the_same_version_twice(spark, sf0001):
     from scrubjay.plans.clean_job import run_clean_job
 
     inp = load_survey(spark, sf0001)
-    a = run_clean_job(spark, inp, os.path.join(tempfile.mkdtemp(prefix="pub-"), "out"), quarantine=True)
-    b = run_clean_job(spark, inp, os.path.join(tempfile.mkdtemp(prefix="pub-"), "out"))
+    out = os.path.join(tempfile.mkdtemp(prefix="pub-"), "out")
+    a = run_clean_job(spark, inp, out, quarantine=True)
+    b = run_clean_job(spark, inp, out)
     assert a.version == b.version
     assert a.version["rows"] == a.clean.count() == a.read_published().count()
-    logged = spark.read.parquet(os.path.join(a.out_dir, "versions")).first()
-    assert (logged["rows"], logged["bytes"], logged["digest"]) == (a.version["rows"], a.version["bytes"], a.version["digest"])
+    logged = spark.read.parquet(os.path.join(out, "versions")).collect()
+    assert {r["path"] for r in logged} == {f"{a.out_dir}/clean_csv", f"{b.out_dir}/clean_csv"}
+    for r in logged:
+        assert (r["rows"], r["bytes"], r["digest"]) == (a.version["rows"], a.version["bytes"], a.version["digest"])
     assert spark.read.parquet(os.path.join(a.out_dir, "quarantined_cells")).count() > 0
     assert a.read_published().exceptAll(b.read_published()).count() == 0
+
+
+def test_a_table_that_breaks_its_rules_is_not_published(spark, sf0001, monkeypatch):
+    from scrubjay.operators.validate import ValidationError
+    from scrubjay.plans import clean_job
+
+    monkeypatch.setattr(clean_job, "validation_counts", lambda clean, spec: {"in_range": 1})
+    out = tempfile.mkdtemp(prefix="pub-")
+    with pytest.raises(ValidationError):
+        clean_job.run_clean_job(spark, load_survey(spark, sf0001), out)
+    assert not os.path.exists(os.path.join(out, "versions"))
+    assert not any(os.path.exists(os.path.join(out, run, "clean_csv")) for run in os.listdir(out))
+
+
+def test_the_version_tells_empty_text_from_null(spark):
+    from scrubjay.plans.clean_job import csv_fingerprint
+    from scrubjay.sources.csv import write_csv
+
+    digests = set()
+    for cell in ("", None):
+        path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "t")
+        write_csv(spark.createDataFrame([("x", cell)], "a string, b string"), path)
+        digests.add(csv_fingerprint(spark, path, ["a", "b"])["digest"])
+    assert len(digests) == 2

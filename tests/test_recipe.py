@@ -107,3 +107,29 @@ def test_fit_paths_agree(spark, sf0001):
             assert large[c] == pytest.approx(small[c], rel=1e-12)
         else:
             assert large[c] == small[c]
+
+
+def test_recipe_on_a_table_with_other_key_and_order_columns(spark):
+    from scrubjay.spec import CleaningSpec, ColumnRule
+
+    spec = CleaningSpec(
+        rules=(ColumnRule("price", "numeric", 0.0, 100.0), ColumnRule("site_code", "text", position=1)),
+        key_column="id", order_columns=("seq",),
+    )
+    rows = [("p3", 3, " 10 ", "A"), ("p1", 1, "10", "a"), ("p2", 2, "900", "b"), ("p4", 4, "20", None)]
+    raw = spark.createDataFrame(rows, "id string, seq int, price string, site_code string")
+    clean = pipeline.clean_table(raw, spec)
+    assert clean.columns == ["id", "price", "site_code"]
+    assert sorted(map(tuple, clean.collect())) == [("p1", 10.0, "a"), ("p2", 10.0, "b"), ("p4", 20.0, "a")]
+
+
+def test_distinct_estimates_keep_their_bound(spark, sf0001):
+    from scrubjay.plans.analytics import approx_distinct_values
+    from scrubjay.sources.tables import load_survey
+
+    inp = load_survey(spark, sf0001)
+    exact = pipeline.typed_records(inp).agg(*[F.count_distinct(c).alias(c) for c in inp.spec.kept]).first()
+    found = {r["column_name"]: r["distinct_estimate"] for r in approx_distinct_values(spark, sf0001).collect()}
+    assert found.keys() == set(inp.spec.kept)
+    for c, n in found.items():
+        assert n == exact[c] if exact[c] <= 100 else abs(n - exact[c]) <= 0.05 * exact[c]
