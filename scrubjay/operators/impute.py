@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..spec import CleaningSpec
-from ..functions.cells import nan_to_null
-from .quantiles import DEFAULT_MAX_DISTINCT, exact_quantiles, join_keys, modes
+from .quantiles import join_keys, modes, quantile_table
 from .transforms import numeric_nan_to_null, unpivot_values
 
 
@@ -51,16 +50,16 @@ def long_categorical(df: DataFrame, spec: CleaningSpec, names: list[str], ids: l
     return df.select(*ids, F.explode(F.array(*structs)).alias("_c")).select(*ids, "_c.*")
 
 
-def column_medians(df: DataFrame, spec: CleaningSpec, names: list[str] | None = None, **kw) -> DataFrame:
+def column_medians(df: DataFrame, spec: CleaningSpec, names: list[str] | None = None) -> DataFrame:
     """``column_name, median, non_null`` for each numeric column; median null without values."""
     names = spec.numeric if names is None else names
-    q = exact_quantiles(long_numeric(df, names), ["column_name"], [0.5], **kw)
+    q = quantile_table(long_numeric(df, names), ["column_name"], {"median": 0.5})
     base = _names_frame(df.sparkSession, names)
     return (
         join_keys(base, q, ["column_name"], "left")
         .select(
             "column_name",
-            F.col("quantile").alias("median"),
+            "median",
             F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("non_null"),
             "ordinal",
         )
@@ -87,26 +86,14 @@ def column_modes(df: DataFrame, spec: CleaningSpec, names: list[str] | None = No
     )
 
 
-def fit_fills(df: DataFrame, spec: CleaningSpec, max_distinct: int = DEFAULT_MAX_DISTINCT, **kw) -> dict:
+def fit_fills(df: DataFrame, spec: CleaningSpec) -> dict:
     """Fill value of every kept column: exact median or smallest most frequent value.
 
-    When the table has at most ``max_distinct`` rows, no column can hold more
-    distinct values than that, so Spark's exact ``percentile`` and
-    deterministic ``mode`` (value -> count maps) stay bounded and one pass
-    fits every column.  Larger tables take the distributed paths of
-    :func:`column_medians` and :func:`column_modes`.  Only one small row per
-    column reaches the driver.
+    Only one small row per column reaches the driver.
     """
-    if df.count() <= max_distinct:
-        row = df.agg(
-            *[F.percentile(nan_to_null(c), 0.5).alias(c) for c in spec.numeric],
-            *[F.mode(c, True).alias(c) for c in spec.categorical],
-        ).first()
-        return {c: row[c] for c in spec.kept}
-    kw["max_distinct"] = max_distinct
     fills: dict = {}
     if spec.numeric:
-        for r in column_medians(df, spec, **kw).collect():
+        for r in column_medians(df, spec).collect():
             fills[r["column_name"]] = r["median"]
     if spec.categorical:
         for r in column_modes(df, spec).collect():

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ..spec import CleaningSpec
 from .impute import _names_frame, long_categorical, long_numeric
 from ..functions.cells import nan_to_null
-from .quantiles import DEFAULT_MAX_DISTINCT, join_keys, modes, quantile_table
+from .quantiles import join_keys, modes, quantile_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -58,94 +58,39 @@ def null_counts(df: DataFrame, names: list[str]) -> DataFrame:
     return wide_to_long(counts, names, "long", "nulls")
 
 
-def numeric_summary(df: DataFrame, names: list[str], **kw) -> DataFrame:
+def numeric_summary(df: DataFrame, names: list[str]) -> DataFrame:
     """count, mean, std, min, p25, p50, p75, max of each numeric column, one row per column.
 
     Quantiles interpolate linearly at ``q * (count - 1)``; std is the sample
     deviation and null below two values.  All statistics are null without values.
     """
-    spark = df.sparkSession
-    limit = kw.get("max_distinct", DEFAULT_MAX_DISTINCT)
-    if df.count() <= limit:
-        # Few rows, so few distinct values: exact percentiles fit in one wide pass.
-        return _small_numeric_summary(df, names)
-    long = long_numeric(df, names)
-    moments = long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    qs = quantile_table(long, ["column_name"], QUARTILES, **kw).drop("n")
-    stats = join_keys(moments, qs, ["column_name"], "left")
-    out = _with_names(spark, names, stats)
-    return out.select(
-        "column_name",
-        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
-        "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-        "min",
-        "p25",
-        "p50",
-        "p75",
-        "max",
-    )
+    return _with_names(df.sparkSession, names, grouped_numeric_summary(df, names, []).drop("rows"))
+
 
+def grouped_numeric_summary(df: DataFrame, names: list[str], groups: list[str]) -> DataFrame:
+    """rows, count, mean, std, min, p25, p50, p75, max per group and numeric column, exact.
 
-def _small_numeric_summary(df: DataFrame, names: list[str], groups: list[str] | None = None) -> DataFrame:
-    groups = groups or []
-    qs = [float(q) for q in QUARTILES.values()]
+    ``rows`` counts the rows of the group and ``count`` those with a value; a
+    column without values in a group keeps its row, with null statistics.
+    """
     cols = df.select(*groups, *[nan_to_null(c).alias(c) for c in names])
     stats = [
         F.struct(
             F.lit(c).alias("column_name"),
-            F.count(c).cast("long").alias("count"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count(c).alias("count"),
             F.avg(c).alias("mean"),
-            F.stddev_samp(c).alias("std"),
+            F.when(F.count(c) >= 2, F.stddev_samp(c)).alias("std"),
             F.min(c).alias("min"),
-            F.percentile(c, qs).alias("q"),
             F.max(c).alias("max"),
         ).alias(c)
         for c in names
     ]
     wide = cols.groupBy(*groups).agg(*stats)
-    x = wide.select(*groups, F.explode(F.array(*[F.col(c) for c in names])).alias("x")).select(*groups, "x.*")
-    return x.select(
-        *groups,
-        "column_name",
-        "count",
-        "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-        "min",
-        *[F.col("q")[i].alias(name) for i, name in enumerate(QUARTILES)],
-        "max",
-    )
-
-
-def grouped_numeric_summary(df: DataFrame, names: list[str], groups: list[str], **kw) -> DataFrame:
-    """count, mean, std, min, p25, p50, p75, max per group and numeric column, exact.
-
-    With few rows each group's exact percentiles come from one grouped pass;
-    otherwise the distributed quantile path of :func:`quantile_table` is used.
-    """
-    limit = kw.get("max_distinct", DEFAULT_MAX_DISTINCT)
-    if df.count() <= limit:
-        return _small_numeric_summary(df, names, groups)
-    long = long_numeric(df, names, ids=groups)
+    moments = wide.select(*groups, F.explode(F.array(*[F.col(c) for c in names])).alias("x")).select(*groups, "x.*")
     keys = [*groups, "column_name"]
-    moments = long.groupBy(*keys).agg(
-        F.count("value").cast("long").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    qs = quantile_table(long, keys, QUARTILES, **kw).drop("n")
-    out = join_keys(moments.where(F.col("count") > 0), qs, keys, "left")
-    return out.select(
-        *keys, "count", "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min", "p25", "p50", "p75", "max"
-    )
+    out = join_keys(moments, quantile_table(long_numeric(df, names, ids=groups), keys, QUARTILES), keys, "left")
+    return out.select(*keys, "rows", "count", "mean", "std", "min", *QUARTILES, "max")
 
 
 def category_summary(df: DataFrame, spec: CleaningSpec, names: list[str]) -> DataFrame:

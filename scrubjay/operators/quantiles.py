@@ -2,21 +2,11 @@
 
 ``F.percentile`` and ``F.median`` keep a value -> count map per group and merge
 it in one task, which does not hold when a column has billions of distinct
-values.  :func:`exact_quantiles` instead
-
-1. counts rows and estimates distinct values per (group, column) in one pass;
-2. while a bracket may hold more than ``max_distinct`` distinct values, splits
-   it into equal-width buckets, counts each bucket in one distributed pass and
-   keeps only the buckets that contain the wanted ranks (every round narrows
-   the value range ``buckets``-fold; the exact counts below the bracket are
-   carried along);
-3. ranks the distinct values inside each final bracket with a window whose
-   partitions are bounded by ``max_distinct``, and reads the order statistics
-   around position ``q * (n - 1)``, interpolating linearly.
-
-The answer is exact whatever the estimates say: estimates only decide how many
-narrowing rounds run.  Hot values are harmless, because every shuffle carries
-(value, count) pairs that are combined map-side first.
+values.  :func:`quantile_table` counts each distinct value, puts the counted
+values in order over many parts, and adds up the rows of the parts to find
+those that hold the wanted places.  Only these parts are ranked value by value.
+The same steps run at every size.  Hot values are harmless, because they are
+combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -26,9 +16,6 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
-DEFAULT_MAX_DISTINCT = 2_000_000
-DEFAULT_BUCKETS = 1024
-
 
 def join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping one copy of each key column."""
@@ -51,186 +38,41 @@ def _lerp(v0: Column, v1: Column, frac: Column) -> Column:
     )
 
 
-def exact_quantiles(
-    values: DataFrame,
-    keys: list[str],
-    probs: list[float],
-    max_distinct: int = DEFAULT_MAX_DISTINCT,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Exact linearly interpolated quantiles of ``value`` per ``keys``.
+def quantile_table(values: DataFrame, keys: list[str], probs: dict[str, float]) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``value`` per ``keys``: ``keys, n, <name>...``.
 
-    ``values`` holds ``keys`` and a double ``value``; nulls and NaN are ignored.
-    Returns ``keys, n, q, quantile`` with one row per key combination that has
-    at least one value and per ``q`` in ``probs``.  The position of quantile
-    ``q`` is ``q * (n - 1)`` counting from 0, so the 0.5 quantile of an even
-    count is the mean of the two middle values.
+    ``values`` holds ``keys`` and a numeric ``value``; nulls and NaN are ignored,
+    and keys without other values have no row.  The place of quantile ``q`` is
+    ``q * (n - 1)`` counting from 0, so the 0.5 quantile of an even count is the
+    mean of the two middle values.
     """
-    vals = values.select(*keys, F.col("value").cast("double").alias("value")).where(
-        F.col("value").isNotNull() & ~F.isnan("value")
-    )
-    limit = int(max_distinct)
-    if vals.count() <= limit:
-        # No group can hold more distinct values than there are values at all.
-        return _percentiles(vals, keys, probs)
-    # One row per key: small, read by the round check and by the final ranking.
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("value").alias("lo"),
-        F.max("value").alias("hi"),
-        F.approx_count_distinct("value", 0.05).alias("ndv"),
-    ).persist()
-    prob_array = F.array(*[F.lit(float(q)) for q in probs])
-    targets = (
-        stats.select(*keys, "n", "lo", "hi", "ndv", F.explode(prob_array).alias("q"))
-        .withColumn("pos", F.col("q") * (F.col("n") - 1))
-        .withColumn("k0", F.floor("pos").cast("long"))
-        .withColumn("frac", F.col("pos") - F.col("k0"))
-        .withColumn("k1", F.least(F.col("k0") + 1, F.col("n") - 1))
-        .withColumn("below", F.lit(0).cast("long"))
-        .drop("pos")
-    )
-    # ndv here is an upper-bound estimate of the distinct values in [lo, hi].
-    if stats.where(F.col("ndv") > limit).limit(1).count() == 0:
-        # Every group has few distinct values, so Spark's exact percentile,
-        # which keeps a value -> count map per group, stays bounded.
-        return _percentiles(vals, keys, probs)
-    rounds = 0
-    while targets.where(F.col("ndv") > limit).limit(1).count() > 0:
-        targets = cut_lineage(_narrow(vals, targets, keys, buckets, limit))
-        rounds += 1
-        if rounds > 64:  # doubles have 64 bits; widths shrink by ``buckets`` per round
-            break
-    return _rank_in_brackets(vals, targets, keys)
-
-
-def _percentiles(vals: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
-    """Spark's exact percentile per key, for groups known to hold few distinct values."""
-    got = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("value", [float(q) for q in probs]).alias("_qs")
-    )
-    prob_array = F.array(*[F.lit(float(q)) for q in probs])
-    pairs = F.arrays_zip(prob_array.alias("q"), F.col("_qs").alias("quantile"))
-    return got.select(*keys, "n", F.explode(pairs).alias("_p")).select(*keys, "n", "_p.q", "_p.quantile")
-
-
-def _narrow(vals: DataFrame, targets: DataFrame, keys: list[str], buckets: int, limit: int) -> DataFrame:
-    """One narrowing round for the targets whose bracket is too wide."""
-    wide = targets.where(F.col("ndv") > limit)
-    done = targets.where(F.col("ndv") <= limit)
-    brackets = wide.select(*keys, "lo", "hi", "below").distinct()
-    width = F.col("hi") - F.col("lo")
-    bucket = F.when(width <= 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("value") - F.col("lo")) / width * buckets), F.lit(buckets - 1))
-    ).cast("int")
-    hist = (
-        join_keys(vals, brackets, keys)
-        .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-        .groupBy(*keys, "lo", "hi", "below", bucket.alias("bucket"))
-        .agg(
-            F.count(F.lit(1)).alias("cnt"),
-            F.min("value").alias("b_lo"),
-            F.max("value").alias("b_hi"),
-            F.approx_count_distinct("value", 0.05).alias("b_ndv"),
-        )
-    )
-    w = Window.partitionBy(*keys, "lo", "hi", "below").orderBy("bucket")
-    hist = hist.withColumn("cum", F.sum("cnt").over(w)).withColumn(
-        "cum_ndv", F.sum("b_ndv").over(w)
-    )
-    # Global rank range covered by each bucket: [below + cum - cnt, below + cum - 1].
-    h = hist.select(
+    value = F.col("value").cast("double")
+    counted = values.where(value.isNotNull() & ~F.isnan(value)).groupBy(*keys, value.alias("value")).agg(F.count(F.lit(1)).alias("cnt"))
+    # The part is stored with each value, so that a task run again cannot change it.
+    placed = cut_lineage(counted.repartitionByRange(*keys, "value").withColumn("_part", F.spark_partition_id()))
+    per_key = Window.partitionBy(*keys)
+    parts = placed.groupBy(*keys, "_part").agg(F.sum("cnt").alias("_rows")).select(
         *keys,
-        "lo",
-        "hi",
-        "below",
-        "bucket",
-        "b_lo",
-        "b_hi",
-        (F.col("below") + F.col("cum") - F.col("cnt")).alias("r_lo"),
-        (F.col("below") + F.col("cum") - 1).alias("r_hi"),
-        "cum_ndv",
-        "b_ndv",
+        "_part",
+        F.sum("_rows").over(per_key).alias("n"),
+        (F.sum("_rows").over(per_key.orderBy("_part")) - F.col("_rows")).alias("_before"),
+        "_rows",
     )
-    on = [*keys, "lo", "hi", "below"]
-    first = h.alias("h0")
-    last = h.alias("h1")
-    t = wide.alias("t")
-    j0 = t.join(
-        first,
-        [F.col(f"t.{c}").eqNullSafe(F.col(f"h0.{c}")) for c in on]
-        + [F.col("t.k0").between(F.col("h0.r_lo"), F.col("h0.r_hi"))],
-    ).select(
-        "t.*",
-        F.col("h0.b_lo").alias("new_lo"),
-        F.col("h0.r_lo").alias("new_below"),
-        (F.col("h0.cum_ndv") - F.col("h0.b_ndv")).alias("ndv_before"),
-    )
-    j1 = j0.alias("t").join(
-        last,
-        [F.col(f"t.{c}").eqNullSafe(F.col(f"h1.{c}")) for c in on]
-        + [F.col("t.k1").between(F.col("h1.r_lo"), F.col("h1.r_hi"))],
-    ).select(
-        "t.*",
-        F.col("h1.b_hi").alias("new_hi"),
-        F.col("h1.cum_ndv").alias("ndv_upto"),
-    )
-    narrowed = j1.select(
-        *keys,
-        "n",
-        F.col("new_lo").alias("lo"),
-        F.col("new_hi").alias("hi"),
-        # Distinct values in the kept buckets, bounded above by the sum of estimates.
-        (F.col("ndv_upto") - F.col("ndv_before")).alias("ndv"),
-        "q",
-        "k0",
-        "frac",
-        "k1",
-        F.col("new_below").alias("below"),
-    )
-    return done.unionByName(narrowed)
-
-
-def _rank_in_brackets(vals: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
-    """Rank the distinct values of each bracket and read the wanted order statistics."""
-    brackets = targets.select(*keys, "lo", "hi", "below").distinct()
-    counts = (
-        join_keys(vals, brackets, keys)
-        .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-        .groupBy(*keys, "lo", "hi", "below", "value")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    on = [*keys, "lo", "hi", "below"]
-    w = Window.partitionBy(*on).orderBy("value")
-    ranked = counts.withColumn("cum", F.sum("cnt").over(w)).select(
-        *on,
-        "value",
-        (F.col("below") + F.col("cum") - F.col("cnt")).alias("r_lo"),
-        (F.col("below") + F.col("cum") - 1).alias("r_hi"),
-    )
-    t = targets.alias("t")
-    r = ranked.alias("r")
-    cond = [F.col(f"t.{c}").eqNullSafe(F.col(f"r.{c}")) for c in on] + [
-        F.col("t.k0").between(F.col("r.r_lo"), F.col("r.r_hi"))
-        | F.col("t.k1").between(F.col("r.r_lo"), F.col("r.r_hi"))
-    ]
-    hits = t.join(r, cond).select(
-        *[F.col(f"t.{c}").alias(c) for c in keys],
-        "t.n",
-        "t.q",
-        "t.frac",
-        F.when(F.col("t.k0").between(F.col("r.r_lo"), F.col("r.r_hi")), F.col("r.value")).alias("v0"),
-        F.when(F.col("t.k1").between(F.col("r.r_lo"), F.col("r.r_hi")), F.col("r.value")).alias("v1"),
-    )
-    out = hits.groupBy(*keys, "n", "q", "frac").agg(F.max("v0").alias("v0"), F.max("v1").alias("v1"))
-    return out.select(*keys, "n", "q", _lerp(F.col("v0"), F.col("v1"), F.col("frac")).alias("quantile"))
-
-
-def quantile_table(values: DataFrame, keys: list[str], probs: dict[str, float], **kw) -> DataFrame:
-    """Exact quantiles pivoted to one column per name in ``probs``: ``keys, n, <name>...``."""
-    qs = exact_quantiles(values, keys, list(probs.values()), **kw)
-    aggs = [F.max(F.when(F.col("q") == float(q), F.col("quantile"))).alias(name) for name, q in probs.items()]
-    return qs.groupBy(*keys, "n").agg(*aggs)
+    places = {name: F.lit(float(q)) * (F.col("n") - 1) for name, q in probs.items()}
+    wanted = F.lit(False)
+    for place in places.values():
+        wanted |= (F.ceil(place) >= F.col("_before")) & (F.floor(place) < F.col("_before") + F.col("_rows"))
+    ranked = join_keys(placed, parts.where(wanted), [*keys, "_part"])
+    upto = F.col("_before") + F.sum("cnt").over(Window.partitionBy(*keys, "_part").orderBy("value"))
+    ranked = ranked.withColumn("_upto", upto)
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((place >= F.col("_upto") - F.col("cnt")) & (place < F.col("_upto")), F.col("value")))
+
+    ends = [F.struct(at(F.floor(place)).alias("low"), at(F.ceil(place)).alias("high")).alias(name) for name, place in places.items()]
+    found = ranked.groupBy(*keys, "n").agg(*ends)
+    between = [_lerp(F.col(f"{name}.low"), F.col(f"{name}.high"), place - F.floor(place)).alias(name) for name, place in places.items()]
+    return found.select(*keys, "n", *between)
 
 
 def value_counts(values: DataFrame, keys: list[str]) -> DataFrame:

@@ -32,8 +32,8 @@ def describe_numeric_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """Per obesity level and numeric column: count, mean, sample deviation and exact median."""
     inp, c = _cleaned(spark, folder)
     out = profile.grouped_numeric_summary(c.clean, inp.spec.numeric, [LEVEL])
-    return out.where(F.col("count") > 0).select(
-        LEVEL, "column_name", F.col("count").cast("long"), "mean", "std", F.col("p50").alias("median")
+    return out.select(
+        LEVEL, "column_name", F.col("rows").alias("count"), "mean", "std", F.col("p50").alias("median")
     )
 
 
@@ -154,18 +154,11 @@ def near_duplicate_pairs(spark: SparkSession, folder: str, eps: float = NEAR_EPS
     )
 
 
-def _original_clean_form(orig: DataFrame, spec) -> DataFrame:
-    """The original answers in clean form: text lower-cased, yes/no coded, numbers as stored."""
-    exprs = {}
-    for n in spec.kept:
-        role = spec.role_of(n)
-        if role == "text":
-            exprs[n] = F.lower(F.col(n))
-        elif role == "binary":
-            exprs[n] = cells.binary_code(F.lower(F.col(n)), spec)
-        else:
-            exprs[n] = F.col(n).cast("double")
-    return orig.select(spec.key_column, *[e.alias(n) for n, e in exprs.items()])
+def _clean_form(original, role: str, spec):
+    """An original answer in clean form: text lower-cased, yes/no coded, numbers as stored."""
+    if role == "text":
+        return F.lower(original)
+    return cells.binary_code(F.lower(original), spec) if role == "binary" else original.cast("double")
 
 
 def _same(a, b, role: str):
@@ -180,10 +173,10 @@ def repair_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     spec = inp.spec
     typed = pipeline.typed_records(inp).persist()
     fills = fit_fills(typed, spec)
-    orig = _original_clean_form(read_table(spark, folder, "survey_original"), spec)
+    orig = read_table(spark, folder, "survey_original")
     o = {n: f"o_{n}" for n in spec.kept}
     joined = typed.select(spec.key_column, *spec.kept).join(
-        orig.select(spec.key_column, *[F.col(n).alias(o[n]) for n in spec.kept]), spec.key_column
+        orig.select(spec.key_column, *[_clean_form(F.col(n), spec.role_of(n), spec).alias(o[n]) for n in spec.kept]), spec.key_column
     )
     structs = []
     for n in spec.kept:
@@ -214,12 +207,9 @@ def injected_dirt_rate(spark: SparkSession, folder: str) -> DataFrame:
     inp = load_survey(spark, folder)
     spec = inp.spec
     rec = pipeline.unique_records(inp, spec.kept)
-    orig_raw = read_table(spark, folder, "survey_original")
-    orig = _original_clean_form(orig_raw, spec)
-    joined = (
-        rec.join(orig_raw.select(spec.key_column, *[F.col(n).alias(f"s_{n}") for n in spec.kept]), spec.key_column)
-        .join(orig.select(spec.key_column, *[F.col(n).alias(f"o_{n}") for n in spec.kept]), spec.key_column)
-    )
+    orig = read_table(spark, folder, "survey_original")
+    stored = orig.select(spec.key_column, *[F.col(n).alias(f"s_{n}") for n in spec.kept])
+    joined = rec.join(stored, spec.key_column)
     arr = []
     for n in spec.kept:
         role = spec.role_of(n)
@@ -236,7 +226,7 @@ def injected_dirt_rate(spark: SparkSession, folder: str) -> DataFrame:
             exact = plain & (parsed == F.col(f"s_{n}"))
         else:
             exact = raw == F.col(f"s_{n}")
-        cosmetic = _same(typed, F.col(f"o_{n}"), role)
+        cosmetic = _same(typed, _clean_form(F.col(f"s_{n}"), role, spec), role)
         cls = (
             F.when(F.coalesce(exact, F.lit(False)), F.lit("exact"))
             .when(F.coalesce(cosmetic, F.lit(False)), F.lit("cosmetic"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import cells
 from ..operators import dedup, transforms, validate
-from ..operators.quantiles import exact_quantiles, join_keys
+from ..operators.quantiles import join_keys, quantile_table
 from ..session import run_dir
 from ..sources.tables import load_survey, read_spec, read_table
 from . import pipeline
@@ -175,11 +175,14 @@ def quality_by_source_file(spark: SparkSession, folder: str) -> DataFrame:
     """Files ranked by the share of their kept cells that cleaning finds missing or invalid."""
     inp = load_survey(spark, folder)
     spec = inp.spec
-    long = _issue_long(inp, spec.kept, cells.ISSUES)
-    per = long.groupBy("source_file").agg(
-        F.count_distinct(spec.key_column).cast("long").alias("records"),
-        F.count_if(F.col("issue") == "scan_missing").cast("long").alias("missing"),
-        F.count_if(F.col("issue").isin(list(cells.INVALID_ISSUES))).cast("long").alias("invalid"),
+    issues = [F.col(f"{c}.issue") for c in spec.kept]
+    missing = sum(((i == "scan_missing").cast("int") for i in issues), F.lit(0))
+    invalid = sum((i.isin(list(cells.INVALID_ISSUES)).cast("int") for i in issues), F.lit(0))
+    # Bad cells are added up within each record, which then counts once.
+    per = _issues(inp).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(missing).cast("long").alias("missing"),
+        F.sum(invalid).cast("long").alias("invalid"),
     )
     n = len(spec.kept)
     return per.select(
@@ -204,9 +207,7 @@ def arrival_lag_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("lag") < 0).cast("long").alias("early"),
         F.max("lag").alias("max_lag_hours"),
     )
-    med = exact_quantiles(rec.select("site", F.col("lag").alias("value")), ["site"], [0.5]).select(
-        "site", F.col("quantile").alias("median_lag_hours")
-    )
+    med = quantile_table(rec.select("site", F.col("lag").alias("value")), ["site"], {"median_lag_hours": 0.5})
     out = join_keys(per, med, ["site"], "left")
     return out.select("site", "records", "with_lag", "late", "early", "median_lag_hours", "max_lag_hours")
 

@@ -150,4 +150,4 @@ def profile_by_site(spark: SparkSession, folder: str) -> DataFrame:
     inp, c = _cleaned(spark, folder)
     rows = c.rows.withColumn("site", pipeline.site_of("site_code"))
     out = profile.grouped_numeric_summary(rows, inp.spec.numeric, ["site"])
-    return out.where(F.col("count") > 0).select("site", "column_name", F.col("count").cast("long"), "mean", "p25", "p50", "p75")
+    return out.select("site", "column_name", F.col("rows").alias("count"), "mean", "p25", "p50", "p75")

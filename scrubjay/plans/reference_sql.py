@@ -451,16 +451,18 @@ FROM grouped WHERE size >= 2 GROUP BY kept_record_id"""
 
 PROFILE_BY_SITE_SQL = CLEAN_ROWS_CTE + f""",
 vals AS (
-  UNPIVOT (SELECT upper({_strip("site_code")}) AS site, {_NUMERIC} FROM clean)
-  ON {_NUMERIC} INTO NAME column_name VALUE value
+  SELECT * FROM (SELECT upper({_strip("site_code")}) AS site, {_NUMERIC} FROM clean)
+  UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_NUMERIC}))
 )
-SELECT site, column_name, count(value)::BIGINT AS count, avg(value) AS mean,
+SELECT site, column_name, count(*)::BIGINT AS count, avg(value) AS mean,
        quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75
 FROM vals GROUP BY site, column_name"""
 
 DESCRIBE_NUMERIC_BY_LEVEL_SQL = CLEAN_ROWS_CTE + f""",
-vals AS (UNPIVOT (SELECT NObeyesdad, {_NUMERIC} FROM clean) ON {_NUMERIC} INTO NAME column_name VALUE value)
-SELECT NObeyesdad, column_name, count(value)::BIGINT AS count, avg(value) AS mean,
+vals AS (
+  SELECT * FROM (SELECT NObeyesdad, {_NUMERIC} FROM clean) UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_NUMERIC}))
+)
+SELECT NObeyesdad, column_name, count(*)::BIGINT AS count, avg(value) AS mean,
        CASE WHEN count(value) >= 2 THEN stddev_samp(value) END AS std, median(value) AS median
 FROM vals GROUP BY NObeyesdad, column_name"""
 

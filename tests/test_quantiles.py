@@ -1,9 +1,9 @@
-"""Exact quantiles and modes against brute force, on both the small and the narrowing path."""
+"""Exact quantiles and modes against brute force, over one part and over many."""
 
 import numpy as np
 import pytest
 
-from scrubjay.operators.quantiles import exact_quantiles, modes
+from scrubjay.operators.quantiles import modes, quantile_table
 
 
 def brute(values, q):
@@ -14,8 +14,8 @@ def brute(values, q):
     return v[lo] + (v[hi] - v[lo]) * (pos - lo)
 
 
-@pytest.mark.parametrize("max_distinct", [2_000_000, 7])
-def test_exact_quantiles_match_brute_force(spark, max_distinct):
+@pytest.mark.parametrize("coalesced", ["true", "false"])
+def test_exact_quantiles_match_brute_force(spark, coalesced):
     rng = np.random.default_rng(3)
     rows = []
     groups = {"a": rng.normal(size=301), "b": np.round(rng.uniform(0, 5, size=200), 1), "c": [1.0, 2.0, 3.0, 10.0]}
@@ -25,15 +25,27 @@ def test_exact_quantiles_match_brute_force(spark, max_distinct):
         rows += [(g, float(v)) for v in vals]
     rows += [(None, 1.0), (None, 3.0), ("a", None), ("a", float("nan"))]
     df = spark.createDataFrame(rows, "g string, value double")
-    probs = [0.25, 0.5, 0.75]
-    got = {(r["g"], r["q"]): (r["n"], r["quantile"]) for r in exact_quantiles(df, ["g"], probs, max_distinct=max_distinct, buckets=4).collect()}
+    probs = {"p0": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p100": 1.0}
+    # Without coalescing, each group is spread over several parts.
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, coalesced)
+    try:
+        got = {r["g"]: r for r in quantile_table(df, ["g"], probs).collect()}
+    finally:
+        spark.conf.set(setting, before)
     groups[None] = [1.0, 3.0]
+    assert got.keys() == groups.keys()
     for g, vals in groups.items():
-        for q in probs:
-            n, v = got[(g, q)]
-            assert n == len(vals)
-            assert v == pytest.approx(brute(vals, q), rel=1e-12, abs=1e-12)
-    assert got[("c", 0.5)][1] == 2.5
+        assert got[g]["n"] == len(vals)
+        for name, q in probs.items():
+            assert got[g][name] == pytest.approx(brute(vals, q), rel=1e-12, abs=1e-12)
+    assert got["c"]["p50"] == 2.5
+
+
+def test_quantiles_of_no_values(spark):
+    df = spark.createDataFrame([("a", None), ("b", float("nan"))], "g string, value double")
+    assert quantile_table(df, ["g"], {"median": 0.5}).collect() == []
 
 
 def test_modes_break_ties_by_smallest(spark):

@@ -94,19 +94,16 @@ def test_spec_problems():
                    ("d", "duplicate_column"), ("e", "missing_column"), (None, "no_codes")}
 
 
-def test_fit_paths_agree(spark, sf0001):
+def test_fills_match_pandas(spark, sf0001):
     from scrubjay.sources.tables import load_survey
 
     inp = load_survey(spark, sf0001)
-    typed = pipeline.typed_records(inp).persist()
-    small = fit_fills(typed, inp.spec)
-    large = fit_fills(typed, inp.spec, max_distinct=50)
-    assert small.keys() == large.keys()
-    for c in small:
-        if isinstance(small[c], float):
-            assert large[c] == pytest.approx(small[c], rel=1e-12)
-        else:
-            assert large[c] == small[c]
+    typed = pipeline.typed_records(inp)
+    fills, table = fit_fills(typed, inp.spec), typed.select(*inp.spec.kept).toPandas()
+    assert list(fills) == inp.spec.kept
+    for c in inp.spec.kept:
+        want = table[c].median() if c in inp.spec.numeric else table[c].mode().min()
+        assert fills[c] == (pytest.approx(want, rel=1e-12) if c in inp.spec.numeric else want)
 
 
 def test_recipe_on_a_table_with_other_key_and_order_columns(spark):
