@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,28 +23,50 @@ INLINE = {
 }
 #: Elements that never hold article text.
 LEFT_OUT = {"nav", "footer", "aside", "form", "noscript", "template", "svg", "math", "button", "select", "dialog", "menu", "object", "canvas", "audio", "video", "head", *RAW}
-#: Words in an element's class or id that mark page furniture.
+#: Words that mark page furniture where a whole class, id or role is made of them and of PLAIN ones: sidebar, not has-sidebar.
 FURNITURE = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "adsense", "sponsor", "sponsored", "promo", "promotion", "nav", "navbar", "navigation", "menu", "breadcrumb",
     "breadcrumbs", "sidebar", "aside", "footer", "cookie", "cookies", "consent", "gdpr", "notice", "popup", "modal", "newsletter", "subscribe", "signup", "login", "share", "sharing",
     "social", "related", "recommended", "comment", "comments", "reply", "replies", "disqus", "respond", "pagination", "pager", "widget", "toolbar", "skip", "hidden", "alert", "banner",
 }
+#: Those for what readers and advertisers wrote, which can be longer than the article.
+FOREIGN = {"comment", "comments", "reply", "replies", "disqus", "respond", "ad", "ads", "advert", "adverts", "advertisement", "advertising", "adsense", "sponsor", "sponsored", "cookie", "cookies", "consent", "gdpr"}
 #: The same for elements outside an article, where they hold the site's name and not the title.
 SITE_HEAD = {"header", "masthead", "topbar"}
-HINT = re.compile(r"\b(?:class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+#: Words that say nothing about what an element holds.
+PLAIN = {
+    "area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "form", "global", "group", "inner", "is", "item", "items", "left", "link", "links",
+    "list", "main", "outer", "page", "panel", "posts", "right", "section", "site", "slot", "stories", "title", "top", "visually", "wrap", "wrapper",
+}
+HINT = re.compile(r"class|id|role|style|hidden", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 ARTICLE = {"article", "main"}
 #: An open element of the left side ends where one of the right side begins.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 #: Characters below which a block earns its ancestors no points, and those that earn one more.
 SHORTEST, POINT_CHARS = 25, 100
+#: What an element's tag and attributes say: nothing, furniture by its name alone, the same with a word of FOREIGN, or never shown.
+SHOWN, NAMED, BY_OTHERS, HIDDEN = range(4)
+
+
+@lru_cache(maxsize=1 << 14)
+def named(names: str, outside: bool) -> int:
+    """What the names in a class, id or role say of an element, outside an article or in one."""
+    found = SHOWN
+    for name in names.split():
+        parts = {x.lower() for x in NAME_PART.findall(name)}
+        telling = parts - PLAIN
+        if telling and telling <= (FURNITURE | SITE_HEAD if outside else FURNITURE):
+            found = max(found, BY_OTHERS if telling & FOREIGN else NAMED)
+    return found
 
 
 class Page:
     """The blocks of text of a page, in order, and the tree of elements that hold them."""
 
     def __init__(self, source: str):
-        self.tags, self.parents, self.hidden, self.in_article = ["html"], [-1], [False], [False]
+        self.tags, self.parents, self.hidden, self.in_article, self._said = ["html"], [-1], [False], [False], [SHOWN]
         self.blocks: list[tuple[int, str, int]] = []
         self._open, self._text, self._linked, self._links = [0], [], 0, 0
         place = 0
@@ -62,6 +85,8 @@ class Page:
                 self._begin(name, rest)
         self._read(source[place:])
         self._break()
+        if any(self._said):
+            self._hide_named()
 
     def _read(self, text: str) -> None:
         if text and not self.hidden[self._open[-1]]:
@@ -81,7 +106,7 @@ class Page:
         elif name in EMPTY or name in INLINE and not HINT.search(rest):
             self._text.append(" " if name in ("br", "hr") else "")
         else:
-            if name in INLINE and not self._furniture(name, rest):
+            if name in INLINE and not self._says(name, rest):
                 return
             self._break()
             self._links = 0
@@ -91,8 +116,10 @@ class Page:
                 if name == "tr" and self.tags[self._open[-1]] == "tr":
                     self._open.pop()
             parent = self._open[-1]
+            says = self._says(name, rest)
             self.in_article.append(self.in_article[parent] or name in ARTICLE)
-            self.hidden.append(self.hidden[parent] or self._furniture(name, rest))
+            self.hidden.append(self.hidden[parent] or says == HIDDEN and name not in ARTICLE)
+            self._said.append(says)
             self.tags.append(name)
             self.parents.append(parent)
             self._open.append(len(self.tags) - 1)
@@ -105,24 +132,43 @@ class Page:
             while self.tags[self._open.pop()] != name:
                 pass
 
-    def _furniture(self, name: str, rest: str) -> bool:
+    def _says(self, name: str, rest: str) -> int:
         outside = not self.in_article[self._open[-1]]
         if name in LEFT_OUT or name == "header" and outside:
-            return True
-        if name in ("html", "body", *ARTICLE) or not rest.strip():
-            return False
-        for match in HINT.finditer(rest):
-            kind, value = match[0][:5].lower(), match[1] or match[2] or match[3] or ""
-            if kind == "style":
-                found = re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I)
-            elif kind in ("hidde", "aria-"):
-                found = value.lower() != "false"
-            else:
-                parts = {x.lower() for x in NAME_PART.findall(value)}
-                found = parts & FURNITURE or outside and parts & SITE_HEAD
-            if found:
-                return True
-        return False
+            return HIDDEN
+        found = SHOWN
+        if name in ("html", "body") or not HINT.search(rest):
+            return found
+        for match in ATTRIBUTE.finditer(rest):
+            kind, value = match[1].lower(), match[2] or match[3] or match[4] or ""
+            if kind in ("class", "id", "role"):
+                found = max(found, named(value, outside))
+            elif kind == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I) or kind in ("hidden", "aria-hidden") and value.lower() != "false":
+                return HIDDEN
+        return found
+
+    def _hide_named(self) -> None:
+        """Leave out elements named like furniture, but not one around the article or most of the page's text.
+
+        Next to an article element, length says nothing, and text by others is left out however long it is.
+        If no text of some length stays, names don't count.
+        """
+        n = len(self.tags)
+        length, around = [0] * n, [False] * n
+        for node, text, _ in self.blocks:
+            length[node] += len(text)
+        for i in range(n - 1, 0, -1):
+            up = self.parents[i]
+            length[up] += length[i]
+            around[up] = around[up] or around[i] or self.tags[i] in ARTICLE and not self._said[i] and not self.hidden[i]
+        left_out = [False] * n
+        for i in range(1, n):
+            up = self.parents[i]
+            wraps = around[i] and not self.in_article[i] or self._said[i] == NAMED and 2 * length[i] > length[0] and (self.in_article[i] or not around[0])
+            left_out[i] = left_out[up] or self._said[i] in (NAMED, BY_OTHERS) and self.tags[i] not in ARTICLE and not wraps
+        shown = [b for b in self.blocks if not left_out[b[0]]]
+        if any(len(text) >= SHORTEST or self.in_article[node] for node, text, _ in shown) or not any(len(text) >= SHORTEST for _, text, _ in self.blocks):
+            self.blocks = shown
 
 
 def main_text(source: str | None) -> str:

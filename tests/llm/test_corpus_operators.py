@@ -67,6 +67,18 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert [r["text"] for r in extract_main_text(odd).collect()] == ["", "", "a < b", "", ""]
 
 
+def test_main_text_keeps_articles_in_elements_named_like_furniture():
+    text = "The first, long paragraph of the article, with commas."
+    body = f"<p>{text}</p><p>{text}</p>"
+    for start in ('class="content has-sidebar"', 'class="post overflow-hidden"', 'title="A hidden valley"', 'data-note="class=ad"', 'id="notice"', "class=sidebar"):
+        assert main_text(f'<a href="/">Home</a><div {start}>{body}</div><div class="ad">Buy it.</div>') == f"{text}\n{text}"
+    assert main_text(f'<div class="widget"><article>{body}</article></div>') == f"{text}\n{text}"
+    assert main_text(f'<article>{body}<section id="social-history"><p>{text}</p></section></article>').count(text) == 3
+    for start in ('id="comments"', 'class="site-footer"', 'class="x is-hidden"', "hidden", 'style="display: none"'):
+        assert main_text(f"<div>{body}</div><div {start}><p>Left out, as it should be.</p></div>") == f"{text}\n{text}"
+    assert main_text(f'<div class="ad">{text}</div><article>Short.</article><div id="comments">{body}</div>') == "Short."
+
+
 def test_passages_equal_brute_force(spark, docs, texts, none):
     items = [(1, texts[3]), (2, "x"), (3, None), (4, "!!"), (None, texts[9]), (10, " ".join((texts[8] or "").split()[:20]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
