@@ -2,7 +2,9 @@
 
 A window is LENGTH bytes of a text. Windows are dealt out by the smallest hash of the GRAM-byte strings in
 them: equal windows have the same one, and so do most neighbours, which travel together as one run of bytes.
-Runs whose hash occurs once can't hold a repeated window and stay where they are. The others are sorted by
+Runs whose hash occurs once can't hold a repeated window and stay where they are. Those of a hash that very
+many runs share, as at the edges of a passage that many documents hold, are taken apart, and their windows
+dealt out one by one by a hash of all their bytes. The others are sorted by
 their leading bytes, then by the next ones, and so on through LENGTH; groups that end up equal are exactly
 the repeated windows.
 """
@@ -23,6 +25,8 @@ GRAM = 20
 GROUP_BYTES = 4 << 20
 #: Groups whose hashes meet in one task.
 GROUPS_TOGETHER = 4
+#: Runs of one hash that a task compares; windows of a hash with more of them are dealt out singly.
+MOST_RUNS = 1 << 13
 PACKING = pa.Codec("zstd")
 RUN = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("row", "<i4"), ("start", "<i8"), ("size", "<i8")])
 SPAN = np.dtype([("row", "<i4"), ("start", "<i8"), ("end", "<i8")])
@@ -107,6 +111,21 @@ def run_bytes(data: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> pa.Arr
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int64)), pa.py_buffer(taken)])
 
 
+def single_windows(runs: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Every window of the runs as a run of its own, with a hash of all its bytes, and these bytes."""
+    counts = runs["size"] - LENGTH + 1
+    out = np.repeat(runs, counts)
+    out["start"] += np.arange(len(out)) - np.repeat(np.cumsum(counts) - counts, counts)
+    out["size"] = LENGTH
+    content = run_bytes(data, offsets[out["row"]] + out["start"], out["size"])
+    taken = np.frombuffer(content.buffers()[2], np.uint8).reshape(-1, LENGTH)
+    hashes = np.zeros(len(out), np.uint64)
+    for step in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
+        hashes = mix(hashes * np.uint64(BASE) + np.ascontiguousarray(taken[:, step : step + 8]).view("<u8")[:, 0])
+    out["hash"] = hashes
+    return out, content
+
+
 def first_holders(runs: np.ndarray, content: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The number of each run's content, the smallest document that holds each content, and the contents."""
     coded = content.dictionary_encode()
@@ -222,25 +241,35 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         lists = [np.frombuffer(x, "<u4") for x in table.column("hashes").to_pylist()]
         hashes = np.concatenate(lists)
         order = np.argsort(hashes, kind="stable")
-        same = np.diff(hashes[order]) == 0
-        twice = np.zeros(len(hashes), bool)
-        twice[order] = np.append(same, False) | np.insert(same, 0, False)
-        flags = np.split(twice, np.cumsum([len(x) for x in lists])[:-1])
-        return table.set_column(2, "hashes", pa.array([np.unique(x[f]).tobytes() for x, f in zip(lists, flags, strict=True)], pa.binary()))
-
-    def cut_runs(key: tuple, table: pa.Table, repeated: pa.Table) -> pa.Table:
-        table, data, offsets = in_order(table)
-        runs = runs_of(table, data, offsets)
-        lists = zip(repeated.column("part").to_pylist(), repeated.column("hashes").to_pylist(), strict=True)
+        counts = np.diff(np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0, [True]])))
+        times = np.zeros(len(hashes), np.int64)
+        times[order] = np.repeat(counts, counts)
+        times = np.split(times, np.cumsum([len(x) for x in lists])[:-1])
+        twice, often = (pa.array([np.unique(x[t > most]).tobytes() for x, t in zip(lists, times, strict=True)], pa.binary()) for most in (1, MOST_RUNS))
+        return table.set_column(2, "hashes", twice).append_column("often", often)
+
+    def listed(runs: np.ndarray, repeated: pa.Table, column: str) -> np.ndarray:
+        lists = zip(repeated.column("part").to_pylist(), repeated.column(column).to_pylist(), strict=True)
         known = np.sort(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x, "<u4").astype(np.uint64) | np.uint64(p) << np.uint64(32) for p, x in lists)]))
-        runs = runs[np.isin(short(runs["hash"]).astype(np.uint64) | (runs["hash"] % np.uint64(together)) << np.uint64(32), known)]
-        content = run_bytes(data, offsets[runs["row"]] + runs["start"], runs["size"])
+        return np.isin(short(runs["hash"]).astype(np.uint64) | (runs["hash"] % np.uint64(together)) << np.uint64(32), known)
+
+    def held_before(runs: np.ndarray, content: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         code, least, _ = first_holders(runs, content)
         later = runs["doc"] > least[code]
         spans = np.zeros(int(later.sum()), SPAN)
         spans["row"], spans["start"], spans["end"] = runs["row"][later], runs["start"][later], (runs["start"] + runs["size"])[later]
-        sent = np.flatnonzero(~later)
-        runs, content = runs[sent], content.take(pa.array(sent))
+        return spans, runs[~later], content.filter(pa.array(~later))
+
+    def cut_runs(key: tuple, table: pa.Table, repeated: pa.Table) -> pa.Table:
+        table, data, offsets = in_order(table)
+        runs = runs_of(table, data, offsets)
+        runs = runs[listed(runs, repeated, "hashes")]
+        spans, runs, content = held_before(runs, run_bytes(data, offsets[runs["row"]] + runs["start"], runs["size"]))
+        often = listed(runs, repeated, "often")
+        if often.any():
+            more, single, windows = held_before(*single_windows(runs[often], data, offsets))
+            spans, runs = np.concatenate([spans, more]), np.concatenate([runs[~often], single])
+            content = pa.concat_arrays([content.filter(pa.array(~often)), windows])
         rows = dealt(runs, n) if len(runs) else []
         joined = [pack(b"".join(content.take(pa.array(i)).to_pylist())) for _, i in rows]
         return pa.table({
@@ -276,7 +305,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
 
     added = [T.StructField("kept", T.BinaryType()), T.StructField("removed", T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])))]
     hashes = placed.groupBy("_group").applyInArrow(list_hashes, "part long, _group long, hashes binary")
-    repeated = hashes.groupBy("part").applyInArrow(find_repeated, "part long, _group long, hashes binary")
+    repeated = hashes.groupBy("part").applyInArrow(find_repeated, "part long, _group long, hashes binary, often binary")
     runs = placed.groupBy("_group").cogroup(repeated.groupBy("_group")).applyInArrow(cut_runs, "part long, _group long, runs binary, bytes binary, spans binary")
     spans = runs.groupBy("part").applyInArrow(order_suffixes, "_group long, spans binary")
     return placed.groupBy("_group").cogroup(spans.groupBy("_group")).applyInArrow(remove, T.StructType([*(docs.schema[c] for c in others), *added]))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from scrubjay.llm import repeated_passages
 from scrubjay.llm.bpe import encode_texts
 from scrubjay.llm.decontamination import find_passages
 from scrubjay.llm.fingerprints import combine, fingerprint_texts, fingerprints
@@ -164,7 +166,7 @@ def test_fingerprints_add_up(docs, texts):
     assert len({r["print"] for r in found.values()}) == len({t or "" for t in texts})
 
 
-def test_repeated_passages_equal_brute_force(docs, texts, none):
+def check_repeated_passages(docs, texts):
     first = {}
     raw = [(t or "").encode() for t in texts]
     for i, data in enumerate(raw):
@@ -177,9 +179,33 @@ def test_repeated_passages_equal_brute_force(docs, texts, none):
                 gone[at : at + 50] = b"\1" * 50
         assert bytes(row["kept"]) == bytes(b for b, g in zip(data, gone) if not g)
         assert [(s["start"], s["end"]) for s in row["removed"]] == [m.span() for m in re.finditer(b"\1+", bytes(gone))]
+
+
+def test_repeated_passages_equal_brute_force(docs, texts, none):
+    check_repeated_passages(docs, texts)
     assert remove_repeated_passages(none).count() == 0
 
 
+def test_passage_in_many_documents_is_dealt_to_many_tasks(spark, monkeypatch):
+    """Made-up texts around one passage: the runs at its edges differ, so none of them can stand for the others."""
+    rng = random.Random(6)
+    noise = lambda: "".join(rng.choices("abcdefgh ", k=rng.choice([40, 41, 90])))
+    passage = "".join(rng.choices("ijklmnop ", k=120))
+    texts = [noise() + passage + noise() for _ in range(150)]
+    texts += [texts[3][20:], texts[90][:150], passage[5:60]]
+    compare = repeated_passages.resolve
+
+    def compare_few(runs, content):
+        different = {(h, c) for h, c in zip(runs["hash"].tolist(), content.to_pylist(), strict=True)}
+        assert max(Counter(h for h, _ in different).values()) <= 20
+        return compare(runs, content)
+
+    monkeypatch.setattr(repeated_passages, "GROUP_BYTES", 4000)
+    monkeypatch.setattr(repeated_passages, "MOST_RUNS", 20, raising=False)
+    monkeypatch.setattr(repeated_passages, "resolve", compare_few)
+    check_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_equal_brute_force(docs, texts, none, size):
     sets = []
