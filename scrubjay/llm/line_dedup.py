@@ -30,25 +30,25 @@ def lines_of(text: Column) -> Column:
 
 
 def shared_line_bitmaps(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_chars: int = 40, min_docs: int = 5) -> DataFrame:
-    """For each document that loses lines, a bitmap of the lines to keep, coded by its gaps.
+    """For each text that loses lines, a bitmap of the lines to keep, coded by its gaps.
 
     A line of at least min_chars characters that at least min_docs documents hold is kept only in the one
-    with the largest id. Returns id_column and gaps: for each lost line the number of kept lines since the
-    one lost before it. The hashes of lines are partitioned by range and sorted by document and position,
+    with the largest id. Returns id_column, gaps: for each lost line the number of kept lines since the
+    one lost before it; and text_hash, as rows that share an id can differ in text. The hashes of lines are partitioned by range and sorted by document and position,
     so that one pass over each group sees the first line of each document; text never moves. Documents
     without an id keep their lines and aren't counted; rows that repeat an id count as one document.
     """
-    lines = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("doc"), F.posexplode(lines_of(F.col(text_column))).alias("place", "line"))
-    long = lines.where(F.char_length("line") >= min_chars).select("doc", "place", stripped(F.col("line")).alias("line")).where(F.char_length("line") >= min_chars)
-    keyed = long.select("doc", "place", line_key(F.col("line")).alias("key"))
-    hashed = keyed.select(F.xxhash64("key").alias("h"), F.hash("key").alias("g"), "doc", "place", F.pmod(F.xxhash64("doc"), F.lit(DEALT)).alias("part"))
+    lines = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("doc"), F.xxhash64(text_column).alias("text_hash"), F.posexplode(lines_of(F.col(text_column))).alias("place", "line"))
+    long = lines.where(F.char_length("line") >= min_chars).select("doc", "text_hash", "place", stripped(F.col("line")).alias("line")).where(F.char_length("line") >= min_chars)
+    keyed = long.select("doc", "text_hash", "place", line_key(F.col("line")).alias("key"))
+    hashed = keyed.select(F.xxhash64("key").alias("h"), F.hash("key").alias("g"), "doc", "text_hash", "place", F.pmod(F.xxhash64("doc"), F.lit(DEALT)).alias("part"))
     in_order = Window.partitionBy("h", "g", "part").orderBy(F.desc("doc"), "place")
     streamed = hashed.repartitionByRange("h", "part").withColumn("opens", F.coalesce(F.lag("doc").over(in_order) != F.col("doc"), F.lit(True)))
     shared = streamed.groupBy("h", "g").agg(F.count_if("opens").alias("holders"), F.max("doc").alias("keeper")).where(F.col("holders") >= min_docs)
     lost = hashed.drop("part").join(shared, ["h", "g"]).where(F.col("doc") < F.col("keeper"))
-    places = lost.groupBy("doc").agg(F.sort_array(F.collect_set("place")).alias("lost"))
+    places = lost.groupBy("doc", "text_hash").agg(F.sort_array(F.collect_set("place")).alias("lost"))
     before = F.concat(F.array(F.lit(-1)), F.slice("lost", F.lit(1), F.size("lost") - 1))
-    return places.select(F.col("doc").alias(id_column), F.zip_with("lost", before, lambda a, b: a - b - 1).alias("gaps"))
+    return places.select(F.col("doc").alias(id_column), "text_hash", F.zip_with("lost", before, lambda a, b: a - b - 1).alias("gaps"))
 
 
 def kept_text(text: Column, gaps: Column) -> Column:
@@ -63,10 +63,10 @@ def drop_shared_lines(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     New columns, which replace any of the same name: n_lines, counted before, and n_dropped.
     """
-    docs = docs.drop(*(c for c in docs.columns if c.lower() in ("n_lines", "n_dropped", "_gaps")))
-    gaps = shared_line_bitmaps(docs, id_column, text_column, min_chars, min_docs).withColumnRenamed("gaps", "_gaps")
+    docs = docs.drop(*(c for c in docs.columns if c.lower() in ("n_lines", "n_dropped", "_gaps", "_text_hash")))
+    gaps = shared_line_bitmaps(docs, id_column, text_column, min_chars, min_docs).withColumnsRenamed({"gaps": "_gaps", "text_hash": "_text_hash"})
     text = F.col(text_column)
-    return docs.join(gaps.hint("merge"), id_column, "left").select(
+    return docs.withColumn("_text_hash", F.xxhash64(text_column)).join(gaps.hint("merge"), [id_column, "_text_hash"], "left").select(
         *(kept_text(text, F.col("_gaps")).alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns),
         F.size(lines_of(text)).cast("long").alias("n_lines"),
         F.coalesce(F.size("_gaps"), F.lit(0)).cast("long").alias("n_dropped"),

@@ -122,6 +122,13 @@ def test_line_dedup_equals_brute_force(docs, texts, none):
     assert drop_shared_lines(none).count() == 0
 
 
+def test_line_dedup_judges_texts_that_share_an_id_apart(spark):
+    shared, own = "a line that three documents hold", "a line that nobody else holds"
+    rows = [(1, f"{shared}\n{own}"), (1, f"{own}\n{shared}"), (1, f"{own} at all\nshort"), (2, shared), (3, shared)]
+    found = drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_chars=20, min_docs=3)
+    assert sorted((r["doc_id"], r["text"], r["n_dropped"]) for r in found.collect()) == [(1, own, 1), (1, own, 1), (1, f"{own} at all\nshort", 0), (2, "", 1), (3, shared, 0)]
+
+
 def test_languages_held_out(spark, sf001, docs, none):
     known = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     found = language_of_documents(spark, sf001).where("held_out and lang_pred != 'und'").join(known, "doc_id")
