@@ -16,7 +16,7 @@ from scrubjay.llm.decontamination import contaminated, find_passages
 from scrubjay.llm.line_dedup import drop_shared_lines
 from scrubjay.llm.near_duplicates import near_duplicates
 from scrubjay.llm.toxicity import score_toxicity, toxicity_model
-from scrubjay.session import run_dir, write_and_read
+from scrubjay.session import cut_lineage, run_dir, write_and_read
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,9 +31,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of similar texts."""
-    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of similar texts.
+
+    Rows that repeat an id and its text count once. If an id has several texts, each is judged on its own.
+    """
+    columns, key = docs.columns, "doc_id"
+    if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        known = docs.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).orderBy("doc_id", "text")
+        numbered = known.withColumn("_row", F.monotonically_increasing_id())
+        docs, key = cut_lineage(numbered.unionByName(docs.where("doc_id is null"), allowMissingColumns=True)), "_row"
+    copies = near_duplicates(docs, key).where(~F.col("kept")).select(key)
+    return docs.join(copies.hint("merge"), key, "left_anti").select(columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -246,6 +246,14 @@ def test_toxicity_held_out(spark, docs, none):
     assert outputs(train(["a", "b"], np.array([0, 0]), ["en", None]), pa.array(["a"]))[0] < 0
 
 
+def test_pipeline_keeps_one_row_of_similar_texts_when_ids_repeat(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, c), (3, c), (4, ""), (4, ""), (None, c)]
+    found = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, a), (2, b), (3, c), (4, ""), (None, c)], key=str)
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.read.parquet(f"{odd}/documents.parquet")
