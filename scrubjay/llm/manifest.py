@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
-STEPS = "array<struct<before: string, after: string>>"
+#: Digests are kept as bytes, which take half the room, and hashed as text.
+STEPS = "array<struct<before: binary, after: binary>>"
 
 
 def digest_of(text: Column) -> Column:
@@ -17,6 +18,10 @@ def digest_of(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def as_text(digests: Column) -> Column:
+    return F.lower(F.hex(digests))
+
+
 def row_digest(*columns: Column) -> Column:
     """A digest of all columns: each is written as its length in bytes, a colon and its value, or as - if it is null."""
     texts = [c.cast("string") for c in columns]
@@ -49,10 +54,12 @@ def with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
     met = wanted.join(nodes.select("tree", F.col("place").alias("other"), "digest").hint("merge"), ["tree", "other"])
 
     def joined(side: Column) -> Column:
-        return F.array_join(F.transform(F.sort_array(F.collect_list(F.when(side, F.struct("other", "digest")))), lambda s: s["digest"]), "")
+        found = F.sort_array(F.collect_list(F.when(side, F.struct("other", "digest"))))
+        return F.aggregate(found, F.lit(b""), lambda digests, sibling: F.concat(digests, sibling["digest"]))
 
     sides = met.groupBy("tree", "place").agg(joined(F.col("other") < place).alias("before"), joined(F.col("other") > place).alias("after"))
-    return nodes.join(sides.hint("merge"), ["tree", "place"], "left").fillna("", ["before", "after"])
+    met = nodes.join(sides.hint("merge"), ["tree", "place"], "left")
+    return met.select(*nodes.columns, *(F.coalesce(side, F.lit(b"")).alias(side) for side in ("before", "after")))
 
 
 def grow(leaves: DataFrame, arity: int) -> tuple[list[DataFrame], list[DataFrame]]:
@@ -63,7 +70,7 @@ def grow(leaves: DataFrame, arity: int) -> tuple[list[DataFrame], list[DataFrame
         level = cut_lineage(with_siblings(nodes.where("n > 1"), arity))
         roots.append(nodes.where("n = 1"))
         levels.append(level)
-        parent = digest_of(F.concat("before", "digest", "after")).alias("digest")
+        parent = F.unhex(digest_of(as_text(F.concat("before", "digest", "after")))).alias("digest")
         nodes = level.where(F.col("place") % arity == 0).select("tree", F.floor(F.col("place") / arity).alias("place"), F.ceil(F.col("n") / arity).alias("n"), parent)
         most = -(-most // arity)
     return levels, [*roots, nodes]
@@ -84,7 +91,7 @@ def descend(levels: list[DataFrame], roots: list[DataFrame], handed: list[str],
 def merkle_proofs(rows: DataFrame, digest: str, group: str, order: str, arity: int = 16) -> DataFrame:
     """rows with the root of their group's tree (subroot), the root over all groups, and the steps that lead there.
 
-    In each group the digests stand in the given order; while there are several, every `arity` successive ones are
+    digest names a column of lowercase hexadecimal digests. In each group they stand in the given order; while there are several, every `arity` successive ones are
     replaced by the digest of their joined text. The groups' roots, in order of the group with null first, are joined in
     the same way. A step holds the digests of a run's other members, joined, before and after the row's own
     ancestor; `fold` follows them. Rows that tie in the order stand in the order of their digests, equal rows count each,
@@ -92,11 +99,11 @@ def merkle_proofs(rows: DataFrame, digest: str, group: str, order: str, arity: i
     """
     own = [c for c in rows.columns if c.lower() not in ("subroot", "root", "steps")]
     name = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("-"))
-    leaves = cut_lineage(rows.select(name.alias("tree"), F.col(order).alias("key"), F.col(digest).alias("digest"), F.struct(*own).alias("row")))
+    leaves = cut_lineage(rows.select(name.alias("tree"), F.col(order).alias("key"), F.unhex(digest).alias("digest"), F.struct(*own).alias("row")))
     levels, roots = grow(numbered(leaves, ["key", "digest"]).drop("key"), arity)
-    subroots = reduce(DataFrame.union, (r.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest", F.col("digest").alias("subroot")) for r in roots))
+    subroots = reduce(DataFrame.union, (r.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest", as_text(F.col("digest")).alias("subroot")) for r in roots))
     upper, top = grow(numbered(subroots, ["name"]), arity)
-    top = [t.withColumn("root", F.col("digest")).withColumn("steps", F.array().cast(STEPS)) for t in top]
+    top = [t.withColumn("root", as_text(F.col("digest"))).withColumn("steps", F.array().cast(STEPS)) for t in top]
     paths = cut_lineage(descend(upper, top, ["root"], arity).select(F.col("name").alias("tree"), "subroot", "root", "steps"))
     proven = descend(levels, [r.join(paths.hint("merge"), "tree") for r in roots], ["subroot", "root"], arity)
     return proven.select("row.*", "subroot", "root", "steps")
@@ -104,9 +111,9 @@ def merkle_proofs(rows: DataFrame, digest: str, group: str, order: str, arity: i
 
 def fold(digest: Column, steps: Column) -> Column:
     """The root that a row with this digest leads to by the steps of its proof."""
-    return F.aggregate(steps, digest, lambda below, step: digest_of(F.concat(step["before"], below, step["after"])))
+    return F.aggregate(steps, digest, lambda below, step: digest_of(F.concat(as_text(step["before"]), below, as_text(step["after"]))))
 
 
 def proof_digest(steps: Column) -> Column:
     """A digest of all siblings in the proof, from the lowest level up."""
-    return digest_of(F.array_join(F.transform(steps, lambda step: F.concat(step["before"], step["after"])), ""))
+    return digest_of(F.array_join(F.transform(steps, lambda step: as_text(F.concat(step["before"], step["after"]))), ""))

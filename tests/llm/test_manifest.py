@@ -50,9 +50,9 @@ def test_proofs_equal_trees_built_row_by_row(spark, arity):
 
 
 def test_one_row_and_no_rows(spark):
-    one = spark.createDataFrame([(1, None, "d")], "key long, group string, leaf string")
+    one = spark.createDataFrame([(1, None, "0d")], "key long, group string, leaf string")
     row = merkle_proofs(one, "leaf", "group", "key").first()
-    assert (row["subroot"], row["root"], row["steps"]) == ("d", "d", [])
+    assert (row["subroot"], row["root"], row["steps"]) == ("0d", "0d", [])
     assert merkle_proofs(one.where("key = 2"), "leaf", "group", "key").count() == 0
 
 
