@@ -16,13 +16,15 @@ from .shingles import shingle_sets
 #: Groups that shingles are hashed to: the coordinates of a text.
 GROUPS = 128
 #: Counters that tell common shingles from rare ones, and how many of them are added up at a time.
-COUNTERS, BLOCK = 1 << 20, 1 << 14
+COUNTERS, BLOCK = 1 << 18, 1 << 12
 #: Texts of a bucket that one tree holds; a larger bucket is dealt to several.
 DEALT = 1 << 11
+#: Bits of a map of wanted ids that goes to every task, to leave other texts out before a join.
+MARKS = 1 << 23
 
 
 def counter(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(44)).astype(np.int64)
+    return (shingles >> np.uint64(46)).astype(np.int64)
 
 
 def digest(shingles: np.ndarray) -> int:
@@ -58,7 +60,7 @@ def how_common(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def rare_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """For each text: the size of its set, its number, and its rarest shingles.
+    """For each text: the size of its set, a digest of the set, its counts by group, and its rarest shingles.
 
     In any one order of all shingles, two sets that share percent of their union share one of the first few of each. So
     the rarest are taken, which few texts hold.
@@ -68,74 +70,72 @@ def rare_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
     def sign(batches):
         for batch in batches:
             for part in text_slices(batch, "text"):
-                sizes, numbers, rare = [], [], []
+                sizes, digests, counts, rare = [], [], [], []
                 for shingles in shingle_sets(part.column("text"), words):
                     n = len(shingles)
                     order = np.argsort(common.value[counter(shingles)], kind="stable")
                     sizes.append(n)
-                    numbers.append(digest(shingles))
+                    digests.append(digest(shingles))
+                    counts.append(np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32).tobytes())
                     rare.append(shingles[order[: n - -(-percent * n // 100) + 1]].view(np.int64))
-                columns = [part.column("id"), pa.array(sizes, pa.int64()), pa.array(numbers, pa.int64()), pa.array(rare, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "set", "rare"])
+                columns = [part.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(counts, pa.binary()), pa.array(rare, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "set", "counts", "rare"])
 
-    return texts.mapInArrow(sign, "id long, n long, set long, rare array<long>")
+    return texts.mapInArrow(sign, "id long, n long, set long, counts binary, rare array<long>")
 
 
 def buckets(sets: DataFrame) -> DataFrame:
-    """The buckets in which different sets meet: key, size, id. Of buckets that hold the same sets one is kept."""
-    keyed = sets.select(F.explode("rare").alias("key"), F.col("set").alias("id"))
-    same = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"same{i}") for i in range(2)]
-    shared = keyed.groupBy("key").agg(F.count("*").alias("size"), *same).where("size > 1")
-    chosen = shared.groupBy("size", "same0", "same1").agg(F.min("key").alias("key")).select("key", "size")
-    return keyed.join(chosen.hint("merge"), "key")
+    """The buckets in which sets meet by a rare shingle: key, size, number. Of buckets that hold the same sets one is kept."""
+    keyed = sets.select(F.explode("rare").alias("key"), "number")
+    shared = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    met = cut_lineage(keyed.join(shared.hint("merge"), "key"))
+    same = [F.bit_xor(F.xxhash64("number", F.lit(i))).alias(f"same{i}") for i in range(2)]
+    chosen = met.groupBy("key", "size").agg(*same).groupBy("size", "same0", "same1").agg(F.min("key").alias("key"))
+    return met.join(chosen.select("key").hint("merge"), "key", "left_semi")
 
 
 def whole_sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The sets of the texts whose ids are wanted, by number."""
+    """The whole sets of the wanted texts: number, longs. wanted: number, id and set, the digest that tells texts of an id apart.
+
+    A bitmap of the wanted ids, of fixed size, goes to every task first, so that few other texts are shuffled.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    word, bit = F.shiftright(place, 6), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {MARKS}) % 64 as int))")
+    marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("marks"))
+    likely = texts.withColumn("word", word).join(F.broadcast(marks), "word").where(F.col("marks").bitwiseAND(bit) != 0).select("id", "text")
 
     def build(batches):
+        last = None
         for batch in batches:
             for part in text_slices(batch, "text"):
-                found = list(shingle_sets(part.column("text"), words))
-                numbers = pa.array([digest(s) for s in found], pa.int64())
-                yield pa.RecordBatch.from_arrays([numbers, pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))], names=["id", "longs"])
-
-    chosen = texts.join(wanted.hint("merge"), "id", "left_semi").select("text")
-    return chosen.mapInArrow(build, "id long, longs array<long>").dropDuplicates(["id"])
-
-
-def points(sets: DataFrame) -> DataFrame:
-    """Each set's number of shingles in each group."""
+                numbers, longs = [], []
+                for number, asked, found in zip(part.column("number").to_pylist(), part.column("set").to_pylist(), shingle_sets(part.column("text"), words), strict=True):
+                    if digest(found) == asked and number != last:
+                        last = number
+                        numbers.append(number)
+                        longs.append(found.view(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(longs, pa.list_(pa.int64()))], names=["number", "longs"])
 
-    def count(batches):
-        for batch in batches:
-            lists = batch.column("longs")
-            values = np.asarray(lists.flatten()).view(np.uint64)
-            owner = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths()))
-            counts = np.bincount(owner * GROUPS + (values % np.uint64(GROUPS)).astype(np.int64), minlength=len(lists) * GROUPS)
-            rows = counts.astype(np.int32).reshape(-1, GROUPS)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([r.tobytes() for r in rows], pa.binary())], names=["id", "counts"])
-
-    return sets.mapInArrow(count, "id long, counts binary")
+    return likely.join(wanted.hint("merge"), "id").mapInArrow(build, "number long, longs array<long>")
 
 
 def search_buckets(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs that may share percent of their union, of a visitor and a text of another class in the same bucket.
 
-    rows: key, size, id, class and counts, and visits, true for texts that are compared with the whole bucket. The texts of
+    rows: key, size, number, class and counts, and visits, true for texts that are compared with the whole bucket. The texts of
     a bucket are dealt to trees of bounded size, and its visitors go to each of them.
     """
     parts = F.ceil(F.col("size") / DEALT)
-    homes = rows.withColumn("part", F.pmod(F.xxhash64("id"), parts)).withColumn("visits", F.lit(False))
+    homes = rows.withColumn("part", F.pmod(F.xxhash64("number"), parts)).withColumn("visits", F.lit(False))
     visitors = rows.where("visits").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-    dealt = homes.unionByName(visitors).select(F.xxhash64("key", "part").alias("bucket"), "visits", "id", "class", "counts")
+    dealt = homes.unionByName(visitors).select(F.xxhash64("key", "part").alias("bucket"), "visits", "number", "class", "counts")
 
     def search(batches):
         bucket, held, tree = None, [], None
         for batch in batches:
             names = batch.column("bucket").to_numpy()
             visits = batch.column("visits").to_numpy(zero_copy_only=False)
-            ids, classes = batch.column("id").to_numpy(), batch.column("class").to_numpy()
+            ids, classes = batch.column("number").to_numpy(), batch.column("class").to_numpy()
             counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.int32).reshape(-1, GROUPS)
             cuts = np.flatnonzero((np.diff(names) != 0) | (np.diff(visits.astype(np.int8)) != 0)) + 1
             found = []
@@ -163,29 +163,29 @@ def search_buckets(rows: DataFrame, percent: int) -> DataFrame:
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets share percent of their union. The partners of a text in many pairs are dealt to several tasks."""
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / DEALT).alias("parts"))
-    hubs = sets.withColumnsRenamed({"id": "a", "longs": "x"}).join(parts.hint("merge"), "a")
+    hubs = sets.withColumnsRenamed({"number": "a", "longs": "x"}).join(parts.hint("merge"), "a")
     hubs = hubs.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
     dealt = pairs.join(parts.hint("merge"), "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").alias("part"))
-    sides = dealt.join(sets.withColumnsRenamed({"id": "b", "longs": "y"}).hint("merge"), "b").join(hubs.hint("merge"), ["a", "part"])
+    sides = dealt.join(sets.withColumnsRenamed({"number": "b", "longs": "y"}).hint("merge"), "b").join(hubs.hint("merge"), ["a", "part"])
     shared = F.size(F.array_intersect("x", "y"))
     return sides.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
 def first_guesses(met: DataFrame) -> DataFrame:
     """Buckets made of each popular text and those it meets: per bucket of met, the text that meets the most others."""
-    popular = met.groupBy("id").agg(F.sum("size").alias("meets"))
-    hubs = met.join(popular.hint("merge"), "id").groupBy("key").agg(F.max(F.struct("meets", "id"))["id"].alias("hub"))
-    stars = cut_lineage(met.join(hubs.hint("merge"), "key").select(F.col("hub").alias("key"), "id").distinct())
+    popular = met.groupBy("number").agg(F.sum("size").alias("meets"))
+    hubs = met.join(popular.hint("merge"), "number").groupBy("key").agg(F.max(F.struct("meets", "number"))["number"].alias("hub"))
+    stars = cut_lineage(met.join(hubs.hint("merge"), "key").select(F.col("hub").alias("key"), "number").distinct())
     sizes = stars.groupBy("key").agg(F.count("*").alias("size"))
-    return stars.join(sizes.hint("merge"), "key").select("key", "size", "id", F.col("id").alias("class"), (F.col("id") == F.col("key")).alias("visits"))
+    return stars.join(sizes.hint("merge"), "key").select("key", "size", "number", F.col("number").alias("class"), (F.col("number") == F.col("key")).alias("visits"))
 
 
 def still_apart(met: DataFrame, classes: DataFrame) -> DataFrame:
     """The buckets that hold several classes; all texts outside a bucket's largest class are to visit the whole bucket."""
-    rows = cut_lineage(met.join(classes.hint("merge"), "id", "left").select("key", "size", "id", F.coalesce("class", "id").alias("class")))
+    rows = cut_lineage(met.join(classes.hint("merge"), "number", "left").select("key", "size", "number", F.coalesce("class", "number").alias("class")))
     counts = rows.groupBy("key", "class").agg(F.count("*").alias("n"))
     largest = counts.groupBy("key").agg(F.max(F.struct("n", "class"))["class"].alias("largest"), F.count("*").alias("classes")).where("classes > 1")
-    return rows.join(largest.hint("merge"), "key").select("key", "size", "id", "class", (F.col("class") != F.col("largest")).alias("visits"))
+    return rows.join(largest.hint("merge"), "key").select("key", "size", "number", "class", (F.col("class") != F.col("largest")).alias("visits"))
 
 
 def overlap_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -203,16 +203,22 @@ def overlap_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = cut_lineage(rare_shingles(texts, words, percent))
     worded = (F.col("n") > 0) & F.col("id").isNotNull()
-    distinct = cut_lineage(signed.where(worded).groupBy("set").agg(F.min("id").alias("id"), F.first("rare").alias("rare")))
+    distinct = signed.where(worded).groupBy("set").agg(F.min("id").alias("id"), F.first("counts").alias("counts"), F.first("rare").alias("rare"))
+    distinct = cut_lineage(distinct.withColumn("number", F.monotonically_increasing_id()))
+    counts = distinct.select("number", "counts").hint("merge")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        asked = pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct()
+        wanted = cut_lineage(distinct.select("number", "id", "set").join(asked.hint("merge"), "number", "left_semi"))
+        return cut_lineage(linked(pairs, cut_lineage(whole_sets(texts, wanted, words)), percent))
+
     met = cut_lineage(buckets(distinct))
-    members = met.select(F.col("id").alias("set")).distinct().join(distinct.select("set", "id").hint("merge"), "set")
-    sets = cut_lineage(whole_sets(texts, members.select("id").distinct(), words))
-    counts = cut_lineage(points(sets)).hint("merge")
-    tried = cut_lineage(search_buckets(first_guesses(met).join(counts, "id"), percent))
-    links = cut_lineage(linked(tried, sets, percent))
-    left = cut_lineage(search_buckets(still_apart(met, components(links)).join(counts, "id"), percent).join(tried.hint("merge"), ["a", "b"], "left_anti"))
-    classes = components(links.union(linked(left, sets, percent)))
-    named = distinct.join(classes.withColumnRenamed("id", "set").hint("merge"), "set", "left").select("set", "id", F.coalesce("class", "set").alias("class"))
+    tried = cut_lineage(search_buckets(first_guesses(met).join(counts, "number"), percent))
+    links = confirmed(tried)
+    apart = still_apart(met, components(links).withColumnRenamed("id", "number"))
+    left = cut_lineage(search_buckets(apart.join(counts, "number"), percent).join(tried.hint("merge"), ["a", "b"], "left_anti"))
+    classes = components(links.union(confirmed(left))).withColumnRenamed("id", "number")
+    named = distinct.select("number", "set", "id").join(classes.hint("merge"), "number", "left").select("set", "id", F.coalesce("class", "number").alias("class"))
     least = named.groupBy("class").agg(F.min("id").alias("component_id"))
     found = named.join(least.hint("merge"), "class").select("set", "component_id")
     joined = signed.where(worded).join(found.hint("merge"), "set").select("id", "n", "component_id")
