@@ -2,118 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from .arrow_text import text_slices
-from .shingles import factors, shingle_sets, signature
+from .links import components, confirmed
+from .overlap_join import all_links, rare_shingles
+from .shingles import digest, factors, shingle_sets, signature
 
 #: A signature has CHUNKS chunks of CHUNK numbers of 16 bits. Two signatures that differ in fewer than 2 * CHUNKS
 #: numbers differ in at most one number of some chunk, so leaving out one number at a time finds them all.
 CHUNKS, CHUNK = 6, 4
-#: Neighbours in signature order that a text is compared with in one round, beside the group's first text.
-NEIGHBOURS = 3
-#: Rows of a group that one task puts in order; larger groups are split by the order itself.
-SORTED = 1 << 14
-#: Longs of a finer signature, with one bit of each MinHash, and the standard deviations by which two may differ too much.
-FINE, SIGMAS = 16, 4
-#: Rows of a group that one task compares with the whole group.
-COMPARED = 1 << 10
 
 
-def text_signatures(docs: DataFrame, id_column: str, text_column: str, words: int) -> DataFrame:
-    """For each text with an id: the size of its shingle set, two digests of the set, and its signature."""
+def text_signatures(texts: DataFrame, words: int) -> DataFrame:
+    """For each text: the size of its shingle set, a digest of the set, and its signature."""
     multipliers = factors(CHUNKS * CHUNK)
 
     def sign(batches):
         for batch in batches:
             for part in text_slices(batch, "text"):
                 sets = list(shingle_sets(part.column("text"), words))
-                sums = [(int(s.sum(dtype=np.uint64)), int(np.bitwise_xor.reduce(s * s | np.uint64(1))) if len(s) else 0) for s in sets]
-                signed = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
                 numbers = pa.array([signature(s, multipliers).astype(np.int32) for s in sets], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(signed[:, 0]), pa.array(signed[:, 1]), numbers], names=["id", "n", "g", "h", "signature"])
-
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(sign, "id long, n long, g long, h long, signature array<int>")
-
-
-def chunk_keys(numbers: F.Column) -> F.Column:
-    """For each chunk and each number left out of it, a hash of the others and the next chunk, which orders texts within a group."""
-    keys = []
-    for chunk in range(CHUNKS):
-        places = range(chunk * CHUNK, (chunk + 1) * CHUNK)
-        after = [numbers[(places[-1] + 1 + i) % (CHUNKS * CHUNK)].cast("long") for i in range(3)]
-        order = after[0] * (1 << 32) + after[1] * (1 << 16) + after[2]
-        keys += [F.struct(F.xxhash64(F.lit(out), *(numbers[p] for p in places if p != out)).alias("key"), order.alias("place")) for out in places]
-    return F.explode(F.array(*keys))
-
-
-def components(links: DataFrame) -> DataFrame:
-    """The smallest id that each linked id reaches. Labels spread over links and jump to their own label until they stay."""
-    both = cut_lineage(links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = cut_lineage(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("class")))
-    while True:
-        spread = both.join(labels, both.b == labels.id).groupBy("a").agg(F.min("class").alias("least")).withColumnRenamed("a", "id")
-        nearer = labels.join(spread, "id").select("id", F.col("class").alias("was"), F.least("class", "least").alias("via"))
-        own = labels.select(F.col("id").alias("via"), F.col("class").alias("on"))
-        moved = cut_lineage(nearer.join(own, "via", "left").select("id", "was", F.least("via", "on").alias("class")))
-        labels = moved.drop("was")
-        if moved.where(F.col("was") != F.col("class")).isEmpty():
-            return labels
-
-
-def longs_of_sets(convert: Callable[[np.ndarray], np.ndarray], wanted: DataFrame, docs: DataFrame, id_column: str, text_column: str, words: int) -> DataFrame:
-    """For each text whose id is wanted: the longs that `convert` makes of its shingle set."""
-
-    def build(batches):
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                longs = pa.array([convert(s) for s in shingle_sets(part.column("text"), words)], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([part.column("id"), longs], names=["id", "longs"])
-
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return texts.join(wanted.hint("merge"), "id", "left_semi").mapInArrow(build, "id long, longs array<long>")
-
-
-def confirmed(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str, words: int, similarity: float) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough. Joins are merged at every size, so that their cost grows with the input."""
-    pairs = cut_lineage(pairs.distinct())
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = cut_lineage(longs_of_sets(lambda shingles: shingles.view(np.int64), wanted, docs, id_column, text_column, words))
-    sides = pairs.join(sets.select(F.col("id").alias("a"), F.col("longs").alias("x")).hint("merge"), "a").join(sets.select(F.col("id").alias("b"), F.col("longs").alias("y")).hint("merge"), "b")
-    shared = F.size(F.array_intersect("x", "y"))
-    percent = round(100 * similarity)
-    return sides.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+                columns = [part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([digest(s) for s in sets], pa.int64()), numbers]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "set", "signature"])
 
+    return texts.mapInArrow(sign, "id long, n long, set long, signature array<int>")
 
-def apart(grouped: DataFrame, classes: DataFrame, docs: DataFrame, id_column: str, text_column: str, words: int, similarity: float) -> DataFrame:
-    """All pairs of a group that are still in different classes although their finer signatures are near.
 
-    The rows of a group are dealt out over tasks, each of which reads the group once; only near pairs leave the join.
-    """
-    rows = grouped.where(F.col("size") > NEIGHBOURS + 1).join(classes, "id", "left").select("key", "id", "n", "size", F.coalesce("class", "id").alias("class"))
-    mixed = rows.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where(F.col("low") != F.col("high")).select("key")
-    rows = cut_lineage(rows.join(mixed, "key", "left_semi"))
-    multipliers = factors(64 * FINE)
-    fine = longs_of_sets(lambda s: np.packbits(signature(s, multipliers) & 1).view(np.int64), rows.select("id").distinct(), docs, id_column, text_column, words)
-    rows = cut_lineage(rows.join(fine.dropDuplicates(["id"]).hint("merge"), "id"))
-    parts = F.ceil(F.col("size") / COMPARED)
-    one = rows.withColumn("part", F.pmod(F.xxhash64("id"), parts)).alias("one")
-    other = rows.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).alias("other")
-    n, m = F.col("one.n"), F.col("other.n")
-    differing = reduce(Column.__add__, (F.bit_count(F.col("one.longs")[i].bitwiseXOR(F.col("other.longs")[i])) for i in range(FINE)))
-    share = (1 - similarity) / 2
-    most = 64 * FINE * share + SIGMAS * (64 * FINE * share * (1 - share)) ** 0.5
-    near = (F.col("one.id") < F.col("other.id")) & (F.col("one.class") != F.col("other.class")) & (F.least(n, m) >= similarity * F.greatest(n, m)) & (differing <= most)
-    met = (F.col("one.key") == F.col("other.key")) & (F.col("one.part") == F.col("other.part"))
-    return one.hint("merge").join(other, met & near).select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct()
+def chunk_keys(numbers: Column) -> Column:
+    """For each chunk and each number left out of it, a hash of the others."""
+    chunks = [range(chunk * CHUNK, (chunk + 1) * CHUNK) for chunk in range(CHUNKS)]
+    return F.explode(F.array(*(F.xxhash64(F.lit(out), *(numbers[p] for p in chunk if p != out)) for chunk in chunks for out in chunk)))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -123,41 +46,30 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Returns id_column, n_shingles, component_id and kept, true for the one text of each class that has its
     smallest id. Texts without words, or null, form classes of their own, and rows without an id have a null
     class. Equal sets are compared as one. Texts whose signatures agree in a chunk but for one number form a
-    group; in each group every text is compared with the first one and, round after round, with neighbours
-    of other classes in signature order, until a round links nothing. Then all pairs of a group that are still in
-    different classes and have near signatures are compared. Every link is confirmed on whole sets.
+    group, and each is compared with the group's first text. The texts of groups that are then in several classes are
+    compared with those of other classes that share one of their rarest shingles. Every link is confirmed on whole sets.
     """
-    signed = cut_lineage(text_signatures(docs, id_column, text_column, words))
+    percent = round(100 * similarity)
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    signed = cut_lineage(text_signatures(texts, words))
     worded = signed.where(F.col("id").isNotNull() & (F.col("n") > 0))
-    sets = cut_lineage(worded.groupBy("g", "h", "n").agg(F.min("id").alias("id"), F.first("signature").alias("signature")))
-    keyed = sets.select("id", "n", chunk_keys(F.col("signature")).alias("k")).select("id", "n", "k.*")
-    groups = keyed.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("size")).where(F.col("size") > 1)
-    grouped = cut_lineage(keyed.join(groups, "key"))
-    ratio = F.least("n", "other_n") >= similarity * F.greatest("n", "other_n")
-    first = sets.select(F.col("id").alias("first"), F.col("n").alias("other_n"))
-    star = grouped.where(F.col("first") != F.col("id")).select("id", "n", "first").distinct().join(first, "first").where(ratio)
-    links = [cut_lineage(confirmed(star.select(F.col("first").alias("a"), F.col("id").alias("b")), docs, id_column, text_column, words, similarity))]
-    split = F.when(F.col("size") > SORTED, F.shiftright("place", 42)).otherwise(F.lit(0))
-    tried = cut_lineage(star.select(F.col("first").alias("a"), F.col("id").alias("b")))
-    while True:
-        classes = components(reduce(DataFrame.union, links))
-        rest = grouped.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id")).withColumn("split", split)
-        mixed = rest.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where(F.col("low") != F.col("high")).select("key")
-        in_order = Window.partitionBy("key", "split").orderBy("place", "id")
-        ahead = F.array(*(F.lead(F.struct(F.col("id").alias("id"), F.col("n").alias("n"), F.col("class").alias("class")), i).over(in_order) for i in range(1, NEIGHBOURS + 1)))
-        near = rest.join(mixed, "key", "left_semi").withColumn("ahead", ahead).select("id", "n", "class", F.explode("ahead").alias("other"))
-        near = near.where(F.col("class") != F.col("other.class")).select("id", "n", F.col("other.id").alias("other"), F.col("other.n").alias("other_n")).where(ratio)
-        pairs = cut_lineage(near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
-        found = None if pairs.isEmpty() else cut_lineage(confirmed(pairs, docs, id_column, text_column, words, similarity))
-        if found is None or found.isEmpty():
-            break
-        links.append(found)
-        tried = tried.union(pairs)
-    pairs = cut_lineage(apart(grouped, classes, docs, id_column, text_column, words, similarity).join(tried, ["a", "b"], "left_anti"))
-    if not pairs.isEmpty():
-        classes = components(reduce(DataFrame.union, [*links, confirmed(pairs, docs, id_column, text_column, words, similarity)]))
-    named = sets.join(classes, "id", "left").select("g", "h", "n", F.coalesce("class", "id").alias("class"))
-    own = signed.drop("signature").join(named, ["g", "h", "n"], "left")
+    sets = cut_lineage(worded.groupBy("set").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("signature").alias("signature")))
+    sets = sets.withColumn("number", F.col("id"))
+    keyed = sets.select("number", "n", chunk_keys(F.col("signature")).alias("key"))
+    groups = keyed.groupBy("key").agg(F.min(F.struct("number", "n")).alias("first"), F.count("*").alias("size")).where("size > 1")
+    grouped = cut_lineage(keyed.join(groups.hint("merge"), "key").select("key", "number", "n", "first"))
+    alike = F.least("n", "first.n") * 100 >= percent * F.greatest("n", "first.n")
+    star = grouped.where((F.col("first.number") != F.col("number")) & alike).select(F.col("first.number").alias("a"), F.col("number").alias("b")).distinct()
+    links = confirmed(cut_lineage(star), sets, texts, words, percent)
+    classes = components(links).withColumnRenamed("id", "number")
+    placed = grouped.join(classes.hint("merge"), "number", "left").select("key", "number", F.coalesce("class", "number").alias("class"))
+    mixed = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("key")
+    apart = cut_lineage(placed.join(mixed.hint("merge"), "key", "left_semi").select("number").distinct())
+    rare = rare_shingles(texts.join(apart.select(F.col("number").alias("id")).hint("merge"), "id", "left_semi"), words, percent)
+    again = cut_lineage(rare.select("set", "counts", "rare").dropDuplicates(["set"]).join(sets.select("set", "id", "number").hint("merge"), "set"))
+    classes = components(all_links(again, texts, words, percent, links))
+    named = sets.join(classes.hint("merge"), "id", "left").select("set", F.coalesce("class", "id").alias("class"))
+    own = signed.drop("signature").join(named.hint("merge"), "set", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("class", "id"))
     return own.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 

@@ -8,31 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .arrow_text import mix, text_slices
+from .arrow_text import text_slices
 from .count_tree import CountTree
-from .near_duplicates import components
-from .shingles import shingle_sets
+from .links import DEALT, components, confirmed
+from .shingles import digest, shingle_sets
 
 #: Groups that shingles are hashed to: the coordinates of a text.
 GROUPS = 128
 #: Counters that tell common shingles from rare ones, and how many of them are added up at a time.
 COUNTERS, BLOCK = 1 << 18, 1 << 12
-#: Texts of a bucket that one tree holds; a larger bucket is dealt to several.
-DEALT = 1 << 11
-#: Bits of a map of wanted ids that goes to every task, to leave other texts out before a join.
-MARKS = 1 << 23
 
 
 def counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(46)).astype(np.int64)
 
 
-def digest(shingles: np.ndarray) -> int:
-    """A number that equal sets share and others don't."""
-    twice = np.array([shingles.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(shingles)) if len(shingles) else 0], np.uint64)
-    return int(mix(mix(twice[:1]) + twice[1:]).view(np.int64)[0])
-
-
 def how_common(texts: DataFrame, words: int) -> np.ndarray:
     """For each counter the number of sets that hold its shingles, over all texts. Its size is fixed."""
 
@@ -94,31 +84,6 @@ def buckets(sets: DataFrame) -> DataFrame:
     return met.join(chosen.select("key").hint("merge"), "key", "left_semi")
 
 
-def whole_sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The whole sets of the wanted texts: number, longs. wanted: number, id and set, the digest that tells texts of an id apart.
-
-    A bitmap of the wanted ids, of fixed size, goes to every task first, so that few other texts are shuffled.
-    """
-    place = F.pmod(F.xxhash64("id"), F.lit(MARKS))
-    word, bit = F.shiftright(place, 6), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {MARKS}) % 64 as int))")
-    marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("marks"))
-    likely = texts.withColumn("word", word).join(F.broadcast(marks), "word").where(F.col("marks").bitwiseAND(bit) != 0).select("id", "text")
-
-    def build(batches):
-        last = None
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                numbers, longs = [], []
-                for number, asked, found in zip(part.column("number").to_pylist(), part.column("set").to_pylist(), shingle_sets(part.column("text"), words), strict=True):
-                    if digest(found) == asked and number != last:
-                        last = number
-                        numbers.append(number)
-                        longs.append(found.view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(longs, pa.list_(pa.int64()))], names=["number", "longs"])
-
-    return likely.join(wanted.hint("merge"), "id").mapInArrow(build, "number long, longs array<long>")
-
-
 def search_buckets(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs that may share percent of their union, of a visitor and a text of another class in the same bucket.
 
@@ -160,32 +125,43 @@ def search_buckets(rows: DataFrame, percent: int) -> DataFrame:
     return dealt.repartition("bucket").sortWithinPartitions("bucket", "visits").mapInArrow(search, "a long, b long").distinct()
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets share percent of their union. The partners of a text in many pairs are dealt to several tasks."""
-    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / DEALT).alias("parts"))
-    hubs = sets.withColumnsRenamed({"number": "a", "longs": "x"}).join(parts.hint("merge"), "a")
-    hubs = hubs.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
-    dealt = pairs.join(parts.hint("merge"), "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").alias("part"))
-    sides = dealt.join(sets.withColumnsRenamed({"number": "b", "longs": "y"}).hint("merge"), "b").join(hubs.hint("merge"), ["a", "part"])
-    shared = F.size(F.array_intersect("x", "y"))
-    return sides.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
-
-
 def first_guesses(met: DataFrame) -> DataFrame:
     """Buckets made of each popular text and those it meets: per bucket of met, the text that meets the most others."""
     popular = met.groupBy("number").agg(F.sum("size").alias("meets"))
     hubs = met.join(popular.hint("merge"), "number").groupBy("key").agg(F.max(F.struct("meets", "number"))["number"].alias("hub"))
-    stars = cut_lineage(met.join(hubs.hint("merge"), "key").select(F.col("hub").alias("key"), "number").distinct())
+    stars = cut_lineage(met.join(hubs.hint("merge"), "key").select(F.col("hub").alias("key"), "number", "class").distinct())
     sizes = stars.groupBy("key").agg(F.count("*").alias("size"))
-    return stars.join(sizes.hint("merge"), "key").select("key", "size", "number", F.col("number").alias("class"), (F.col("number") == F.col("key")).alias("visits"))
+    return stars.join(sizes.hint("merge"), "key").withColumn("visits", F.col("number") == F.col("key"))
 
 
-def still_apart(met: DataFrame, classes: DataFrame) -> DataFrame:
+def still_apart(met: DataFrame) -> DataFrame:
     """The buckets that hold several classes; all texts outside a bucket's largest class are to visit the whole bucket."""
-    rows = cut_lineage(met.join(classes.hint("merge"), "number", "left").select("key", "size", "number", F.coalesce("class", "number").alias("class")))
-    counts = rows.groupBy("key", "class").agg(F.count("*").alias("n"))
+    counts = met.groupBy("key", "class").agg(F.count("*").alias("n"))
     largest = counts.groupBy("key").agg(F.max(F.struct("n", "class"))["class"].alias("largest"), F.count("*").alias("classes")).where("classes > 1")
-    return rows.join(largest.hint("merge"), "key").select("key", "size", "number", "class", (F.col("class") != F.col("largest")).alias("visits"))
+    return met.join(largest.hint("merge"), "key").withColumn("visits", F.col("class") != F.col("largest")).drop("largest", "classes")
+
+
+def all_links(sets: DataFrame, texts: DataFrame, words: int, percent: int, known: DataFrame | None = None) -> DataFrame:
+    """Links that join any two sets which links join. known: links found before, whose classes aren't compared again.
+
+    sets: number, id, set, counts and rare. First each set is compared with the one set of its buckets that meets the most
+    others, which links most groups of copies. Then, in buckets that still hold several classes, all sets outside the
+    largest class are compared with the bucket.
+    """
+    met = cut_lineage(buckets(sets))
+    counts = sets.select("number", "counts").hint("merge")
+
+    def with_classes(links: DataFrame | None) -> DataFrame:
+        if links is None:
+            return met.withColumn("class", F.col("number"))
+        classes = components(links).withColumnRenamed("id", "number").hint("merge")
+        return cut_lineage(met.join(classes, "number", "left").withColumn("class", F.coalesce("class", "number")))
+
+    tried = cut_lineage(search_buckets(first_guesses(with_classes(known)).join(counts, "number"), percent))
+    links = confirmed(tried, sets, texts, words, percent)
+    links = links if known is None else links.union(known)
+    left = search_buckets(still_apart(with_classes(links)).join(counts, "number"), percent).join(tried.hint("merge"), ["a", "b"], "left_anti")
+    return links.union(confirmed(cut_lineage(left), sets, texts, words, percent))
 
 
 def overlap_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -195,29 +171,15 @@ def overlap_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     n_shingles and component_id. Texts without words, or null, are in classes of their own; rows without an id have a
     null class and link no others; rows that repeat an id are texts of their own. Equal sets are compared as one.
 
-    Texts meet in buckets by their rarest shingles. First each is compared with the one text of its buckets that meets
-    the most others, which links most groups of copies. Then, in buckets that still hold several classes, all texts outside
-    the largest class are compared with the bucket. Both times R-trees of shingle counts bound what two texts can share,
-    and the pairs that remain are compared on their whole sets.
+    Texts meet in buckets by their rarest shingles, R-trees of shingle counts bound what two texts of a bucket can
+    share, and the pairs that remain are compared on their whole sets.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = cut_lineage(rare_shingles(texts, words, percent))
     worded = (F.col("n") > 0) & F.col("id").isNotNull()
     distinct = signed.where(worded).groupBy("set").agg(F.min("id").alias("id"), F.first("counts").alias("counts"), F.first("rare").alias("rare"))
     distinct = cut_lineage(distinct.withColumn("number", F.monotonically_increasing_id()))
-    counts = distinct.select("number", "counts").hint("merge")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        asked = pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct()
-        wanted = cut_lineage(distinct.select("number", "id", "set").join(asked.hint("merge"), "number", "left_semi"))
-        return cut_lineage(linked(pairs, cut_lineage(whole_sets(texts, wanted, words)), percent))
-
-    met = cut_lineage(buckets(distinct))
-    tried = cut_lineage(search_buckets(first_guesses(met).join(counts, "number"), percent))
-    links = confirmed(tried)
-    apart = still_apart(met, components(links).withColumnRenamed("id", "number"))
-    left = cut_lineage(search_buckets(apart.join(counts, "number"), percent).join(tried.hint("merge"), ["a", "b"], "left_anti"))
-    classes = components(links.union(confirmed(left))).withColumnRenamed("id", "number")
+    classes = components(all_links(distinct, texts, words, percent)).withColumnRenamed("id", "number")
     named = distinct.select("number", "set", "id").join(classes.hint("merge"), "number", "left").select("set", "id", F.coalesce("class", "number").alias("class"))
     least = named.groupBy("class").agg(F.min("id").alias("component_id"))
     found = named.join(least.hint("merge"), "class").select("set", "component_id")
