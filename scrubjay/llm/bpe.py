@@ -210,7 +210,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_column: str = "text"
 
     numbered = T.StructType([*others, T.StructField("_chunk", T.LongType()), T.StructField("_packed", T.BinaryType()), T.StructField("_n", T.IntegerType())])
     made = T.StructType([*others, T.StructField("token_ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
-    distinct = docs.select(text_column).mapInArrow(list_words, "_chunk long, number int, word string")
+    # Both readings take all columns, as batches are cut by the bytes of all of them.
+    distinct = docs.mapInArrow(list_words, "_chunk long, number int, word string")
     encoded = distinct.repartition("word").sortWithinPartitions("word").mapInArrow(encode, "_chunk long, number int, ids binary")
     return docs.mapInArrow(number, numbered).groupBy("_chunk").cogroup(encoded.groupBy("_chunk")).applyInArrow(join, made)
 

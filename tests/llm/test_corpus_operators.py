@@ -261,3 +261,27 @@ def test_pipeline_stages_keep_the_columns(spark, odd):
     assert out.columns == [*docs.columns, "n_tokens", "token_ids"] and 0 < out.count() < docs.count()
     digest = hashlib.sha256(bytes(out.orderBy("doc_id").first()["token_ids"])).hexdigest()
     assert len(digest) == 64
+
+
+def test_pipeline_stages_keep_columns_named_like_their_figures(spark, odd):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    names = ["score", "predicted", "n_lines", "n_dropped", "n_words", "n_hit", "items", "removal_spans", "decoded"]
+    docs = spark.createDataFrame([(i, f"text number {i} of few words", 0, *(f"{c}{i}" for c in names)) for i in range(8)], ["doc_id", "text", "n_chars", *names])
+    for _, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, odd)
+        assert out.columns[: len(docs.columns)] == docs.columns
+        for row in out.collect():
+            assert [row[c] for c in names] == [f"{c}{row['doc_id']}" for c in names]
+
+
+def test_encoding_does_not_depend_on_how_batches_are_cut(spark):
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.createDataFrame([(i, f"word{i % 7} " * (i % 90), "x" * 5000) for i in range(400)], "doc_id long, text string, wide string")
+    docs = docs.coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "60000")
+    try:
+        path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+        got = {r["doc_id"]: r for r in encode_texts(docs, path).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", before)
+    assert all(got[i]["decoded"] == f"word{i % 7} " * (i % 90) and got[i]["wide"] == "x" * 5000 for i in range(400))
