@@ -19,15 +19,26 @@ from scrubjay.llm.toxicity import score_toxicity, toxicity_model
 from scrubjay.session import cut_lineage, run_dir, write_and_read
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and the other columns as one, so that no stage replaces a column that has the name of its figures."""
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *(f"`{c}`" for c in docs.columns if c not in ("doc_id", "text"))).alias("_others"))
+
+
+def unpacked(found: DataFrame, docs: DataFrame, *more: str) -> DataFrame:
+    """found with the columns of docs again, and more."""
+    return found.select(*(F.col(c if c in ("doc_id", "text") else f"_others.`{c}`") for c in docs.columns if c not in more), *more)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a classifier learned from the labels doesn't call toxic."""
     model, _ = toxicity_model(spark, folder)
-    return score_toxicity(docs, model).where("predicted = 0").select(docs.columns)
+    return unpacked(score_toxicity(packed(docs), model).where("predicted = 0"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without long lines that many of them share; n_chars follows the text."""
-    return drop_shared_lines(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    kept = unpacked(drop_shared_lines(packed(docs)), docs)
+    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*(f"`{c}`" for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,15 +57,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text."""
-    found = find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.where(~contaminated()).select(docs.columns)
+    found = find_passages(packed(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return unpacked(found.where(~contaminated()), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with their token ids, and the text as the ids give it back."""
-    encoded = encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = encode_texts(packed(docs), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encoded = encoded.withColumnRenamed("decoded", "text").withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
-    return encoded.select(*docs.columns, "n_tokens", "token_ids")
+    return unpacked(encoded, docs, "n_tokens", "token_ids")
 
 
 STAGES = [
