@@ -129,3 +129,29 @@ def apply_fills(df: DataFrame, spec: CleaningSpec, fills: dict, names: list[str]
             continue
         exprs[c] = F.coalesce(F.col(c), F.lit(v).cast(spec.clean_type(c)))
     return df.withColumns(exprs) if exprs else df
+
+
+def fit_group_fills(df: DataFrame, spec: CleaningSpec, by: list[str], names: list[str] | None = None) -> DataFrame:
+    """The fill values of each group of rows equal in ``by``: ``by`` and one column per name, null without values.
+
+    Rows with a null in ``by`` are in no group.  Medians and modes are exact and
+    computed for all groups at once, so a group may hold most of the rows.
+    """
+    names = spec.kept if names is None else names
+    keys = {c: f"_by_{c}" for c in by}
+    grouped = df.dropna(subset=by).select(*[F.col(c).alias(k) for c, k in keys.items()], *names)
+    ids = list(keys.values())
+    numeric = [c for c in names if spec.role_of(c) == "numeric"]
+    categorical = [c for c in names if c not in numeric]
+    found = quantile_table(long_numeric(grouped, numeric, ids), [*ids, "column_name"], {"fill": 0.5}).select(*ids, "column_name", F.col("fill").cast("string"))
+    found = found.unionByName(modes(long_categorical(grouped, spec, categorical, ids), [*ids, "column_name"]).select(*ids, "column_name", F.col("mode").alias("fill")))
+    wide = found.groupBy(*ids).agg(*[F.max(F.when(F.col("column_name") == c, F.col("fill"))).cast(spec.clean_type(c)).alias(f"_fill_{c}") for c in names])
+    return wide.withColumnsRenamed({k: c for c, k in keys.items()})
+
+
+def apply_group_fills(df: DataFrame, spec: CleaningSpec, group_fills: DataFrame, by: list[str], fills: dict) -> DataFrame:
+    """Replace nulls by the fill value of the row's group; where there is none, by the general one in ``fills``."""
+    names = [c.removeprefix("_fill_") for c in group_fills.columns if c.startswith("_fill_")]
+    joined = df.join(group_fills.withColumnsRenamed({c: f"_by_{c}" for c in by}), [F.col(c) == F.col(f"_by_{c}") for c in by], "left")
+    filled = {c: F.coalesce(F.col(c), F.col(f"_fill_{c}"), F.lit(fills.get(c)).cast(spec.clean_type(c))) for c in names}
+    return joined.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in df.columns])

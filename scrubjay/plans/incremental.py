@@ -63,7 +63,8 @@ def incremental_clean(inp: SurveyInput, table: str, fills_table: str) -> DataFra
     """Write the clean rows of every unfinished batch day to ``table``; return the table.
 
     A day is finished once a later one has begun, so the newest day in the table is cleaned again, with
-    whatever has arrived since.
+    whatever has arrived since.  If nothing of that day is left, because it now repeats older rows, a row
+    without a key takes the place of what was stored for it; readers skip such rows.
     """
     spark = inp.spark
     spec = inp.spec
@@ -85,12 +86,15 @@ def incremental_clean(inp: SurveyInput, table: str, fills_table: str) -> DataFra
     )
     new = keep_first(filled, spec.kept, order=[DAY, *spec.order_columns], carry=[key]).select(key, DAY, *spec.kept)
     if newest is not None:
-        kept_before = spark.read.parquet(table).where(F.col(DAY) < F.lit(newest)).select(*spec.kept).distinct()
+        kept_before = spark.read.parquet(table).where((F.col(DAY) < F.lit(newest)) & F.col(key).isNotNull()).select(*spec.kept).distinct()
         new = join_keys(new, kept_before.withColumn("_seen", F.lit(True)), spec.kept, "left").where(
             F.col("_seen").isNull()
         ).drop("_seen")
-    cut_lineage(new).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(table)
-    out = spark.read.parquet(table)
+    new = cut_lineage(new)
+    if newest is not None and new.where(F.col(DAY) == F.lit(newest)).isEmpty():
+        new = new.unionByName(spark.createDataFrame([(newest,)], f"{DAY} date"), allowMissingColumns=True)
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(table)
+    out = spark.read.parquet(table).where(F.col(key).isNotNull())
     return out.select(key, DAY, *spec.kept)
 
 

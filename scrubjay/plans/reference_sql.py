@@ -719,3 +719,88 @@ SELECT upper({_strip("r.site_code")}) AS site, CAST(date_trunc('week', r.receive
        (count(*) FILTER (WHERE c.issue <> 'valid')) / (count(DISTINCT r.record_id) * 17) AS bad_share
 FROM cell_issues c JOIN records r USING (record_id)
 GROUP BY site, week"""
+
+_TEXT_COLS = ("Gender", "CAEC", "CALC", "MTRANS", "NObeyesdad")
+_BINARY_COLS = ("family_history_with_overweight", "FAVC", "SMOKE", "SCC")
+
+# Every pair of values of a column is compared. DuckDB counts edits of bytes, so each character beyond ASCII becomes one
+# byte, taken as unlike any in the other value.
+CATEGORY_SPELLING_FIXES_SQL = TYPED_RECORDS_CTE + f""",
+counts AS (
+  SELECT column_name, value, count(*) AS cells
+  FROM (UNPIVOT (SELECT {', '.join(_TEXT_COLS)} FROM typed) ON {', '.join(_TEXT_COLS)} INTO NAME column_name VALUE value)
+  GROUP BY ALL
+),
+pairs AS (
+  SELECT v.column_name, v.value, v.cells, w.value AS fix, w.cells AS fix_cells,
+         levenshtein(regexp_replace(v.value, '[^\\x00-\\x7F]', '\x01', 'g'), regexp_replace(w.value, '[^\\x00-\\x7F]', '\x02', 'g')) AS distance
+  FROM counts v JOIN counts w ON v.column_name = w.column_name AND w.cells >= 10 * v.cells AND w.value <> v.value
+)
+SELECT column_name, value, cells, fix, fix_cells, distance::INT AS distance FROM pairs
+WHERE 4 * distance <= length(value)
+QUALIFY row_number() OVER (PARTITION BY column_name, value ORDER BY distance, fix_cells DESC, fix) = 1"""
+
+_EARLY_CLEAN_SQL = CLEAN_SURVEY_SQL.replace("FROM survey_raw", "FROM (FROM survey_raw WHERE received_at < TIMESTAMP '2026-01-01 00:00:00')")
+
+REPUBLISH_CLEAN_SURVEY_SQL = f"""
+WITH early AS ({_EARLY_CLEAN_SQL}), late AS ({CLEAN_SURVEY_SQL}),
+compared AS (
+  SELECT coalesce(a.record_id, b.record_id) AS record_id,
+    CASE WHEN a.record_id IS NULL THEN 'added' WHEN b.record_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    concat_ws(',', {', '.join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _KEPT_LIST)}) AS differing
+  FROM early a FULL JOIN late b ON a.record_id = b.record_id
+)
+SELECT record_id, change, CASE WHEN change = 'changed' THEN differing END AS changed_columns
+FROM compared WHERE differing <> '' OR change <> 'changed'"""
+
+
+def _fill_errors(c: str) -> str:
+    statistic = f"median({c})" if c in _MEDIAN_COLS else "min(value)"
+    truth = f"o.{c}" if c in _MEDIAN_COLS else f"lower(o.{c})"
+    truth = f"CASE {truth} WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END" if c in _BINARY_COLS else truth
+    error = "abs({0} - truth)" if c in _MEDIAN_COLS else "({0} <> truth)::INT::DOUBLE"
+    if c in _MEDIAN_COLS:
+        groups = f"SELECT Gender AS g, family_history_with_overweight AS f, {statistic} AS fill FROM typed GROUP BY ALL"
+    else:
+        groups = f"""SELECT Gender AS g, family_history_with_overweight AS f, {c} AS fill FROM typed WHERE {c} IS NOT NULL
+          GROUP BY Gender, family_history_with_overweight, {c}
+          QUALIFY row_number() OVER (PARTITION BY Gender, family_history_with_overweight ORDER BY count(*) DESC, {c}) = 1"""
+    return f"""
+SELECT '{c}' AS column_name, count(*) AS filled, avg({error.format('plain')}) AS plain_error, avg({error.format('coalesce(fill, plain)')}) AS grouped_error
+FROM (SELECT {truth} AS truth, fills.{c} AS plain, fill
+      FROM typed t JOIN survey_original o USING (record_id) CROSS JOIN fills
+      LEFT JOIN ({groups}) ON g = t.Gender AND f = t.family_history_with_overweight
+      WHERE t.{c} IS NULL)"""
+
+
+GROUPED_FILL_ACCURACY_SQL = CLEAN_ROWS_CTE + "\nUNION ALL".join(_fill_errors(c) for c in _KEPT_LIST)
+
+
+def _strength(c: str) -> str:
+    if c in _MEDIAN_COLS:
+        return f"""
+SELECT '{c}' AS column_name, 'eta_squared' AS measure,
+  CASE WHEN min(x) < max(x) AND count(DISTINCT k) > 1 THEN sum((mk - m) ** 2) / sum((x - m) ** 2) END AS strength
+FROM (SELECT {c} AS x, NObeyesdad AS k, avg({c}) OVER () AS m, avg({c}) OVER (PARTITION BY NObeyesdad) AS mk FROM clean)"""
+    return f"""
+SELECT '{c}' AS column_name, 'cramers_v' AS measure, CASE WHEN least(r, k) > 1 THEN sqrt(chi2 / (n * (least(r, k) - 1))) END AS strength
+FROM (
+  SELECT count(DISTINCT v) AS r, count(DISTINCT l) AS k, any_value(n) AS n, sum((coalesce(o, 0) - vn * ln / n) ** 2 / (vn * ln / n)) AS chi2
+  FROM (SELECT {c} AS v, count(*) AS vn FROM clean GROUP BY v) CROSS JOIN (SELECT NObeyesdad AS l, count(*) AS ln FROM clean GROUP BY l)
+  CROSS JOIN (SELECT count(*) AS n FROM clean) LEFT JOIN (SELECT {c} AS v, NObeyesdad AS l, count(*) AS o FROM clean GROUP BY ALL) USING (v, l))"""
+
+
+LEVEL_ASSOCIATION_STRENGTH_SQL = CLEAN_ROWS_CTE + "\nUNION ALL".join(_strength(c) for c in _KEPT_LIST if c != "NObeyesdad")
+
+SUSPECT_LEVEL_LABELS_SQL = TYPED_RECORDS_CTE + """,
+bodies AS (
+  SELECT record_id, NObeyesdad, Weight / (Height * Height) AS bmi FROM typed
+  WHERE Height IS NOT NULL AND Weight IS NOT NULL AND NObeyesdad IS NOT NULL
+),
+centres AS (
+  SELECT NObeyesdad AS level, median(bmi) AS centre FROM bodies GROUP BY level HAVING count(*) >= 0.01 * (SELECT count(*) FROM bodies)
+)
+SELECT b.record_id, b.NObeyesdad, b.bmi, arg_min(o.level, (abs(b.bmi - o.centre), o.level)) AS suggested_level
+FROM bodies b JOIN centres c ON c.level = b.NObeyesdad CROSS JOIN centres o
+GROUP BY b.record_id, b.NObeyesdad, b.bmi, c.centre
+HAVING bool_or(o.centre > least(b.bmi, c.centre) AND o.centre < greatest(b.bmi, c.centre))"""

@@ -130,3 +130,18 @@ def test_distinct_estimates_keep_their_bound(spark, sf0001):
     assert found.keys() == set(inp.spec.kept)
     for c, n in found.items():
         assert n == exact[c] if exact[c] <= 100 else abs(n - exact[c]) <= 0.05 * exact[c]
+
+
+def test_incremental_clean_drops_a_day_that_comes_to_repeat_older_rows(spark, tmp_path):
+    from scrubjay.plans.incremental import incremental_clean
+
+    rows = [(1, 1, {"Age": "30"}), (2, 2, {"Age": "40"}), (3, 3, {"Age": None}), (4, 4, {"Age": "30"})]
+    day = F.when(F.col("record_id") < 3, "2025-03-01 10:00:00").otherwise("2025-03-02 10:00:00").cast("timestamp")
+    raw = raw_table(spark, rows).withColumn("received_at", day)
+    paths = str(tmp_path / "clean"), str(tmp_path / "fills")
+    # With record 3 alone the missing age is 35; record 4 makes it 30, as in record 1.
+    first = incremental_clean(SurveyInput(raw.where("record_id < 4"), SURVEY_PRESET), *paths)
+    assert {r["record_id"]: r["Age"] for r in first.collect()} == {1: 30.0, 2: 40.0, 3: 35.0}
+    for _ in range(2):
+        again = incremental_clean(SurveyInput(raw, SURVEY_PRESET), *paths)
+        assert {r["record_id"]: r["Age"] for r in again.collect()} == {1: 30.0, 2: 40.0}

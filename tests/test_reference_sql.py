@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from scrubjay.plans import analytics, auditing, cleaning, monitoring, profiling, reference_sql, streams, versions
+from scrubjay.plans import analytics, auditing, cleaning, monitoring, profiling, reference_sql, review, streams, versions
 
 TABLES = ["survey_raw", "column_spec", "null_tokens", "binary_codes", "survey_original"]
 
@@ -72,6 +72,11 @@ CASES = [
     ("profile_clean_survey", profiling.profile_clean_survey, reference_sql.PROFILE_CLEAN_SURVEY_SQL, ["column_name"]),
     ("near_duplicate_pairs", analytics.near_duplicate_pairs, reference_sql.NEAR_DUPLICATE_PAIRS_SQL, ["NObeyesdad"]),
     ("site_quality_trend", monitoring.site_quality_trend, reference_sql.SITE_QUALITY_TREND_SQL, ["site", "week"]),
+    ("category_spelling_fixes", review.category_spelling_fixes, reference_sql.CATEGORY_SPELLING_FIXES_SQL, ["column_name", "value"]),
+    ("republish_clean_survey", review.republish_clean_survey, reference_sql.REPUBLISH_CLEAN_SURVEY_SQL, ["record_id"]),
+    ("grouped_fill_accuracy", review.grouped_fill_accuracy, reference_sql.GROUPED_FILL_ACCURACY_SQL, ["column_name"]),
+    ("level_association_strength", review.level_association_strength, reference_sql.LEVEL_ASSOCIATION_STRENGTH_SQL, ["column_name"]),
+    ("suspect_level_labels", review.suspect_level_labels, reference_sql.SUSPECT_LEVEL_LABELS_SQL, ["record_id"]),
     ("fill_value_drift", monitoring.fill_value_drift, reference_sql.FILL_VALUE_DRIFT_SQL, ["month", "column_name"]),
 ]
 
