@@ -15,7 +15,7 @@ from ..functions import cells
 from ..operators import profile, transforms
 from ..operators.impute import long_categorical
 from ..operators.quantiles import modes
-from ..sources.tables import load_survey
+from ..sources.tables import SurveyInput, load_survey
 from . import pipeline
 
 
@@ -72,3 +72,23 @@ def site_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("bad_share", (F.col("missing") + F.col("invalid")) / (F.col("records") * n))
 
 
+def late_answer_quality(spark: SparkSession, folder: str, late_hours: int = 48) -> DataFrame:
+    """Per collection site: invalid cells of records that arrive late beside those of records on time.
+
+    A record is late if it was received more than ``late_hours`` after it was
+    answered; one without an answer time is neither late nor on time.  Missing
+    cells are not invalid.  A share is null where a site has no such records.
+    """
+    spec = load_survey(spark, folder).spec
+    # Lags are taken from the times as stored, so that no time zone moves them.
+    inp = SurveyInput(spark.read.parquet(f"{folder}/survey_raw.parquet"), spec)
+    times = ["site_code", "answered_at", "received_at"]
+    judged = transforms.judge_cells(pipeline.unique_records(inp, [*times, *spec.kept]), spec, spec.kept, times)
+    invalid = sum(F.col(f"{c}.issue").isin(list(cells.INVALID_ISSUES)).cast("long") for c in spec.kept)
+    per_record = judged.select(pipeline.site_of("site_code").alias("site"), (cells.lag_hours() > late_hours).alias("late"), invalid.alias("invalid"))
+    totals = []
+    for name, chosen in (("late", F.col("late")), ("on_time", ~F.col("late"))):
+        totals += [F.count_if(chosen).alias(f"{name}_records"), F.coalesce(F.sum(F.when(chosen, F.col("invalid"))), F.lit(0)).cast("long").alias(f"{name}_invalid")]
+    out = per_record.groupBy("site").agg(*totals)
+    share = {n: F.when(F.col(f"{n}_records") > 0, F.col(f"{n}_invalid") / (len(spec.kept) * F.col(f"{n}_records"))).alias(f"{n}_share") for n in ("late", "on_time")}
+    return out.select("site", "late_records", "late_invalid", share["late"], "on_time_records", "on_time_invalid", share["on_time"])

@@ -804,3 +804,18 @@ SELECT b.record_id, b.NObeyesdad, b.bmi, arg_min(o.level, (abs(b.bmi - o.centre)
 FROM bodies b JOIN centres c ON c.level = b.NObeyesdad CROSS JOIN centres o
 GROUP BY b.record_id, b.NObeyesdad, b.bmi, c.centre
 HAVING bool_or(o.centre > least(b.bmi, c.centre) AND o.centre < greatest(b.bmi, c.centre))"""
+
+LATE_ANSWER_QUALITY_SQL = CELL_ISSUES_CTE + f""",
+per_record AS (
+  SELECT record_id, count(*) FILTER (WHERE issue IN ('sentinel', 'unparsable', 'not_yes_no', 'out_of_range')) AS invalid
+  FROM cell_issues GROUP BY record_id
+),
+lags AS (
+  SELECT upper({_strip("r.site_code")}) AS site, invalid, r.received_at - r.answered_at > INTERVAL 48 HOUR AS late
+  FROM records r JOIN per_record USING (record_id)
+)
+SELECT site, (count(*) FILTER (WHERE late))::BIGINT AS late_records, coalesce(sum(invalid) FILTER (WHERE late), 0)::BIGINT AS late_invalid,
+  sum(invalid) FILTER (WHERE late) / (17 * count(*) FILTER (WHERE late)) AS late_share,
+  (count(*) FILTER (WHERE NOT late))::BIGINT AS on_time_records, coalesce(sum(invalid) FILTER (WHERE NOT late), 0)::BIGINT AS on_time_invalid,
+  sum(invalid) FILTER (WHERE NOT late) / (17 * count(*) FILTER (WHERE NOT late)) AS on_time_share
+FROM lags GROUP BY site"""

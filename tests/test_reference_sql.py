@@ -77,6 +77,7 @@ CASES = [
     ("grouped_fill_accuracy", review.grouped_fill_accuracy, reference_sql.GROUPED_FILL_ACCURACY_SQL, ["column_name"]),
     ("level_association_strength", review.level_association_strength, reference_sql.LEVEL_ASSOCIATION_STRENGTH_SQL, ["column_name"]),
     ("suspect_level_labels", review.suspect_level_labels, reference_sql.SUSPECT_LEVEL_LABELS_SQL, ["record_id"]),
+    ("late_answer_quality", monitoring.late_answer_quality, reference_sql.LATE_ANSWER_QUALITY_SQL, ["site"]),
     ("fill_value_drift", monitoring.fill_value_drift, reference_sql.FILL_VALUE_DRIFT_SQL, ["month", "column_name"]),
 ]
 
