@@ -8,17 +8,15 @@ are combined map-side.  A column without values still gets its row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..spec import CleaningSpec
 from .impute import _names_frame, long_categorical, long_numeric
-from ..functions.cells import nan_to_null
+from ..functions.cells import in_range, nan_to_null
 from .quantiles import join_keys, modes, quantile_table
+from .transforms import type_columns, unpivot_values
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -130,72 +128,53 @@ def category_frequencies(df: DataFrame, spec: CleaningSpec, names: list[str]) ->
 def head_rows(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows by ``order``, showing rows that share the order key once.
 
-    Copies share their order key, so the first ``n`` distinct keys are found
-    among a small ordered prefix, widened only if copies crowd it.
+    Only the distinct order keys are shuffled and ranked; the ``n`` keys found
+    then pick their rows in a second scan.
+    """
+    keys = df.select(*order).distinct().orderBy(*order).limit(n)
+    picked = join_keys(df, F.broadcast(keys), order, "left_semi")
+    return picked.dropDuplicates(order).orderBy(*order)
+
+
+def first_appearances(cells: DataFrame, groups: list[str], values: list[str], order: list[str], k: int) -> DataFrame:
+    """The first ``k`` distinct ``values`` of each group by first appearance, with their ``rank``; null is a value.
+
+    Values are combined before each shuffle, first within all order columns but
+    the last, so that the bulk of the rows passes through a hash aggregate.
+    Each task then passes on no more than its first ``k`` values of a group.
     """
-    take = max(2 * n, n + 1)
-    total = None
-    while True:
-        head = df.orderBy(*order).limit(take)
-        distinct = head.select(*order).distinct().count()
-        if distinct >= n:
-            break
-        total = df.count() if total is None else total
-        if take >= total:
-            break
-        take *= 4
-    return head.dropDuplicates(order).orderBy(*order).limit(n)
-
-
-def _first_k_local(names: list[str], order: list[str], k: int):
-    """Per task: for each column, the first ``k`` distinct values by order key in that task."""
-
-    def first_k(pdf: pd.DataFrame, c: str) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        return pdf.drop_duplicates(subset=[c], keep="first").head(k)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict[str, pd.DataFrame | None] = {c: None for c in names}
-        for pdf in batches:
-            for c in names:
-                part = first_k(pdf[[c, *order]], c)
-                prev = acc[c]
-                acc[c] = part if prev is None else first_k(pd.concat([prev, part]), c)
-        frames = [
-            f.rename(columns={c: "value"}).assign(column_name=c)[["column_name", "value", *order]]
-            for c, f in acc.items()
-            if f is not None
-        ]
-        if frames:
-            yield pd.concat(frames, ignore_index=True)
-
-    return run
+    *lead, last = order
+    nearest = cells.groupBy(*groups, *values, *lead).agg(F.min(last).alias(last))
+    firsts = nearest.groupBy(*groups, *values).agg(F.min(F.struct(*order)).alias("_first"))
+    ranked = firsts.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy("_first")))
+    return ranked.where(F.col("rank") <= k).drop("_first")
 
 
 def distinct_sample(df: DataFrame, names: list[str], order: list[str], k: int = 20) -> DataFrame:
-    """The first ``k`` distinct values of each column by first appearance; null is a value.
+    """The first ``k`` distinct values of each column by first appearance; null is a value."""
+    places = [f"_place_{i}" for i in range(len(order))]
+    placed = df.select(*[F.col(o).alias(p) for o, p in zip(order, places)], *names)
+    cells = unpivot_values(placed, places, names, "string")
+    return first_appearances(cells, ["column_name"], ["value"], places, k).select("column_name", "rank", "value")
 
-    Each task keeps only its own first ``k`` distinct values per column: a value
-    whose first appearance is in a task, and that is among the first ``k``
-    overall, is also among that task's first ``k``.  Only those candidates are
-    shuffled, so the work does not depend on how many distinct values exist.
+
+def cleaned_distinct_sample(records: DataFrame, spec: CleaningSpec, k: int = 20) -> DataFrame:
+    """The first ``k`` distinct values of each column after typing, and of numeric ones after range masking.
+
+    ``stage`` is 'typed' or 'masked'.  Numbers and yes/no codes are in
+    ``number``, text is in ``text``; both are null for the null value.
     """
-    fields = [df.schema[o] for o in order]
-    schema = T.StructType(
-        [T.StructField("column_name", T.StringType()), T.StructField("value", T.StringType())]
-        + [T.StructField(f.name, f.dataType) for f in fields]
-    )
-    src = df.select(*order, *[F.col(c).cast("string").alias(c) for c in names])
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() < cores:
-        # A scan with fewer tasks than cores (one large row group, say) is
-        # spread out first; the result does not depend on the partitioning.
-        src = src.repartition(cores)
-    cand = src.mapInPandas(_first_k_local(names, order, k), schema)
-    firsts = cand.groupBy("column_name", "value").agg(F.min(F.struct(*order)).alias("first"))
-    w = Window.partitionBy("column_name").orderBy("first")
-    return (
-        firsts.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("column_name", F.col("rank").cast("int"), "value")
-    )
+    places = [f"_place_{i}" for i in range(len(spec.order_columns))]
+    typed = type_columns(records, spec, keep=list(spec.order_columns), ranges=False)
+
+    def cell(stage: str, c: str, value: Column):
+        is_text = spec.role_of(c) == "text"
+        number, text = (F.lit(None), value) if is_text else (value, F.lit(None))
+        return F.struct(F.lit(stage).alias("stage"), F.lit(c).alias("column_name"), number.cast("double").alias("number"), text.cast("string").alias("text"))
+
+    stages = [cell("typed", c, F.col(c)) for c in spec.kept]
+    stages += [cell("masked", c, in_range(c, *spec.bounds(c))) for c in spec.numeric]
+    placed = [F.col(o).alias(p) for o, p in zip(spec.order_columns, places)]
+    cells = typed.select(*placed, F.explode(F.array(*stages)).alias("cell")).select(*places, "cell.*")
+    found = first_appearances(cells, ["stage", "column_name"], ["number", "text"], places, k)
+    return found.select("stage", "column_name", "rank", "number", "text")

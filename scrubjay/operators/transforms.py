@@ -86,11 +86,17 @@ def mask_out_of_range(df: DataFrame, spec: CleaningSpec) -> DataFrame:
     return _replace(df, {c: cells.in_range(c, *spec.bounds(c)) for c in spec.numeric})
 
 
-def type_columns(df: DataFrame, spec: CleaningSpec, keep: list[str] | None = None) -> DataFrame:
+def text_cells(df: DataFrame, names: list[str]) -> DataFrame:
+    """``df`` with those of ``names`` that hold other types as text, as the cell rules judge text."""
+    return _replace(df, {c: F.col(c).cast("string") for c in names if df.schema[c].dataType.typeName() != "string"})
+
+
+def type_columns(df: DataFrame, spec: CleaningSpec, keep: list[str] | None = None, ranges: bool = True) -> DataFrame:
     """Give every kept column its clean type and drop the 'drop' columns.
 
     ``keep`` lists the non-survey columns to carry along (default: every
     column the spec does not name).  Bad cells become null; nothing is filled.
+    Without ``ranges``, numbers outside their valid range stay.
     Typing runs as three projections (strip, then parse or lower-case, then
     judge) so that each regular expression runs once per cell.
     """
@@ -98,7 +104,8 @@ def type_columns(df: DataFrame, spec: CleaningSpec, keep: list[str] | None = Non
     named = set(spec.survey)
     keep = [c for c in df.columns if c not in named] if keep is None else keep
     kept = spec.kept
-    stripped = df.select(*keep, *[cells.strip_edges(cells.scan_null(c, spec)).alias(c) for c in kept])
+    texts = text_cells(df.select(*dict.fromkeys([*keep, *kept])), kept)
+    stripped = texts.select(*keep, *[cells.strip_edges(cells.scan_null(c, spec)).alias(c) for c in kept])
     parsed = stripped.select(
         *keep,
         *[
@@ -110,7 +117,7 @@ def type_columns(df: DataFrame, spec: CleaningSpec, keep: list[str] | None = Non
     for c in kept:
         role = spec.role_of(c)
         if role == "numeric":
-            out.append(cells.in_range(cells.finite(c), *spec.bounds(c)).alias(c))
+            out.append(cells.in_range(cells.finite(c), *(spec.bounds(c) if ranges else (None, None))).alias(c))
         elif role == "binary":
             out.append(cells.binary_code(c, spec).alias(c))
         else:

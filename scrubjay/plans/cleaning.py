@@ -7,13 +7,15 @@ against the raw schema before any data is read.
 
 from __future__ import annotations
 
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import dedup, impute, transforms
 from ..session import run_dir
-from ..sources.tables import load_survey
+from ..sources.tables import load_survey, read_table
+from ..spec import CleaningSpec
 from . import pipeline
 from .clean_job import run_clean_job
 
@@ -160,6 +162,24 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     return out.read_published()
 
 
+#: How a parts list is cleaned: name, role, valid range and fill of each column, and its position.
+PARTS_RULES = [
+    ("p_name", "text", None, None, "mode", 1),
+    ("p_brand", "text", None, None, "mode", 2),
+    ("p_type", "text", None, None, "mode", 3),
+    ("p_size", "numeric", 1.0, 40.0, "median", 4),
+    ("p_retailprice", "drop", None, None, None, 5),
+]
+
+
+def clean_parts_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The recipe on a parts list: parts that are equal once cleaned and filled become the one with the smallest key."""
+    rules = spark.createDataFrame(PARTS_RULES, "column_name string, role string, min_value double, max_value double, fill string, position int")
+    spec = CleaningSpec.from_tables(rules, read_table(spark, folder, "null_tokens"))
+    spec = replace(spec, key_column="p_partkey", order_columns=("p_partkey",))
+    return pipeline.clean_table(read_table(spark, folder, "part"), spec)
+
+
 APPLY_CUTOFF = "2026-01-01 00:00:00"
 
 

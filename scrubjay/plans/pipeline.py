@@ -93,10 +93,11 @@ def clean(inp: SurveyInput, typed: DataFrame | None = None, fills: dict | None =
 
 
 def clean_table(raw: DataFrame, spec, fills: dict | None = None) -> DataFrame:
-    """The whole recipe on any raw text table under ``spec``: key and clean kept columns.
+    """The whole recipe on any table under ``spec``: key and clean kept columns.
 
     The table needs the spec's key column and order columns besides the
     columns the spec names; the rules are checked before any data is read.
+    Columns that aren't text are judged as the text that Spark writes for them.
     """
     spec.check(raw.columns)
     return clean(SurveyInput(raw, spec), fills=fills).clean

@@ -75,6 +75,13 @@ def distinct_sample(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     return profile.distinct_sample(raw, inp.spec.survey, list(inp.spec.order_columns), k)
 
 
+def cleaned_distinct_sample(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The first ``k`` distinct values of each survey column after typing and after range masking."""
+    inp = load_survey(spark, folder)
+    records = pipeline.unique_records(inp, [*inp.spec.order_columns, *inp.spec.kept])
+    return profile.cleaned_distinct_sample(records, inp.spec, k)
+
+
 def raw_survey_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Shape and per-column position, type and non-null count of the raw lines."""
     inp = load_survey(spark, folder)

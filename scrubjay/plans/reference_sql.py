@@ -638,6 +638,58 @@ ranked AS (
 )
 SELECT column_name, rank::INTEGER AS rank, value FROM ranked WHERE rank <= 20"""
 
+CLEANED_DISTINCT_SAMPLE_SQL = f"""
+WITH lines AS (SELECT DISTINCT source_file, line_no, {KEPT} FROM survey_raw),
+cells AS (SELECT * FROM lines UNPIVOT INCLUDE NULLS (raw FOR column_name IN ({KEPT}))),
+stripped AS (
+  SELECT c.*, s.role, s.min_value, s.max_value,
+         CASE WHEN raw NOT IN (SELECT token FROM null_tokens WHERE stage = 'scan')
+              THEN regexp_replace(raw, '^[{_WS}]+|[{_WS}]+$', '', 'g') END AS t
+  FROM cells c JOIN column_spec s USING (column_name)
+),
+typed AS (
+  SELECT *,
+    CASE WHEN role = 'numeric' AND regexp_full_match(t, '{_NUMBER}') AND isfinite(TRY_CAST(t AS DOUBLE)) THEN TRY_CAST(t AS DOUBLE)
+         WHEN role = 'binary' THEN (SELECT b.code FROM binary_codes b WHERE b.token = lower(t)) END AS number,
+    CASE WHEN role = 'text' AND lower(t) NOT IN (SELECT token FROM null_tokens WHERE stage = 'sentinel') THEN lower(t) END AS text
+  FROM stripped
+),
+stages AS (
+  SELECT 'typed' AS stage, column_name, source_file, line_no, number, text FROM typed
+  UNION ALL
+  SELECT 'masked', column_name, source_file, line_no, CASE WHEN number BETWEEN min_value AND max_value THEN number END, text
+  FROM typed WHERE role = 'numeric'
+),
+firsts AS (
+  SELECT stage, column_name, number, text, min((source_file, line_no)) AS place FROM stages GROUP BY ALL
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY stage, column_name ORDER BY place) AS rank FROM firsts)
+SELECT stage, column_name, rank::INTEGER AS rank, number, text FROM ranked WHERE rank <= 20"""
+
+
+def _part_text(c: str) -> str:
+    stripped = f"lower(regexp_replace({c}, '^[{_WS}]+|[{_WS}]+$', '', 'g'))"
+    return (
+        f"CASE WHEN {c} NOT IN (SELECT token FROM null_tokens WHERE stage = 'scan') AND {stripped} NOT IN "
+        f"(SELECT token FROM null_tokens WHERE stage = 'sentinel') THEN {stripped} END AS {c}"
+    )
+
+
+_PART_TEXT = ["p_name", "p_brand", "p_type"]
+
+CLEAN_PARTS_LIST_SQL = f"""
+WITH typed AS (
+  SELECT p_partkey, {", ".join(_part_text(c) for c in _PART_TEXT)},
+         CASE WHEN p_size BETWEEN 1 AND 40 THEN p_size::DOUBLE END AS p_size
+  FROM part
+),
+filled AS (
+  SELECT p_partkey, {", ".join(f"coalesce({c}, {_mode(c)}) AS {c}" for c in _PART_TEXT)},
+         coalesce(p_size, (SELECT median(p_size) FROM typed)) AS p_size
+  FROM typed
+)
+SELECT min(p_partkey) AS p_partkey, p_name, p_brand, p_type, p_size FROM filled GROUP BY ALL"""
+
 PROFILE_CLEAN_SURVEY_SQL = CLEAN_ROWS_CTE + f""",
 nums AS (UNPIVOT (SELECT {_NUMERIC} FROM clean) ON {_NUMERIC} INTO NAME column_name VALUE value),
 num_stats AS (

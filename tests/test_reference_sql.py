@@ -11,7 +11,7 @@ import pytest
 
 from scrubjay.plans import analytics, auditing, cleaning, monitoring, profiling, reference_sql, review, streams, versions
 
-TABLES = ["survey_raw", "column_spec", "null_tokens", "binary_codes", "survey_original"]
+TABLES = ["survey_raw", "column_spec", "null_tokens", "binary_codes", "survey_original", "part"]
 
 CASES = [
     ("typed_survey", cleaning.typed_survey, reference_sql.TYPED_SURVEY_SQL, ["record_id"]),
@@ -69,6 +69,8 @@ CASES = [
     ("stream_daily_quality", streams.stream_daily_quality, reference_sql.STREAM_DAILY_QUALITY_SQL, ["answer_day", "column_name"]),
     ("spec_validation", auditing.spec_validation, reference_sql.SPEC_VALIDATION_SQL, ["column_name", "problem"]),
     ("distinct_sample", profiling.distinct_sample, reference_sql.DISTINCT_SAMPLE_SQL, ["column_name", "rank"]),
+    ("cleaned_distinct_sample", profiling.cleaned_distinct_sample, reference_sql.CLEANED_DISTINCT_SAMPLE_SQL, ["stage", "column_name", "rank"]),
+    ("clean_parts_list", cleaning.clean_parts_list, reference_sql.CLEAN_PARTS_LIST_SQL, ["p_partkey"]),
     ("profile_clean_survey", profiling.profile_clean_survey, reference_sql.PROFILE_CLEAN_SURVEY_SQL, ["column_name"]),
     ("near_duplicate_pairs", analytics.near_duplicate_pairs, reference_sql.NEAR_DUPLICATE_PAIRS_SQL, ["NObeyesdad"]),
     ("site_quality_trend", monitoring.site_quality_trend, reference_sql.SITE_QUALITY_TREND_SQL, ["site", "week"]),
