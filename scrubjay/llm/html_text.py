@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from functools import lru_cache
 
 import pyarrow as pa
@@ -69,6 +70,8 @@ class Page:
         self.tags, self.parents, self.hidden, self.in_article, self._said = ["html"], [-1], [False], [False], [SHOWN]
         self.blocks: list[tuple[int, str, int]] = []
         self._open, self._text, self._linked, self._links = [0], [], 0, 0
+        self._open_names: Counter[str] = Counter()
+        self.links: Counter[int] = Counter()
         place = 0
         while match := TAG.search(source, place):
             self._read(source[place : match.start()])
@@ -103,6 +106,7 @@ class Page:
     def _begin(self, name: str, rest: str) -> None:
         if name == "a":
             self._links = 1
+            self.links[self._open[-1]] += 1
         elif name in EMPTY or name in INLINE and not HINT.search(rest):
             self._text.append(" " if name in ("br", "hr") else "")
         else:
@@ -112,9 +116,9 @@ class Page:
             self._links = 0
             top = self.tags[self._open[-1]]
             if top == "p" and name not in INLINE or name in ENDED_BY.get(top, ()):
-                self._open.pop()
+                self._close()
                 if name == "tr" and self.tags[self._open[-1]] == "tr":
-                    self._open.pop()
+                    self._close()
             parent = self._open[-1]
             says = self._says(name, rest)
             self.in_article.append(self.in_article[parent] or name in ARTICLE)
@@ -123,13 +127,19 @@ class Page:
             self.tags.append(name)
             self.parents.append(parent)
             self._open.append(len(self.tags) - 1)
+            self._open_names[name] += 1
+
+    def _close(self) -> str:
+        name = self.tags[self._open.pop()]
+        self._open_names[name] -= 1
+        return name
 
     def _end(self, name: str) -> None:
         if name == "a":
             self._links = 0
-        elif any(self.tags[i] == name for i in self._open[1:]):
+        elif self._open_names[name]:
             self._break()
-            while self.tags[self._open.pop()] != name:
+            while self._close() != name:
                 pass
 
     def _says(self, name: str, rest: str) -> int:
@@ -176,7 +186,8 @@ def main_text(source: str | None) -> str:
 
     Every block gives points for its length and commas to its parent, half as many to the next ancestor and
     less to those above; the points of an element shrink by the share of its text that is links. The best
-    element wins, or the article element that holds it, together with siblings that look alike.
+    element wins, or the article element that holds it, together with siblings that look alike. Lists and boxes made of
+    links are left out; inside an article element only if the links are short, as in a menu, and not references.
     """
     page = Page(source or "")
     n = len(page.tags)
@@ -210,11 +221,16 @@ def main_text(source: str | None) -> str:
         for i in range(1, n):
             if page.parents[i] == page.parents[article] and density[i] < 0.25 and length[i]:
                 kept[i] = kept[i] or page.tags[i] in ("p", "h1", "h2", "h3", "pre", "blockquote") or score[i] >= 0.2 * score[best]
+    links = [page.links[i] for i in range(n)]
+    for i in range(n - 1, 0, -1):
+        links[page.parents[i]] += links[i]
+    explicit = page.tags[article] in ARTICLE
     dropped = [False] * n
     for i in range(1, n):
         above = page.parents[i]
         kept[i] = kept[i] or kept[above]
-        dropped[i] = dropped[above] or i != article and page.tags[i] in ("ul", "ol", "div", "section", "table") and density[i] > 0.7
+        menu = not explicit or links[i] > 1 and linked[i] < SHORTEST * links[i]
+        dropped[i] = dropped[above] or i != article and menu and page.tags[i] in ("ul", "ol", "div", "section", "table") and density[i] > 0.7
     return "\n".join(text for node, text, _ in page.blocks if kept[node] and not dropped[node])
 
 

@@ -69,6 +69,20 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert [r["text"] for r in extract_main_text(odd).collect()] == ["", "", "a < b", "", ""]
 
 
+def test_main_text_keeps_linked_text_of_articles():
+    text = "The first, long paragraph of the article, with commas."
+    reference = "A. Writer, On the habits of jays, 2004"
+    listed = f'<ul><li><a href="/1">{reference}</a><li><a href="/2">{reference}</a></ul>'
+    menu = '<ul><li><a href="/">Home</a><li><a href="/n">News</a><li><a href="/m">More</a></ul>'
+    sentence = '<div><a href="/3">Read all of it here.</a></div>'
+    assert main_text(f"<article><p>{text}</p>{listed}{menu}{sentence}</article>") == f"{text}\n{reference}\n{reference}\nRead all of it here."
+
+
+def test_main_text_of_deeply_nested_pages_takes_time_in_proportion():
+    # 50,000 open elements and as many end tags without a start took minutes when each looked through all open elements.
+    assert main_text("<div>" * 50000 + "x" + "</p>" * 50000) == "x"
+
+
 def test_main_text_keeps_articles_in_elements_named_like_furniture():
     text = "The first, long paragraph of the article, with commas."
     body = f"<p>{text}</p><p>{text}</p>"
