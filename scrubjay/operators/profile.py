@@ -139,13 +139,14 @@ def head_rows(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
 def first_appearances(cells: DataFrame, groups: list[str], values: list[str], order: list[str], k: int) -> DataFrame:
     """The first ``k`` distinct ``values`` of each group by first appearance, with their ``rank``; null is a value.
 
-    Values are combined before each shuffle, first within all order columns but
-    the last, so that the bulk of the rows passes through a hash aggregate.
-    Each task then passes on no more than its first ``k`` values of a group.
+    The first ``k`` values are found within all order columns but the last (in
+    each file, say), where a hash aggregate takes in the bulk of the rows.  Any
+    value among the first ``k`` overall is one of them where it first appears.
     """
     *lead, last = order
     nearest = cells.groupBy(*groups, *values, *lead).agg(F.min(last).alias(last))
-    firsts = nearest.groupBy(*groups, *values).agg(F.min(F.struct(*order)).alias("_first"))
+    ranked = nearest.withColumn("rank", F.row_number().over(Window.partitionBy(*groups, *lead).orderBy(last)))
+    firsts = ranked.where(F.col("rank") <= k).groupBy(*groups, *values).agg(F.min(F.struct(*order)).alias("_first"))
     ranked = firsts.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy("_first")))
     return ranked.where(F.col("rank") <= k).drop("_first")
 
