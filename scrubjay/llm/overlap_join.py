@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from .arrow_text import text_slices
-from .count_tree import CountTree
+from .count_tree import AT_ONCE, CountTree
 from .links import DEALT, components, confirmed
 from .shingles import digest, shingle_sets
 
@@ -17,6 +17,8 @@ from .shingles import digest, shingle_sets
 GROUPS = 128
 #: Counters that tell common shingles from rare ones, and how many of them are added up at a time.
 COUNTERS, BLOCK = 1 << 18, 1 << 12
+#: Earlier buckets that a text names in a bucket, so that a pair which met in one of them isn't given again.
+EARLIER = 16
 
 
 def counter(shingles: np.ndarray) -> np.ndarray:
@@ -84,16 +86,28 @@ def buckets(sets: DataFrame) -> DataFrame:
     return met.join(chosen.select("key").hint("merge"), "key", "left_semi")
 
 
+def met_earlier(visitors: np.ndarray, given: np.ndarray, members: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """For each pair whether its two texts name the same earlier bucket."""
+    met = np.zeros(len(given), bool)
+    for start in range(0, len(given), AT_ONCE):
+        part = slice(start, start + AT_ONCE)
+        met[part] = (visitors[given[part]][:, :, None] == members[near[part]][:, None, :]).any(axis=(1, 2))
+    return met
+
+
 def search_buckets(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs that may share percent of their union, of a visitor and a text of another class in the same bucket.
 
     rows: key, size, number, class and counts, and visits, true for texts that are compared with the whole bucket. The texts of
-    a bucket are dealt to trees of bounded size, and its visitors go to each of them.
+    a bucket are dealt to trees of bounded size, and its visitors go to each of them. Pairs that share one of the
+    EARLIER keys in earlier, if there is such a column, are left to that bucket.
     """
+    if "earlier" not in rows.columns:
+        rows = rows.withColumn("earlier", F.array_repeat("number", EARLIER))
     parts = F.ceil(F.col("size") / DEALT)
     homes = rows.withColumn("part", F.pmod(F.xxhash64("number"), parts)).withColumn("visits", F.lit(False))
     visitors = rows.where("visits").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-    dealt = homes.unionByName(visitors).select(F.xxhash64("key", "part").alias("bucket"), "visits", "number", "class", "counts")
+    dealt = homes.unionByName(visitors).select(F.xxhash64("key", "part").alias("bucket"), "visits", "number", "class", "counts", "earlier")
 
     def search(batches):
         bucket, held, tree = None, [], None
@@ -102,6 +116,7 @@ def search_buckets(rows: DataFrame, percent: int) -> DataFrame:
             visits = batch.column("visits").to_numpy(zero_copy_only=False)
             ids, classes = batch.column("number").to_numpy(), batch.column("class").to_numpy()
             counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.int32).reshape(-1, GROUPS)
+            earlier = batch.column("earlier").flatten().to_numpy().reshape(-1, EARLIER)
             cuts = np.flatnonzero((np.diff(names) != 0) | (np.diff(visits.astype(np.int8)) != 0)) + 1
             found = []
             for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(names)], strict=True):
@@ -109,14 +124,16 @@ def search_buckets(rows: DataFrame, percent: int) -> DataFrame:
                     continue
                 if names[start] != bucket:
                     bucket, held, tree = names[start], [], None
-                part = ids[start:end], counts[start:end], classes[start:end]
+                part = ids[start:end], counts[start:end], classes[start:end], earlier[start:end]
                 if not visits[start]:
                     held.append(part)
                     continue
                 if tree is None:
-                    members, vectors, labels = (np.concatenate(column) for column in zip(*held, strict=True))
+                    members, vectors, labels, known = (np.concatenate(column) for column in zip(*held, strict=True))
                     tree = CountTree(vectors, labels, percent)
                 given, near = tree.search(part[1], part[2])
+                new = ~met_earlier(part[3], given, known, near)
+                given, near = given[new], near[new]
                 found.append(np.stack([part[0][given], members[near]]))
             pairs = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
             pairs = np.unique(np.sort(pairs, axis=0), axis=1)
@@ -135,10 +152,17 @@ def first_guesses(met: DataFrame) -> DataFrame:
 
 
 def still_apart(met: DataFrame) -> DataFrame:
-    """The buckets that hold several classes; all texts outside a bucket's largest class are to visit the whole bucket."""
+    """The buckets that hold several classes; all texts outside a bucket's largest class are to visit the whole bucket.
+
+    Each text names the buckets just before, in the order of keys. Two texts of different classes are compared in every
+    bucket they share, so their pair is sure to come from the first.
+    """
     counts = met.groupBy("key", "class").agg(F.count("*").alias("n"))
     largest = counts.groupBy("key").agg(F.max(F.struct("n", "class"))["class"].alias("largest"), F.count("*").alias("classes")).where("classes > 1")
-    return met.join(largest.hint("merge"), "key").withColumn("visits", F.col("class") != F.col("largest")).drop("largest", "classes")
+    mixed = met.join(largest.hint("merge"), "key").withColumn("visits", F.col("class") != F.col("largest")).drop("largest", "classes")
+    before = F.collect_list("key").over(Window.partitionBy("number").orderBy("key").rowsBetween(-EARLIER, -1))
+    # A text's own number, which no other text names, fills the free places.
+    return mixed.withColumn("earlier", F.slice(F.concat(before, F.array_repeat("number", EARLIER)), 1, EARLIER))
 
 
 def all_links(sets: DataFrame, texts: DataFrame, words: int, percent: int, known: DataFrame | None = None) -> DataFrame:
