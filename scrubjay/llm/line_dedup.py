@@ -44,8 +44,11 @@ def shared_line_bitmaps(docs: DataFrame, id_column: str = "doc_id", text_column:
     hashed = keyed.select(F.xxhash64("key").alias("h"), F.hash("key").alias("g"), "doc", "text_hash", "place", F.pmod(F.xxhash64("doc"), F.lit(DEALT)).alias("part"))
     in_order = Window.partitionBy("h", "g", "part").orderBy(F.desc("doc"), "place")
     streamed = hashed.repartitionByRange("h", "part").withColumn("opens", F.coalesce(F.lag("doc").over(in_order) != F.col("doc"), F.lit(True)))
-    shared = streamed.groupBy("h", "g").agg(F.count_if("opens").alias("holders"), F.max("doc").alias("keeper")).where(F.col("holders") >= min_docs)
-    lost = hashed.drop("part").join(shared, ["h", "g"]).where(F.col("doc") < F.col("keeper"))
+    parts = streamed.groupBy("h", "g", "part").agg(F.count_if("opens").alias("holders"), F.max("doc").alias("keeper"))
+    # Each line has one row per part here, and meets its places part by part, so that no task gets all copies of a line.
+    line = Window.partitionBy("h", "g")
+    shared = parts.select("h", "g", "part", F.sum("holders").over(line).alias("holders"), F.max("keeper").over(line).alias("keeper")).where(F.col("holders") >= min_docs)
+    lost = hashed.join(shared, ["h", "g", "part"]).where(F.col("doc") < F.col("keeper"))
     places = lost.groupBy("doc", "text_hash").agg(F.sort_array(F.collect_set("place")).alias("lost"))
     before = F.concat(F.array(F.lit(-1)), F.slice("lost", F.lit(1), F.size("lost") - 1))
     return places.select(F.col("doc").alias(id_column), "text_hash", F.zip_with("lost", before, lambda a, b: a - b - 1).alias("gaps"))
