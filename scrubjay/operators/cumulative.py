@@ -1,33 +1,27 @@
 """Fill values as of every day: exact medians and modes over all values up to that day.
 
-``cumulative_medians`` answers, for every (column, day), the exact median of
-the values whose day is on or before it, for all days in the same few jobs:
-
-* brackets are value ranges shared by all days; each round splits every open
-  bracket into ``buckets`` equal-width cells and counts values per (cell,
-  value day) in one distributed pass;
-* an as-of window turns those counts into, for every target day, the count of
-  values up to that day in each cell, and a prefix over cells finds the cell
-  holding the wanted rank; the cell's actual value range is the next bracket,
-  shared by every day that lands in the same cell;
-* a target is closed once its bracket holds at most ``gather`` values in all,
-  or a single value; the last step ranks those few values per target.
-
-Every window is bounded by the number of days or of cells, never by the
-number of rows, and a hot value only ends narrowing early (single value).
-
-``cumulative_modes`` keeps, per (column, value), the running count over days;
-the mode as of a day is the smallest (-count, value) over all earlier updates,
-a running minimum over days.
+Both functions take counted values, so that counts stored per day give the
+fill values of a new day without the answers behind them:
+
+* :func:`cumulative_medians` puts the values in order over many parts.  Sums
+  per part and day, added up over days and then over parts, tell which part
+  holds the middle of each day's values; only these parts are looked into.
+* :func:`cumulative_modes` keeps, per value, the running count over days.  The
+  mode as of a day is the smallest (-count, value) over all earlier updates,
+  a running minimum over days.
+
+Windows run over days or parts, never over rows.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .quantiles import _lerp, join_keys
+from .quantiles import _lerp
 
 UP_TO_NOW = (Window.unboundedPreceding, Window.currentRow)
 
@@ -37,122 +31,77 @@ def day_grid(days: DataFrame, names: list[str]) -> DataFrame:
     return days.select("day", F.explode(F.array(*[F.lit(n) for n in names])).alias("column_name"))
 
 
+def _counted(values: DataFrame, *more) -> DataFrame:
+    """``column_name, day, value, cnt`` with each value once per day; rows without a ``cnt`` count once."""
+    rows = F.sum("cnt") if "cnt" in values.columns else F.count(F.lit(1))
+    return values.where(F.col("value").isNotNull()).groupBy("column_name", "day", "value").agg(rows.alias("cnt"), *more)
+
+
 def cumulative_modes(values: DataFrame, days: DataFrame, names: list[str]) -> DataFrame:
-    """``column_name, day, mode, frequency`` over all non-null values up to each day.
+    """``column_name, day, mode, frequency`` over all non-null values up to each of ``days``.
 
-    ``values`` holds ``column_name, day, value`` (string) and ``num`` (numeric
-    tie order or null).  The smallest value wins a tie; null before any value.
+    ``values`` holds ``column_name, day, value`` (string), ``num`` (numeric tie
+    order or null) and optionally ``cnt``, the rows that each stands for.  The
+    smallest value wins a tie; null before any value.
     """
-    counts = (
-        values.where(F.col("value").isNotNull())
-        .groupBy("column_name", "value", "day")
-        .agg(F.count(F.lit(1)).alias("cnt"), F.first("num", ignorenulls=True).alias("num"))
-    )
+    counts = _counted(values, F.first("num", ignorenulls=True).alias("num"))
     per_value = Window.partitionBy("column_name", "value").orderBy("day").rowsBetween(*UP_TO_NOW)
-    cum = counts.withColumn("cum", F.sum("cnt").over(per_value))
-    best_today = cum.groupBy("column_name", "day").agg(
-        F.min(F.struct((-F.col("cum")).alias("neg"), F.col("num"), F.col("value"))).alias("best")
-    )
-    grid = join_keys(day_grid(days, names), best_today, ["column_name", "day"], "left")
-    running = Window.partitionBy("column_name").orderBy("day").rowsBetween(*UP_TO_NOW)
-    out = grid.withColumn("run", F.min("best").over(running))
-    return out.select("column_name", "day", F.col("run.value").alias("mode"), (-F.col("run.neg")).alias("frequency"))
-
-
-def cumulative_medians(
-    values: DataFrame, days: DataFrame, names: list[str], buckets: int = 64, gather: int = 64
-) -> DataFrame:
-    """``column_name, day, n, median`` over all values up to each day; rows only where n > 0.
-
-    ``values`` holds ``column_name, day, value`` (double); nulls and NaN are ignored.
+    best = F.min(F.struct((-F.col("cum")).alias("neg"), F.col("num"), F.col("value"))).alias("best")
+    updates = counts.withColumn("cum", F.sum("cnt").over(per_value)).groupBy("column_name", "day").agg(best)
+    asked = day_grid(days, names).withColumn("asked", F.lit(True))
+    running = Window.partitionBy("column_name").orderBy("day", "asked").rowsBetween(*UP_TO_NOW)
+    seen = updates.withColumn("asked", F.lit(False)).unionByName(asked, allowMissingColumns=True).withColumn("run", F.min("best").over(running))
+    return seen.where("asked").select("column_name", "day", F.col("run.value").alias("mode"), (-F.col("run.neg")).alias("frequency"))
+
+
+def _middle_values(held: pa.Table, asked: pa.Table) -> pa.Table:
+    """The values at the places ``low`` and ``high`` as of each asked day, null where another part holds them."""
+    values, codes = np.unique(held.column("value").to_numpy(), return_inverse=True)
+    days, counts = held.column("day").cast(pa.int32()).to_numpy(), held.column("cnt").to_numpy()
+    in_order = np.argsort(days, kind="stable")
+    asked = asked.sort_by("day")
+    ends = np.searchsorted(days[in_order], asked.column("day").cast(pa.int32()).to_numpy(), side="right")
+    places = {name: asked.column(name).to_numpy() - asked.column("before").to_numpy() for name in ("low", "high")}
+    found = {name: np.full(len(ends), np.nan) for name in places}
+    rows, start = np.zeros(len(values), np.int64), 0
+    for i, end in enumerate(ends):
+        np.add.at(rows, codes[in_order[start:end]], counts[in_order[start:end]])
+        start = end
+        upto = np.cumsum(rows)
+        for name, place in places.items():
+            if 0 <= place[i] < upto[-1]:
+                found[name][i] = values[np.searchsorted(upto, place[i], side="right")]
+    columns = [asked.column("column_name"), asked.column("day"), asked.column("n"), *(pa.array(found[name], from_pandas=True) for name in places)]
+    return pa.table(columns, names=["column_name", "day", "n", "low", "high"])
+
+
+def cumulative_medians(values: DataFrame, days: DataFrame, names: list[str]) -> DataFrame:
+    """``column_name, day, n, median`` over all values up to each of ``days``; rows only where n > 0.
+
+    ``values`` holds ``column_name, day, value`` (double) and optionally
+    ``cnt``, the rows that each stands for; nulls and NaN are ignored.
     """
-    vals = values.select("column_name", "day", F.col("value").cast("double").alias("value")).where(
-        F.col("value").isNotNull() & ~F.isnan("value")
-    )
-    per_day = vals.groupBy("column_name", "day").agg(F.count(F.lit(1)).alias("n_day"))
-    grid = join_keys(day_grid(days, names), per_day, ["column_name", "day"], "left")
-    running = Window.partitionBy("column_name").orderBy("day").rowsBetween(*UP_TO_NOW)
-    grid = grid.withColumn("n", F.sum(F.coalesce(F.col("n_day"), F.lit(0))).over(running)).where(F.col("n") > 0)
-    glob = vals.groupBy("column_name").agg(
-        F.min("value").alias("lo"), F.max("value").alias("hi"), F.count(F.lit(1)).alias("total")
-    )
-    pos = F.lit(0.5) * (F.col("n") - 1)
-    t = join_keys(grid.select("column_name", "day", "n"), glob, ["column_name"])
-    t = t.withColumn("k0", F.floor(pos).cast("long")).withColumn("frac", pos - F.col("k0"))
-    t = t.withColumn("k1", F.least(F.col("k0") + 1, F.col("n") - 1))
-    ranks = F.array(
-        F.struct(F.lit(0).alias("which"), F.col("k0").alias("r")), F.struct(F.lit(1).alias("which"), F.col("k1").alias("r"))
-    )
-    state = t.select(
-        "column_name", "day", "n", "frac", "lo", "hi", F.explode(ranks).alias("_w"),
-        F.lit(0).cast("long").alias("below"),
-        ((F.col("total") <= gather) | (F.col("lo") == F.col("hi"))).alias("done"),
-    ).select("column_name", "day", "n", "frac", "_w.which", "_w.r", "lo", "hi", "below", "done")
-    state = cut_lineage(state)
-    # A bracket's ends fall into different buckets, so every round narrows it.
-    while not state.where(~F.col("done")).isEmpty():
-        state = cut_lineage(_narrow_round(vals, state, buckets, gather))
-    return _gather(vals, state)
-
-
-def _narrow_round(vals: DataFrame, state: DataFrame, buckets: int, gather: int) -> DataFrame:
-    active = state.where(~F.col("done"))
-    closed = state.where(F.col("done"))
-    br = ["column_name", "lo", "hi"]
-    brackets = active.select(*br).distinct()
-    width = F.col("hi") - F.col("lo")
-    cell = F.least(F.floor((F.col("value") - F.col("lo")) / width * buckets), F.lit(buckets - 1)).cast("int")
-    hist = (
-        join_keys(vals, brackets, ["column_name"])
-        .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-        .groupBy(*br, cell.alias("cell"), "day")
-        .agg(F.count(F.lit(1)).alias("cnt"), F.min("value").alias("c_lo"), F.max("value").alias("c_hi"))
-    ).persist()
-    cells = hist.groupBy(*br, "cell").agg(
-        F.sum("cnt").alias("cell_all"), F.min("c_lo").alias("cell_lo"), F.max("c_hi").alias("cell_hi")
-    )
-    # As of each target day: the count of values up to that day in every cell.
-    asks = active.select(*br, "day").distinct().select(
-        *br, "day", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("cell"),
-        F.lit(None).cast("long").alias("cnt"), F.lit(1).alias("ask"),
-    )
-    events = hist.select(*br, "cell", "day", "cnt", F.lit(0).alias("ask"))
-    w = Window.partitionBy(*br, "cell").orderBy("day", "ask").rowsBetween(*UP_TO_NOW)
-    asof = (
-        events.unionByName(asks)
-        .withColumn("cum", F.sum(F.coalesce(F.col("cnt"), F.lit(0))).over(w))
-        .where(F.col("ask") == 1)
-    )
-    w2 = Window.partitionBy(*br, "day").orderBy("cell").rowsBetween(*UP_TO_NOW)
-    asof = asof.withColumn("pre", F.sum("cum").over(w2)).select(*br, "day", "cell", "cum", "pre")
-    picked = join_keys(active, asof, [*br, "day"]).where(
-        (F.col("below") + F.col("pre") - F.col("cum") <= F.col("r")) & (F.col("r") < F.col("below") + F.col("pre"))
-    )
-    picked = join_keys(picked, cells, [*br, "cell"])
-    narrowed = picked.select(
-        "column_name", "day", "n", "frac", "which", "r",
-        F.col("cell_lo").alias("lo"), F.col("cell_hi").alias("hi"),
-        (F.col("below") + F.col("pre") - F.col("cum")).alias("below"),
-        ((F.col("cell_all") <= gather) | (F.col("cell_lo") == F.col("cell_hi"))).alias("done"),
-    )
-    return closed.unionByName(narrowed)
-
-
-def _gather(vals: DataFrame, state: DataFrame) -> DataFrame:
-    """Read each target's order statistic from its closed bracket."""
-    single = state.where(F.col("lo") == F.col("hi")).select("column_name", "day", "n", "frac", "which", F.col("lo").alias("v"))
-    multi = state.where(F.col("lo") < F.col("hi")).withColumnRenamed("day", "as_of")
-    cand = join_keys(vals, multi, ["column_name"]).where(
-        (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")) & (F.col("day") <= F.col("as_of"))
-    )
-    w = Window.partitionBy("column_name", "as_of", "which").orderBy("value")
-    picked = (
-        cand.withColumn("_rk", F.row_number().over(w) - 1)
-        .where(F.col("_rk") == F.col("r") - F.col("below"))
-        .select("column_name", F.col("as_of").alias("day"), "n", "frac", "which", F.col("value").alias("v"))
-    )
-    both = single.unionByName(picked)
-    out = both.groupBy("column_name", "day", "n", "frac").agg(
-        F.max(F.when(F.col("which") == 0, F.col("v"))).alias("v0"), F.max(F.when(F.col("which") == 1, F.col("v"))).alias("v1")
+    counts = _counted(values.withColumn("value", F.nanvl(F.col("value").cast("double"), F.lit(None))))
+    # The part is stored with each value, so that a task run again cannot change it.
+    placed = cut_lineage(counts.repartitionByRange("column_name", "value").withColumn("part", F.spark_partition_id()))
+    sums = placed.groupBy("column_name", "part", "day").agg(F.sum("cnt").alias("cnt")).withColumn("asked", F.lit(False))
+    parts = placed.select("column_name", "part").distinct()
+    asked = day_grid(days, names).join(parts, "column_name").withColumns({"cnt": F.lit(0).cast("long"), "asked": F.lit(True)})
+    over_days = Window.partitionBy("column_name", "part").orderBy("day", "asked").rowsBetween(*UP_TO_NOW)
+    held = sums.unionByName(asked).withColumn("held", F.sum("cnt").over(over_days)).where("asked")
+    of_day = Window.partitionBy("column_name", "day")
+    totals = held.select(
+        "column_name", "part", "day", "held",
+        F.sum("held").over(of_day).alias("n"),
+        (F.sum("held").over(of_day.orderBy("part")) - F.col("held")).alias("before"),
     )
-    return out.select("column_name", "day", "n", _lerp(F.col("v0"), F.col("v1"), F.col("frac")).alias("median"))
+    middle = (F.col("n") - 1) / 2
+    places = totals.withColumns({"low": F.floor(middle), "high": F.ceil(middle)})
+    wanted = places.where((F.col("n") > 0) & (F.col("high") >= F.col("before")) & (F.col("low") < F.col("before") + F.col("held"))).drop("held")
+    wanted = cut_lineage(wanted)
+    keys = ["column_name", "part"]
+    within = placed.join(wanted.select(*keys).distinct(), keys, "left_semi").groupBy(*keys)
+    schema = "column_name string, day date, n long, low double, high double"
+    found = within.cogroup(wanted.groupBy(*keys)).applyInArrow(_middle_values, schema)
+    ends = found.groupBy("column_name", "day", "n").agg(F.max("low").alias("low"), F.max("high").alias("high"))
+    return ends.select("column_name", "day", "n", _lerp(F.col("low"), F.col("high"), F.lit(0.5)).alias("median"))

@@ -871,3 +871,34 @@ SELECT site, (count(*) FILTER (WHERE late))::BIGINT AS late_records, coalesce(su
   (count(*) FILTER (WHERE NOT late))::BIGINT AS on_time_records, coalesce(sum(invalid) FILTER (WHERE NOT late), 0)::BIGINT AS on_time_invalid,
   sum(invalid) FILTER (WHERE NOT late) / (17 * count(*) FILTER (WHERE NOT late)) AS on_time_share
 FROM lags GROUP BY site"""
+
+# Every answer with its day of receipt, joined with each day on or after it.
+DAILY_FILL_VALUES_SQL = TYPED_RECORDS_CTE + f""",
+days AS (SELECT DISTINCT CAST(received_at AS DATE) AS batch_day FROM typed),
+given AS (
+  SELECT CAST(received_at AS DATE) AS day, column_name, number, CAST(NULL AS VARCHAR) AS text
+  FROM (UNPIVOT (SELECT received_at, {_NUMERIC} FROM typed) ON {_NUMERIC} INTO NAME column_name VALUE number)
+  UNION ALL
+  SELECT CAST(received_at AS DATE), column_name, CAST(code AS DOUBLE), NULL
+  FROM (UNPIVOT (SELECT received_at, {_BINARY} FROM typed) ON {_BINARY} INTO NAME column_name VALUE code)
+  UNION ALL
+  SELECT CAST(received_at AS DATE), column_name, NULL, text
+  FROM (UNPIVOT (SELECT received_at, {_TEXT} FROM typed) ON {_TEXT} INTO NAME column_name VALUE text)
+),
+so_far AS (
+  SELECT batch_day, column_name, count(*) AS values_so_far, count(*) FILTER (day = batch_day) AS day_values, median(number) AS middle
+  FROM days JOIN given ON day <= batch_day GROUP BY batch_day, column_name
+),
+modes AS (
+  SELECT batch_day, column_name, number, text
+  FROM days JOIN given ON day <= batch_day JOIN column_spec USING (column_name)
+  WHERE role <> 'numeric'
+  GROUP BY batch_day, column_name, number, text
+  QUALIFY row_number() OVER (PARTITION BY batch_day, column_name ORDER BY count(*) DESC, number, text) = 1
+)
+SELECT batch_day, column_name, coalesce(day_values, 0) AS day_values, coalesce(values_so_far, 0) AS values_so_far,
+       CASE WHEN role = 'numeric' THEN middle ELSE number END AS number, text
+FROM days CROSS JOIN column_spec
+LEFT JOIN so_far USING (batch_day, column_name) LEFT JOIN modes USING (batch_day, column_name)
+WHERE role <> 'drop'
+"""

@@ -9,8 +9,15 @@ import pytest
 from scrubjay.operators.cumulative import cumulative_medians, cumulative_modes
 
 
-@pytest.mark.parametrize("buckets,gather", [(64, 64), (4, 3)])
-def test_cumulative_medians_match_brute_force(spark, buckets, gather):
+@pytest.fixture(params=["coalesced", "apart"])
+def parts(request, spark):
+    """Small parts of the ordered values, joined to one or left apart."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", request.param == "coalesced")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_cumulative_medians_match_brute_force(spark, parts):
     rng = np.random.default_rng(5)
     base = dt.date(2025, 1, 1)
     rows = []
@@ -24,7 +31,7 @@ def test_cumulative_medians_match_brute_force(spark, buckets, gather):
             rows.append(("c", base + dt.timedelta(days=d), float(d * 10)))
     df = spark.createDataFrame(rows, "column_name string, day date, value double")
     days = spark.createDataFrame([(base + dt.timedelta(days=d),) for d in range(12)], "day date")
-    got = {(r["column_name"], r["day"]): r["median"] for r in cumulative_medians(df, days, ["a", "b", "c"], buckets, gather).collect()}
+    got = {(r["column_name"], r["day"]): r["median"] for r in cumulative_medians(df, days, ["a", "b", "c"]).collect()}
     for col in ["a", "b", "c"]:
         for d in range(12):
             day = base + dt.timedelta(days=d)
@@ -111,3 +118,33 @@ def test_incremental_clean_matches_day_by_day_replay_and_resumes(spark, sf0001):
                 assert a == pytest.approx(b, rel=1e-12), c
             else:
                 assert a == b, c
+
+
+def test_stored_counts_give_new_days_without_older_answers(spark, sf001, tmp_path):
+    from scrubjay.operators.impute import fit_fills
+    from scrubjay.plans import incremental, pipeline
+    from scrubjay.sources.tables import SurveyInput
+
+    inp = incremental.stored_survey(spark, sf001)
+    spec, day = inp.spec, F.to_date("received_at")
+    inp = SurveyInput(inp.raw.where(day < "2025-01-20"), spec)
+    days = sorted(r[0] for r in inp.raw.select(day).distinct().collect())
+    cut = days[len(days) // 2]
+
+    def rows(df):
+        return {(r["batch_day"], r["column_name"]): tuple(r)[2:] for r in df.collect()}
+
+    at_once = rows(incremental.daily_fills(inp, str(tmp_path / "once")))
+    early = rows(incremental.daily_fills(SurveyInput(inp.raw.where(day <= F.lit(cut)), spec), str(tmp_path / "steps")))
+    assert early == {k: v for k, v in at_once.items() if k[0] <= cut}
+    # Older answers are gone by now, so only their counts can tell.
+    late = SurveyInput(inp.raw.where(day >= F.lit(cut)), spec)
+    for _ in range(2):
+        assert rows(incremental.daily_fills(late, str(tmp_path / "steps"))) == at_once
+    assert set(at_once) == {(d, c) for d in days for c in spec.kept}
+    typed = pipeline.typed_records(inp)
+    fills = fit_fills(typed, spec)
+    counts = typed.agg(*[F.count(c).alias(c) for c in spec.kept]).first()
+    for c in spec.kept:
+        _, so_far, number, text = at_once[days[-1], c]
+        assert (so_far, text if c in spec.text else number) == (counts[c], fills[c])

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from scrubjay.plans import analytics, auditing, cleaning, monitoring, profiling, reference_sql, review, streams, versions
+from scrubjay.plans import analytics, auditing, cleaning, incremental, monitoring, profiling, reference_sql, review, streams, versions
 
 TABLES = ["survey_raw", "column_spec", "null_tokens", "binary_codes", "survey_original", "part"]
 
@@ -81,6 +81,7 @@ CASES = [
     ("suspect_level_labels", review.suspect_level_labels, reference_sql.SUSPECT_LEVEL_LABELS_SQL, ["record_id"]),
     ("late_answer_quality", monitoring.late_answer_quality, reference_sql.LATE_ANSWER_QUALITY_SQL, ["site"]),
     ("fill_value_drift", monitoring.fill_value_drift, reference_sql.FILL_VALUE_DRIFT_SQL, ["month", "column_name"]),
+    ("daily_fill_values", incremental.daily_fill_values, reference_sql.DAILY_FILL_VALUES_SQL, ["batch_day", "column_name"]),
 ]
 
 
