@@ -26,14 +26,17 @@ LATE_HOURS = 48
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder``; timestamps become session timestamps."""
-    pattern = f"{name}*.parquet"
+    """Stream the Parquet files of table ``name`` in ``folder``; timestamps become session timestamps.
+
+    The table may be files named after it, folders of part files, or both.
+    """
+    files = f"{folder.rstrip('/')}/{name}*.parquet"
     # The declared schema is that of the table's files already landed.
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    schema = spark.read.parquet(files).schema
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    df = reader.parquet(folder)
+    df = reader.parquet(files)
     casts = {f.name: F.col(f.name).cast("timestamp") for f in schema.fields if isinstance(f.dataType, T.TimestampNTZType)}
     return df.withColumns(casts) if casts else df
 
