@@ -23,3 +23,7 @@ def same_rows(got, want):
 
 def test_daily_quality_reads_a_folder_of_part_files(spark, sf0001, parts):
     same_rows(streams.stream_daily_quality(spark, parts), streams.stream_daily_quality(spark, sf0001))
+
+
+def test_ingest_reads_a_folder_of_part_files(spark, sf0001, parts):
+    same_rows(streams.stream_ingest_survey(spark, parts), streams.stream_ingest_survey(spark, sf0001))
