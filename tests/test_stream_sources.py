@@ -27,3 +27,7 @@ def test_daily_quality_reads_a_folder_of_part_files(spark, sf0001, parts):
 
 def test_ingest_reads_a_folder_of_part_files(spark, sf0001, parts):
     same_rows(streams.stream_ingest_survey(spark, parts), streams.stream_ingest_survey(spark, sf0001))
+
+
+def test_late_responses_read_a_folder_of_part_files(spark, sf0001, parts):
+    same_rows(streams.stream_late_responses(spark, parts), streams.stream_late_responses(spark, sf0001))
