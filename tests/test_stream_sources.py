@@ -31,3 +31,7 @@ def test_ingest_reads_a_folder_of_part_files(spark, sf0001, parts):
 
 def test_late_responses_read_a_folder_of_part_files(spark, sf0001, parts):
     same_rows(streams.stream_late_responses(spark, parts), streams.stream_late_responses(spark, sf0001))
+
+
+def test_typing_reads_a_folder_of_part_files(spark, sf0001, parts):
+    same_rows(streams.stream_typed_survey(spark, parts), streams.stream_typed_survey(spark, sf0001))
