@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -279,51 +280,40 @@ HEAVY_FLOOR = 0.005
 
 
 def _local_heavy(names: list[str], error: float):
-    """Per task: every value whose count in the task exceeds ``error`` times the task's rows.
+    """Per batch of rows: every value whose count in the batch exceeds ``error`` times its rows.
 
-    Summing these local counts over tasks under-counts each value by less than
-    ``error`` times the total rows, the classic frequent-items bound.
+    Summing these counts over all batches under-counts each value by at most
+    ``error`` times the total rows, the classic frequent-items bound, and no
+    task holds more than one batch, however many values there are.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, pd.Series] = {}
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            for c in names:
-                vc = pdf[c].value_counts(dropna=False)
-                counts[c] = vc if c not in counts else counts[c].add(vc, fill_value=0)
-        out = [pd.DataFrame({"column_name": [None], "value": [None], "is_null": [False], "cnt": [rows]})]
-        for c, vc in counts.items():
-            keep = vc[vc > error * rows]
-            vals = keep.index.tolist()
-            out.append(
-                pd.DataFrame(
-                    {
-                        "column_name": c,
-                        "value": [None if (v is None or v != v) else v for v in vals],
-                        "is_null": [v is None or v != v for v in vals],
-                        "cnt": keep.values.astype("int64"),
-                    }
-                )
-            )
-        yield pd.concat(out, ignore_index=True)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(None, None, False, batch.num_rows)]
+            for name, cells_ in zip(names, batch.columns, strict=True):
+                values, counts = pc.value_counts(cells_).flatten()
+                heavy = pc.greater(counts, error * batch.num_rows)
+                pairs = zip(values.filter(heavy).to_pylist(), counts.filter(heavy).to_pylist(), strict=True)
+                found += [(name, value, value is None, count) for value, count in pairs]
+            types = pa.string(), pa.string(), pa.bool_(), pa.int64()
+            columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, names=["column_name", "value", "is_null", "cnt"])
 
     return run
 
 
 def approx_top_values(spark: SparkSession, folder: str, k: int = TOP_VALUES) -> DataFrame:
-    """The most frequent raw spellings of every survey column, from per-task frequent items.
+    """The most frequent raw spellings of every survey column, from frequent items per batch of rows.
 
     Estimates are within 0.1 % of the records of the true counts; values above
-    1 % always appear and values below 0.5 % never do.  Only per-task frequent
-    items are shuffled.
+    1 % always appear and values below 0.5 % never do.  Only the frequent items
+    of each batch are shuffled.
     """
     inp = load_survey(spark, folder)
     spec = inp.spec
     rec = pipeline.unique_records(inp, spec.survey).select(*spec.survey)
     schema = "column_name string, value string, is_null boolean, cnt long"
-    local = rec.mapInPandas(_local_heavy(spec.survey, HEAVY_ERROR), schema)
+    local = rec.mapInArrow(_local_heavy(spec.survey, HEAVY_ERROR), schema)
     est = local.groupBy("column_name", "value", "is_null").agg(F.sum("cnt").alias("est_count"))
     est = est.persist()
     total = est.where(F.col("column_name").isNull()).agg(F.sum("est_count")).first()[0] or 0

@@ -3,6 +3,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from scrubjay.operators import profile
@@ -39,6 +40,13 @@ def test_head_rows_shows_copies_once(spark):
     assert got == ["a", "b", "c"]
 
 
+def test_frequent_values_are_given_batch_by_batch():
+    batches = iter([pa.table({"a": ["x"] * 500 + [f"{n}-{i}" for i in range(500)]}).to_batches()[0] for n in range(3)])
+    found = analytics._local_heavy(["a"], 0.01)(batches)
+    assert next(found).to_pylist()[1:] == [{"column_name": "a", "value": "x", "is_null": False, "cnt": 500}]
+    assert len(list(batches)) == 2
+
+
 def test_approx_top_values_meet_their_bounds(spark, sf001):
     got = analytics.approx_top_values(spark, sf001).toPandas()
     raw = read_table(spark, sf001, "survey_raw").dropDuplicates(["record_id"]).toPandas()
