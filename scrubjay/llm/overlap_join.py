@@ -21,6 +21,17 @@ COUNTERS, BLOCK = 1 << 18, 1 << 12
 EARLIER = 16
 
 
+def packed(counts: np.ndarray) -> bytes:
+    """The counts with all their lowest bytes first: the others are nearly all zero and take no room when compressed."""
+    return counts.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(column: pa.Array) -> np.ndarray:
+    """The counts of each text of a column of packed ones."""
+    planes = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 4, GROUPS)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i4").reshape(-1, GROUPS)
+
+
 def counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(46)).astype(np.int64)
 
@@ -68,7 +79,7 @@ def rare_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
                     order = np.argsort(common.value[counter(shingles)], kind="stable")
                     sizes.append(n)
                     digests.append(digest(shingles))
-                    counts.append(np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32).tobytes())
+                    counts.append(packed(np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)))
                     rare.append(shingles[order[: n - -(-percent * n // 100) + 1]].view(np.int64))
                 columns = [part.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(counts, pa.binary()), pa.array(rare, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "set", "counts", "rare"])
@@ -115,7 +126,7 @@ def search_buckets(rows: DataFrame, percent: int) -> DataFrame:
             names = batch.column("bucket").to_numpy()
             visits = batch.column("visits").to_numpy(zero_copy_only=False)
             ids, classes = batch.column("number").to_numpy(), batch.column("class").to_numpy()
-            counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.int32).reshape(-1, GROUPS)
+            counts = unpacked(batch.column("counts"))
             earlier = batch.column("earlier").flatten().to_numpy().reshape(-1, EARLIER)
             cuts = np.flatnonzero((np.diff(names) != 0) | (np.diff(visits.astype(np.int8)) != 0)) + 1
             found = []

@@ -4,8 +4,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from scrubjay.llm import overlap_join
 from scrubjay.llm.count_tree import CountTree
 from scrubjay.llm.overlap_join import overlap_classes
 
@@ -83,3 +85,12 @@ def test_tree_finds_every_pair_within_the_bound():
     sizes = counts.sum(axis=1)
     want = (180 * shared >= 80 * (sizes[:100, None] + sizes)) & (classes[:100, None] != classes)
     assert set(zip(given.tolist(), near.tolist(), strict=True)) == set(zip(*map(np.ndarray.tolist, np.nonzero(want)), strict=True))
+
+
+def test_packed_counts_come_back_and_compress_well():
+    counts = np.random.default_rng(5).integers(0, 200, (50, overlap_join.GROUPS)).astype(np.int32)
+    counts[0, :3] = 255, 256, 2**31 - 1
+    column = pa.array([overlap_join.packed(c) for c in counts])
+    assert (overlap_join.unpacked(column) == counts).all()
+    sizes = [sum(len(pa.compress(b, "lz4", asbytes=True)) for b in rows) for rows in (column.to_pylist(), [c.tobytes() for c in counts])]
+    assert sizes[0] < sizes[1] / 2
