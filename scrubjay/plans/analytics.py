@@ -115,13 +115,18 @@ def numeric_histograms(spark: SparkSession, folder: str, bins: int = 10) -> Data
 NEAR_EPS = 0.01
 
 
+def _cells_near(name: str, reach: float, size: float):
+    """The grid cells of width ``size`` that lie within ``reach`` of a number."""
+    return F.sequence(*[F.floor((F.col(name) + F.lit(d)) / F.lit(size)) for d in (-reach, reach)])
+
+
 def near_duplicate_pairs(spark: SparkSession, folder: str, eps: float = NEAR_EPS) -> DataFrame:
     """Unordered pairs of clean rows equal in every category and within ``eps`` in every number.
 
     A band join: rows are blocked on the nine categories and on grid cells of
-    width ``2 * eps`` over Age and Weight, the other side is replicated to the
-    neighbouring cells, and only candidates close in those two columns are
-    compared in full.  No group emits all of its pairs.
+    width ``4 * eps`` over Age and Weight, the other side goes to each cell
+    that lies within ``eps`` of it, mostly one or two per column, and only
+    candidates in the same cell are compared in full.
     """
     inp, c = _cleaned(spark, folder)
     spec = inp.spec
@@ -129,12 +134,11 @@ def near_duplicate_pairs(spark: SparkSession, folder: str, eps: float = NEAR_EPS
     cats = spec.categorical
     nums = spec.numeric
     band = [n for n in ("Age", "Weight") if n in nums] or nums[:1]
-    size = 2 * eps
+    size, reach = 4 * eps, 1.001 * eps  # a little more than eps, for rounding
     rows = c.clean.select(key, *cats, *nums, *[F.floor(F.col(b) / F.lit(size)).alias(f"_g{i}") for i, b in enumerate(band)])
-    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     right = rows
-    for i in range(len(band)):
-        right = right.withColumn(f"_d{i}", F.explode(offsets)).withColumn(f"_g{i}", F.col(f"_g{i}") + F.col(f"_d{i}")).drop(f"_d{i}")
+    for i, b in enumerate(band):
+        right = right.withColumn(f"_g{i}", F.explode(_cells_near(b, reach, size)))
     left = rows.alias("l")
     right = right.alias("r")
     cond = [F.col(f"l.{x}").eqNullSafe(F.col(f"r.{x}")) for x in cats]

@@ -116,3 +116,8 @@ def test_classifier_holds_out_labels_and_is_accurate(spark, sf001):
     m = test.merge(preds, on="record_id")
     assert len(m) == len(test)
     assert (m.predicted == m.NObeyesdad).mean() >= 0.7
+
+
+def test_rows_go_only_to_grid_cells_near_them(spark):
+    df = spark.createDataFrame([(2.0,), (3.9,), (4.1,)], "a double")
+    assert [r[0] for r in df.select(analytics._cells_near("a", 0.5, 4.0)).collect()] == [[0], [0, 1], [0, 1]]
