@@ -74,11 +74,13 @@ class Cleaned:
         return self.rows.select(self.spec.key_column, *self.spec.kept)
 
 
-def clean(inp: SurveyInput, typed: DataFrame | None = None, fills: dict | None = None, **kw) -> Cleaned:
+def clean(inp: SurveyInput, typed: DataFrame | None = None, fills: dict | None = None, lines: bool = True, **kw) -> Cleaned:
     """Fit fills over all typed records, fill, and keep the first of each duplicate set.
 
     ``typed`` may be a stored copy of :func:`typed_records`; ``fills`` may be
-    fill values fitted earlier, in which case nothing is refitted.
+    fill values fitted earlier, in which case nothing is refitted.  Without
+    ``lines`` the rows keep only the key and order columns of their lines, so
+    that the others aren't shuffled.
     """
     spec = inp.spec
     # Fitting reads the typed records several times; keep them after the first pass.
@@ -86,7 +88,7 @@ def clean(inp: SurveyInput, typed: DataFrame | None = None, fills: dict | None =
     fills = fit_fills(typed, spec, **kw) if fills is None else fills
     filled = apply_fills(typed, spec, fills)
     order = list(spec.order_columns)
-    carry = [c for c in line_columns(typed, spec) if c not in order]
+    carry = [c for c in (line_columns(typed, spec) if lines else [spec.key_column]) if c not in order]
     # Profiles read the clean rows several times; keep them after the first pass.
     rows = keep_first(filled, spec.kept, order=order, carry=carry).persist()
     return Cleaned(typed, fills, rows, spec)

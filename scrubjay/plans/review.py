@@ -45,7 +45,7 @@ def republish_clean_survey(spark: SparkSession, folder: str, place: str | None =
     inp = load_survey(spark, folder)
     place = place or f"{run_dir(spark, 'republish_clean_survey')}/clean_survey"
     early = SurveyInput(inp.raw.where(F.col("received_at") < F.lit(cutoff).cast("timestamp")), inp.spec)
-    first, second = (publish(pipeline.clean(part, typed=cut_lineage(pipeline.typed_records(part))).clean, place) for part in (early, inp))
+    first, second = (publish(pipeline.clean(part, typed=cut_lineage(pipeline.typed_records(part)), lines=False).clean, place) for part in (early, inp))
     return changed_rows(read_published(spark, place, first), read_published(spark, place, second), inp.spec.key_column)
 
 
