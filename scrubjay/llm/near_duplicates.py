@@ -66,7 +66,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     mixed = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("key")
     apart = cut_lineage(placed.join(mixed.hint("merge"), "key", "left_semi").select("number").distinct())
     rare = rare_shingles(texts.join(apart.select(F.col("number").alias("id")).hint("merge"), "id", "left_semi"), words, percent)
-    again = cut_lineage(rare.select("set", "counts", "rare").dropDuplicates(["set"]).join(sets.select("set", "id", "number").hint("merge"), "set"))
+    again = cut_lineage(rare.select("set", "n", "counts", "rare").dropDuplicates(["set"]).join(sets.select("set", "id", "number").hint("merge"), "set"))
     classes = components(all_links(again, texts, words, percent, links))
     named = sets.join(classes.hint("merge"), "id", "left").select("set", F.coalesce("class", "id").alias("class"))
     own = signed.drop("signature").join(named.hint("merge"), "set", "left")

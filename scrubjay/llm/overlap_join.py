@@ -87,11 +87,19 @@ def rare_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return texts.mapInArrow(sign, "id long, n long, set long, counts binary, rare array<long>")
 
 
-def buckets(sets: DataFrame) -> DataFrame:
-    """The buckets in which sets meet by a rare shingle: key, size, number. Of buckets that hold the same sets one is kept."""
-    keyed = sets.select(F.explode("rare").alias("key"), "number")
-    shared = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    met = cut_lineage(keyed.join(shared.hint("merge"), "key"))
+def buckets(sets: DataFrame, percent: int) -> DataFrame:
+    """The buckets in which sets meet by a rare shingle: key, size, number. Of buckets that hold the same sets one is kept.
+
+    Two sets that share percent of their union share a shingle that is among the first n - 2 * percent * n / (100 + percent)
+    + 1 of the smaller one, which has n. Buckets that hold no such pair are left out: most of those that unrelated texts make.
+    """
+    leads = F.col("place") < F.expr(f"n - ({2 * percent} * n + {99 + percent}) div {100 + percent} + 1")
+    keyed = sets.select(F.posexplode("rare").alias("place", "key"), "number", "n").select("key", "number", "n", leads.alias("leads"))
+    # The smallest of 2 * n + leads tells the size of the smaller set of two, and whether it leads.
+    found = [F.count("*").alias("size"), F.max("leads").alias("led"), F.min(2 * F.col("n") + F.col("leads").cast("long")).alias("least"), F.max("n").alias("most")]
+    pair = f"least % 2 = 1 and 100 * (least div 2) >= {percent} * most"
+    shared = keyed.groupBy("key").agg(*found).where(f"size > 2 and led or size = 2 and {pair}").select("key", "size")
+    met = cut_lineage(keyed.select("key", "number").join(shared.hint("merge"), "key"))
     same = [F.bit_xor(F.xxhash64("number", F.lit(i))).alias(f"same{i}") for i in range(2)]
     chosen = met.groupBy("key", "size").agg(*same).groupBy("size", "same0", "same1").agg(F.min("key").alias("key"))
     return met.join(chosen.select("key").hint("merge"), "key", "left_semi")
@@ -179,11 +187,11 @@ def still_apart(met: DataFrame) -> DataFrame:
 def all_links(sets: DataFrame, texts: DataFrame, words: int, percent: int, known: DataFrame | None = None) -> DataFrame:
     """Links that join any two sets which links join. known: links found before, whose classes aren't compared again.
 
-    sets: number, id, set, counts and rare. First each set is compared with the one set of its buckets that meets the most
+    sets: number, id, n, set, counts and rare. First each set is compared with the one set of its buckets that meets the most
     others, which links most groups of copies. Then, in buckets that still hold several classes, all sets outside the
     largest class are compared with the bucket.
     """
-    met = cut_lineage(buckets(sets))
+    met = cut_lineage(buckets(sets, percent))
     counts = sets.select("number", "counts").hint("merge")
 
     def with_classes(links: DataFrame | None) -> DataFrame:
@@ -212,7 +220,7 @@ def overlap_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = cut_lineage(rare_shingles(texts, words, percent))
     worded = (F.col("n") > 0) & F.col("id").isNotNull()
-    distinct = signed.where(worded).groupBy("set").agg(F.min("id").alias("id"), F.first("counts").alias("counts"), F.first("rare").alias("rare"))
+    distinct = signed.where(worded).groupBy("set").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("counts").alias("counts"), F.first("rare").alias("rare"))
     distinct = cut_lineage(distinct.withColumn("number", F.monotonically_increasing_id()))
     classes = components(all_links(distinct, texts, words, percent)).withColumnRenamed("id", "number")
     named = distinct.select("number", "set", "id").join(classes.hint("merge"), "number", "left").select("set", "id", F.coalesce("class", "number").alias("class"))
