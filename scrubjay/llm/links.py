@@ -31,44 +31,64 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def marked(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows that may have one of the wanted values in column, by a bitmap of fixed size that goes to every task."""
+    place = F.pmod(F.xxhash64(column), F.lit(MARKS))
+    word, bit = F.shiftright(place, 6), F.expr(f"shiftleft(1L, cast(pmod(xxhash64({column}), {MARKS}) % 64 as int))")
+    marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("marks"))
+    return rows.withColumn("word", word).join(F.broadcast(marks), "word").where(F.col("marks").bitwiseAND(bit) != 0).select(rows.columns)
+
+
 def whole_sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The whole sets of the wanted texts: number, longs. wanted: number, id and set, the digest that tells texts of an id apart.
+    """The whole sets of the wanted texts: number, n, and the n shingles in two parts, of which some has about a quarter.
 
-    A bitmap of the wanted ids, of fixed size, goes to every task first, so that few other texts are shuffled.
+    wanted: number, id and set, the digest that tells texts of an id apart. Few other texts are shuffled. A shingle that
+    two sets share is in the same part of both.
     """
-    place = F.pmod(F.xxhash64("id"), F.lit(MARKS))
-    word, bit = F.shiftright(place, 6), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {MARKS}) % 64 as int))")
-    marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("marks"))
-    likely = texts.withColumn("word", word).join(F.broadcast(marks), "word").where(F.col("marks").bitwiseAND(bit) != 0).select("id", "text")
 
     def build(batches):
         last = None
         for batch in batches:
             for part in text_slices(batch, "text"):
-                numbers, longs = [], []
+                numbers, sizes, some, rest = [], [], [], []
                 for number, asked, found in zip(part.column("number").to_pylist(), part.column("set").to_pylist(), shingle_sets(part.column("text"), words), strict=True):
                     if digest(found) == asked and number != last:
                         last = number
+                        cut = np.searchsorted(found, np.uint64(1 << 62))
                         numbers.append(number)
-                        longs.append(found.view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(longs, pa.list_(pa.int64()))], names=["number", "longs"])
+                        sizes.append(len(found))
+                        some.append(found[:cut].view(np.int64))
+                        rest.append(found[cut:].view(np.int64))
+                longs = pa.list_(pa.int64())
+                columns = [pa.array(numbers, pa.int64()), pa.array(sizes, pa.int64()), pa.array(some, longs), pa.array(rest, longs)]
+                yield pa.RecordBatch.from_arrays(columns, names=["number", "n", "some", "rest"])
 
-    return likely.join(wanted.hint("merge"), "id").mapInArrow(build, "number long, longs array<long>")
+    likely = marked(texts.select("id", "text"), wanted, "id")
+    return likely.join(wanted.hint("merge"), "id").mapInArrow(build, "number long, n long, some array<long>, rest array<long>")
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets share percent of their union. The partners of a text in many pairs are dealt to several tasks."""
+    """The pairs whose sets share percent of their union, or may do so if only a part of each set is given.
+
+    sets: number, n, and longs, all n shingles or a part of them. The partners of a text in many pairs are dealt to several tasks.
+    """
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / DEALT).alias("parts"))
-    hubs = sets.withColumnsRenamed({"number": "a", "longs": "x"}).join(parts.hint("merge"), "a")
+    hubs = sets.withColumnsRenamed({"number": "a", "n": "n_a", "longs": "x"}).join(parts.hint("merge"), "a")
     hubs = hubs.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
     dealt = pairs.join(parts.hint("merge"), "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").alias("part"))
-    sides = dealt.join(sets.withColumnsRenamed({"number": "b", "longs": "y"}).hint("merge"), "b").join(hubs.hint("merge"), ["a", "part"])
-    shared = F.size(F.array_intersect("x", "y"))
-    return sides.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    sides = dealt.join(sets.withColumnsRenamed({"number": "b", "n": "n_b", "longs": "y"}).hint("merge"), "b").join(hubs.hint("merge"), ["a", "part"])
+    shared = F.size(F.array_intersect("x", "y")) + F.least(F.col("n_a") - F.size("x"), F.col("n_b") - F.size("y"))
+    return sides.where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
 
 
 def confirmed(pairs: DataFrame, named: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of numbers whose whole sets share percent of their union. named: number, id and set of the texts (id, text)."""
+    """The pairs (a, b) of numbers whose whole sets share percent of their union. named: number, id and set of the texts (id, text).
+
+    A part of each set rules out most pairs of unlike texts, so that few whole sets are shuffled for nothing.
+    """
     asked = pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct()
     wanted = cut_lineage(named.select("number", "id", "set").join(asked.hint("merge"), "number", "left_semi"))
-    return cut_lineage(linked(pairs, cut_lineage(whole_sets(texts, wanted, words)), percent))
+    sets = cut_lineage(whole_sets(texts, wanted, words))
+    likely = cut_lineage(linked(pairs, sets.select("number", "n", F.col("some").alias("longs")), percent))
+    whole = marked(sets, likely.select(F.explode(F.array("a", "b")).alias("number")), "number")
+    return cut_lineage(linked(likely, whole.select("number", "n", F.concat("some", "rest").alias("longs")), percent))

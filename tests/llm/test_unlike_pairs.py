@@ -1,5 +1,6 @@
 """Unlike sets are told apart before whole sets are compared."""
 
+from scrubjay.llm.links import linked
 from scrubjay.llm.overlap_join import buckets
 
 
@@ -11,3 +12,11 @@ def test_buckets_without_a_possible_pair_are_left_out(spark):
     rows = [(1, 100, rare(1000, a=15, b=3)), (2, 100, rare(2000, a=15)), (3, 110, rare(3000, b=18, c=2)), (4, 60, rare(4000, c=2))]
     met = buckets(spark.createDataFrame(rows, "number long, n long, rare array<long>"), 80)
     assert sorted((r.key, r.number) for r in met.collect()) == [(-2, 1), (-2, 3)]
+
+
+def test_parts_of_sets_rule_out_unlike_pairs_only(spark):
+    # Made-up sets of 100 shingles, of which 25 are given: 2 is like 1, and 3 has none of them.
+    rows = [(1, 100, [*range(25)]), (2, 100, [*range(1, 26)]), (3, 100, [*range(100, 125)])]
+    sets = spark.createDataFrame(rows, "number long, n long, longs array<long>")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long")
+    assert [tuple(r) for r in linked(pairs, sets, 80).collect()] == [(1, 2)]
