@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import cells
-from ..operators import dedup, transforms, validate
+from ..operators import dedup, impute, transforms, validate
 from ..operators.quantiles import join_keys, quantile_table
 from ..session import run_dir
 from ..sources.tables import load_survey, read_spec, read_table
@@ -132,24 +132,31 @@ def text_variant_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_counts_by_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeated records at each stage: raw cells, kept cells, typed values and filled values."""
+    """Repeated records at each stage: raw cells, kept cells, typed values and filled values.
+
+    Each stage only merges values, so the distinct rows of one stage are counted from those of the stage before. Once
+    equal raw rows are combined, rows that are equal when filled are brought together, which serves all later stages.
+    """
     inp = load_survey(spark, folder)
     spec = inp.spec
-    rec = pipeline.unique_records(inp, spec.survey)
-    c = pipeline.clean(inp)
-    stages = [
-        ("raw", rec, spec.survey),
-        ("dropped", rec, spec.kept),
-        ("typed", c.typed, spec.kept),
-        ("filled", pipeline.filled_records(inp, c), spec.kept),
-    ]
-    out = None
-    for name, df, cols in stages:
-        part = dedup.count_duplicates(df, cols).select(
-            F.lit(name).alias("stage"), F.col("rows").alias("records"), F.col("duplicates").cast("long")
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    raw = {c: f"_raw_{c}" for c in spec.survey}
+    records = pipeline.unique_records(inp, spec.survey)
+    cells_and_values = records.select(*[F.col(c).alias(r) for c, r in raw.items()], *spec.kept)
+    typed = transforms.type_columns(cells_and_values, spec, keep=list(raw.values())).persist()
+    fills = impute.fit_fills(typed, spec)
+
+    merged = typed.groupBy(*raw.values(), *spec.kept).agg(F.count(F.lit(1)).alias("records"))
+    # Adding zero gives both zeros one hash, as they are one value.
+    values = [F.coalesce(F.col(c), F.lit(fills[c]).cast(spec.clean_type(c))) for c in spec.kept]
+    together = F.xxhash64(*[v + F.lit(0.0) if spec.role_of(c) == "numeric" else v for c, v in zip(spec.kept, values, strict=True)])
+    rows = merged.withColumns({"_together": together, "raw": F.lit(1)}).repartition("_together")
+    sums = ["records", "raw"]
+    for stage, columns in (("dropped", [*(raw[c] for c in spec.kept), *spec.kept]), ("typed", spec.kept), ("filled", spec.kept)):
+        rows = impute.apply_fills(rows, spec, fills) if stage == "filled" else rows
+        rows = rows.groupBy("_together", *columns).agg(*[F.sum(s).alias(s) for s in sums]).withColumn(stage, F.lit(1))
+        sums.append(stage)
+    total = rows.agg(*[F.coalesce(F.sum(s), F.lit(0)).cast("long").alias(s) for s in sums])
+    return total.unpivot(["records"], sums[1:], "stage", "distinct_rows").select("stage", "records", (F.col("records") - F.col("distinct_rows")).alias("duplicates"))
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
