@@ -52,6 +52,11 @@ def records_since(inp: SurveyInput, day: dt.date | None) -> DataFrame:
     return pipeline.typed_records(inp).withColumn(DAY, F.to_date("received_at"))
 
 
+def received_since(records: DataFrame, day: dt.date | None) -> DataFrame:
+    """Those of ``records`` that have this batch day or a later one; all without a ``day``."""
+    return records if day is None else records.where(F.col(DAY) >= F.lit(day))
+
+
 def replace_days(df: DataFrame, table: str) -> None:
     """Write ``df`` to ``table``, replacing the batch days it holds and no others."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(table)
@@ -93,15 +98,17 @@ def fills_from_counts(counts: DataFrame, spec: CleaningSpec, since: dt.date | No
     return totals.join(fills, ["day", "column_name"], "left").select(F.col("day").alias(DAY), "column_name", "day_values", "values_so_far", "number", "text")
 
 
-def daily_fills(inp: SurveyInput, folder: str) -> DataFrame:
+def daily_fills(inp: SurveyInput, folder: str, records: DataFrame | None = None) -> DataFrame:
     """Bring the value counts and fill values stored in ``folder`` up to date; return the fill values of all days.
 
+    ``records`` may be a stored copy of :func:`records_since` that reaches back to the newest stored day.
     The counts of a day are stored before its fill values, so a run that was
     stopped between the two begins with the same day again.
     """
     spark = inp.spark
     newest = newest_day(spark, f"{folder}/fills")
-    counts = value_counts_by_day(records_since(inp, newest), inp.spec)
+    records = records_since(inp, newest) if records is None else received_since(records, newest)
+    counts = value_counts_by_day(records, inp.spec)
     replace_days(counts.repartitionByRange(DAY, "column_name", "number", "text"), f"{folder}/value_counts")
     fills = fills_from_counts(spark.read.parquet(f"{folder}/value_counts"), inp.spec, newest)
     replace_days(fills.repartition(DAY), f"{folder}/fills")
@@ -118,14 +125,17 @@ def incremental_clean(inp: SurveyInput, table: str, fills_folder: str) -> DataFr
     spark, spec = inp.spark, inp.spec
     key = spec.key_column
     newest = newest_day(spark, table)
-    fills = daily_fills(inp, fills_folder)
+    days = [newest, newest_day(spark, f"{fills_folder}/fills")]
+    # Typed once, for the fill values and for the clean rows.
+    records = records_since(inp, None if None in days else min(days)).persist()
+    fills = daily_fills(inp, fills_folder, records)
     if newest is not None:
         fills = fills.where(F.col(DAY) >= F.lit(newest))
     as_of_day = fills.groupBy(DAY).agg(*[
         F.max(F.when(F.col("column_name") == c, F.col("text" if c in spec.text else "number"))).cast(spec.clean_type(c)).alias(f"_fill_{c}") for c in spec.kept
     ])
     # One small row per batch day; the time span of the uploads bounds it.
-    filled = records_since(inp, newest).join(F.broadcast(as_of_day), DAY).select(
+    filled = received_since(records, newest).join(F.broadcast(as_of_day), DAY).select(
         key, DAY, *spec.order_columns, *[F.coalesce(F.col(c), F.col(f"_fill_{c}")).alias(c) for c in spec.kept]
     )
     new = keep_first(filled, spec.kept, order=[DAY, *spec.order_columns], carry=[key]).select(key, DAY, *spec.kept)
@@ -135,9 +145,11 @@ def incremental_clean(inp: SurveyInput, table: str, fills_folder: str) -> DataFr
             F.col("_seen").isNull()
         ).drop("_seen")
     new = cut_lineage(new)
+    records.unpersist()
     if newest is not None and new.where(F.col(DAY) == F.lit(newest)).isEmpty():
         new = new.unionByName(spark.createDataFrame([(newest,)], f"{DAY} date"), allowMissingColumns=True)
-    replace_days(new, table)
+    # In order of days each task writes few of them, so that files don't multiply as tasks do.
+    replace_days(new.repartitionByRange(DAY, key), table)
     out = spark.read.parquet(table).where(F.col(key).isNotNull())
     return out.select(key, DAY, *spec.kept)
 
