@@ -19,6 +19,8 @@ GROUPS = 128
 COUNTERS, BLOCK = 1 << 18, 1 << 12
 #: Earlier buckets that a text names in a bucket, so that a pair which met in one of them isn't given again.
 EARLIER = 16
+#: In buckets of more texts than CROWD, so many texts besides the most popular one are compared with all others first.
+CROWD, GUESSES = 64, 6
 
 
 def packed(counts: np.ndarray) -> bytes:
@@ -88,20 +90,22 @@ def rare_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def buckets(sets: DataFrame, percent: int) -> DataFrame:
-    """The buckets in which sets meet by a rare shingle: key, size, number. Of buckets that hold the same sets one is kept.
+    """The buckets in which sets meet by a rare shingle: key, size, least, the size of the smallest set, number, reach. Of buckets that hold the same sets the rarest is kept.
 
-    Two sets that share percent of their union share a shingle that is among the first n - 2 * percent * n / (100 + percent)
-    + 1 of the smaller one, which has n. Buckets that hold no such pair are left out: most of those that unrelated texts make.
+    If a shingle is the rarest that two sets share, they share no more than what either has from it on. So a set's reach
+    there is the size of the largest set that it can be linked with, and the smaller of two linked sets reaches its own size.
+    Buckets that hold no such pair are left out: most of those that unrelated texts make.
     """
-    leads = F.col("place") < F.expr(f"n - ({2 * percent} * n + {99 + percent}) div {100 + percent} + 1")
-    keyed = sets.select(F.posexplode("rare").alias("place", "key"), "number", "n").select("key", "number", "n", leads.alias("leads"))
+    reach = F.expr(f"({100 + percent} * (n - place) - {percent} * n) div {percent}")
+    keyed = sets.select(F.posexplode("rare").alias("place", "key"), "number", "n").select("key", "number", "n", reach.alias("reach")).withColumn("leads", F.col("reach") >= F.col("n"))
     # The smallest of 2 * n + leads tells the size of the smaller set of two, and whether it leads.
     found = [F.count("*").alias("size"), F.max("leads").alias("led"), F.min(2 * F.col("n") + F.col("leads").cast("long")).alias("least"), F.max("n").alias("most")]
     pair = f"least % 2 = 1 and 100 * (least div 2) >= {percent} * most"
-    shared = keyed.groupBy("key").agg(*found).where(f"size > 2 and led or size = 2 and {pair}").select("key", "size")
-    met = cut_lineage(keyed.select("key", "number").join(shared.hint("merge"), "key"))
+    shared = keyed.groupBy("key").agg(*found).where(f"size > 2 and led or size = 2 and {pair}").select("key", "size", F.expr("least div 2").alias("least"))
+    met = cut_lineage(keyed.select("key", "number", "reach").join(shared.hint("merge"), "key"))
     same = [F.bit_xor(F.xxhash64("number", F.lit(i))).alias(f"same{i}") for i in range(2)]
-    chosen = met.groupBy("key", "size").agg(*same).groupBy("size", "same0", "same1").agg(F.min("key").alias("key"))
+    reached = met.groupBy("key", "size").agg(*same, F.sum("reach").alias("reached"))
+    chosen = reached.groupBy("size", "same0", "same1").agg(F.max(F.struct("reached", "key"))["key"].alias("key"))
     return met.join(chosen.select("key").hint("merge"), "key", "left_semi")
 
 
@@ -118,15 +122,15 @@ def search_buckets(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs that may share percent of their union, of a visitor and a text of another class in the same bucket.
 
     rows: key, size, number, class and counts, and visits, true for texts that are compared with the whole bucket. The texts of
-    a bucket are dealt to trees of bounded size, and its visitors go to each of them. Pairs that share one of the
-    EARLIER keys in earlier, if there is such a column, are left to that bucket.
+    a bucket are dealt to trees of bounded size, and its visitors go to each of them. If rows have reach and earlier,
+    pairs out of reach in a bucket, and those that share one of the EARLIER keys in earlier, are left to other buckets.
     """
     if "earlier" not in rows.columns:
-        rows = rows.withColumn("earlier", F.array_repeat("number", EARLIER))
+        rows = rows.withColumns({"earlier": F.array_repeat("number", EARLIER), "reach": F.lit(1 << 62)})
     parts = F.ceil(F.col("size") / DEALT)
     homes = rows.withColumn("part", F.pmod(F.xxhash64("number"), parts)).withColumn("visits", F.lit(False))
     visitors = rows.where("visits").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-    dealt = homes.unionByName(visitors).select(F.xxhash64("key", "part").alias("bucket"), "visits", "number", "class", "counts", "earlier")
+    dealt = homes.unionByName(visitors).select(F.xxhash64("key", "part").alias("bucket"), "visits", "number", "class", "counts", "reach", "earlier")
 
     def search(batches):
         bucket, held, tree = None, [], None
@@ -134,7 +138,7 @@ def search_buckets(rows: DataFrame, percent: int) -> DataFrame:
             names = batch.column("bucket").to_numpy()
             visits = batch.column("visits").to_numpy(zero_copy_only=False)
             ids, classes = batch.column("number").to_numpy(), batch.column("class").to_numpy()
-            counts = unpacked(batch.column("counts"))
+            counts, reach = unpacked(batch.column("counts")), batch.column("reach").to_numpy()
             earlier = batch.column("earlier").flatten().to_numpy().reshape(-1, EARLIER)
             cuts = np.flatnonzero((np.diff(names) != 0) | (np.diff(visits.astype(np.int8)) != 0)) + 1
             found = []
@@ -143,14 +147,16 @@ def search_buckets(rows: DataFrame, percent: int) -> DataFrame:
                     continue
                 if names[start] != bucket:
                     bucket, held, tree = names[start], [], None
-                part = ids[start:end], counts[start:end], classes[start:end], earlier[start:end]
+                part = ids[start:end], counts[start:end], classes[start:end], earlier[start:end], reach[start:end]
                 if not visits[start]:
                     held.append(part)
                     continue
                 if tree is None:
-                    members, vectors, labels, known = (np.concatenate(column) for column in zip(*held, strict=True))
+                    members, vectors, labels, known, reaches = (np.concatenate(column) for column in zip(*held, strict=True))
                     tree = CountTree(vectors, labels, percent)
                 given, near = tree.search(part[1], part[2])
+                close = (part[4][given] >= vectors[near].sum(axis=1)) & (reaches[near] >= part[1][given].sum(axis=1))
+                given, near = given[close], near[close]
                 new = ~met_earlier(part[3], given, known, near)
                 given, near = given[new], near[new]
                 found.append(np.stack([part[0][given], members[near]]))
@@ -162,24 +168,31 @@ def search_buckets(rows: DataFrame, percent: int) -> DataFrame:
 
 
 def first_guesses(met: DataFrame) -> DataFrame:
-    """Buckets made of each popular text and those it meets: per bucket of met, the text that meets the most others."""
+    """Buckets made of each popular text and those it meets: per bucket of met, the text that meets the most others.
+
+    Crowded buckets also give some texts by hash, the same ones in all buckets of a group. Texts of the group that are not
+    similar enough to one of them mostly are to another, and so needn't be compared with the whole group later.
+    """
     popular = met.groupBy("number").agg(F.sum("size").alias("meets"))
-    hubs = met.join(popular.hint("merge"), "number").groupBy("key").agg(F.max(F.struct("meets", "number"))["number"].alias("hub"))
+    best = met.join(popular.hint("merge"), "number").groupBy("key").agg(F.max(F.struct("meets", "number"))["number"].alias("hub"))
+    drawn = [F.min(F.struct(F.xxhash64("number", F.lit(i)).alias("hash"), "number"))["number"] for i in range(GUESSES)]
+    others = met.where(F.col("size") > CROWD).groupBy("key").agg(F.array(*drawn).alias("hubs")).select("key", F.explode("hubs").alias("hub"))
+    hubs = best.union(others)
     stars = cut_lineage(met.join(hubs.hint("merge"), "key").select(F.col("hub").alias("key"), "number", "class").distinct())
-    sizes = stars.groupBy("key").agg(F.count("*").alias("size"))
+    sizes = stars.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     return stars.join(sizes.hint("merge"), "key").withColumn("visits", F.col("number") == F.col("key"))
 
 
 def still_apart(met: DataFrame) -> DataFrame:
     """The buckets that hold several classes; all texts outside a bucket's largest class are to visit the whole bucket.
 
-    Each text names the buckets just before, in the order of keys. Two texts of different classes are compared in every
-    bucket they share, so their pair is sure to come from the first.
+    Each text names the buckets just before, from the rarest shingle on, which is the same order in all texts. Two linked
+    texts of different classes reach each other in the first bucket they share, so their pair is sure to come from there.
     """
     counts = met.groupBy("key", "class").agg(F.count("*").alias("n"))
     largest = counts.groupBy("key").agg(F.max(F.struct("n", "class"))["class"].alias("largest"), F.count("*").alias("classes")).where("classes > 1")
     mixed = met.join(largest.hint("merge"), "key").withColumn("visits", F.col("class") != F.col("largest")).drop("largest", "classes")
-    before = F.collect_list("key").over(Window.partitionBy("number").orderBy("key").rowsBetween(-EARLIER, -1))
+    before = F.collect_list("key").over(Window.partitionBy("number").orderBy(F.desc("reach")).rowsBetween(-EARLIER, -1))
     # A text's own number, which no other text names, fills the free places.
     return mixed.withColumn("earlier", F.slice(F.concat(before, F.array_repeat("number", EARLIER)), 1, EARLIER))
 
@@ -191,7 +204,8 @@ def all_links(sets: DataFrame, texts: DataFrame, words: int, percent: int, known
     others, which links most groups of copies. Then, in buckets that still hold several classes, all sets outside the
     largest class are compared with the bucket.
     """
-    met = cut_lineage(buckets(sets, percent))
+    # A text that doesn't even reach the smallest one of a bucket has no link to find there.
+    met = cut_lineage(buckets(sets, percent).where("reach >= least").drop("least"))
     counts = sets.select("number", "counts").hint("merge")
 
     def with_classes(links: DataFrame | None) -> DataFrame:
