@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -31,12 +31,25 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def marked(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The rows that may have one of the wanted values in column, by a bitmap of fixed size that goes to every task."""
+def _marks(rows: DataFrame, wanted: DataFrame, column: str, how: str) -> tuple[DataFrame, Column]:
+    """The rows joined with a bitmap of the wanted values, and whether a row's value in column may be one of them."""
     place = F.pmod(F.xxhash64(column), F.lit(MARKS))
     word, bit = F.shiftright(place, 6), F.expr(f"shiftleft(1L, cast(pmod(xxhash64({column}), {MARKS}) % 64 as int))")
-    marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("marks"))
-    return rows.withColumn("word", word).join(F.broadcast(marks), "word").where(F.col("marks").bitwiseAND(bit) != 0).select(rows.columns)
+    marks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_marks"))
+    return rows.withColumn("_word", word).join(F.broadcast(marks), "_word", how), F.coalesce(F.col("_marks").bitwiseAND(bit) != 0, F.lit(False))
+
+
+def marked(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows that may have one of the wanted values in column, by a bitmap of fixed size that goes to every task."""
+    joined, likely = _marks(rows, wanted, column, "inner")
+    return joined.where(likely).select([f"`{c}`" for c in rows.columns])
+
+
+def without(rows: DataFrame, unwanted: DataFrame, column: str) -> DataFrame:
+    """The rows that have none of the unwanted values in column. Only rows that may have one are shuffled."""
+    joined, likely = _marks(rows, unwanted, column, "left")
+    names = [f"`{c}`" for c in rows.columns]
+    return joined.where(~likely).select(names).union(joined.where(likely).select(names).join(unwanted.hint("merge"), column, "left_anti").select(names))
 
 
 def whole_sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:

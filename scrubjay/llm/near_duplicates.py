@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from .arrow_text import text_slices
-from .links import components, confirmed
+from .links import components, confirmed, marked
 from .overlap_join import all_links, rare_shingles
 from .shingles import digest, factors, shingle_sets, signature
 
@@ -65,7 +65,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     placed = grouped.join(classes.hint("merge"), "number", "left").select("key", "number", F.coalesce("class", "number").alias("class"))
     mixed = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("key")
     apart = cut_lineage(placed.join(mixed.hint("merge"), "key", "left_semi").select("number").distinct())
-    rare = rare_shingles(texts.join(apart.select(F.col("number").alias("id")).hint("merge"), "id", "left_semi"), words, percent)
+    asked = apart.select(F.col("number").alias("id"))
+    rare = rare_shingles(marked(texts, asked, "id").join(asked.hint("merge"), "id"), words, percent)
     again = cut_lineage(rare.select("set", "n", "counts", "rare").dropDuplicates(["set"]).join(sets.select("set", "id", "number").hint("merge"), "set"))
     classes = components(all_links(again, texts, words, percent, links))
     named = sets.join(classes.hint("merge"), "id", "left").select("set", F.coalesce("class", "id").alias("class"))
