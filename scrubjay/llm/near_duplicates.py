@@ -46,8 +46,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Returns id_column, n_shingles, component_id and kept, true for the one text of each class that has its
     smallest id. Texts without words, or null, form classes of their own, and rows without an id have a null
     class. Equal sets are compared as one. Texts whose signatures agree in a chunk but for one number form a
-    group, and each is compared with the group's first text. The texts of groups that are then in several classes are
-    compared with those of other classes that share one of their rarest shingles. Every link is confirmed on whole sets.
+    group, and each is compared with the group's first text. If the others of a group are then in several classes, they
+    are compared with those of other classes that share one of their rarest shingles. Every link is confirmed on whole sets.
     """
     percent = round(100 * similarity)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -62,7 +62,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     star = grouped.where((F.col("first.number") != F.col("number")) & alike).select(F.col("first.number").alias("a"), F.col("number").alias("b")).distinct()
     links = confirmed(cut_lineage(star), sets, texts, words, percent)
     classes = components(links).withColumnRenamed("id", "number")
-    placed = grouped.join(classes.hint("merge"), "number", "left").select("key", "number", F.coalesce("class", "number").alias("class"))
+    others = grouped.where(F.col("first.number") != F.col("number"))
+    placed = others.join(classes.hint("merge"), "number", "left").select("key", "number", F.coalesce("class", "number").alias("class"))
     mixed = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("key")
     apart = cut_lineage(placed.join(mixed.hint("merge"), "key", "left_semi").select("number").distinct())
     asked = apart.select(F.col("number").alias("id"))

@@ -1,5 +1,6 @@
 """Unlike sets are told apart before whole sets are compared."""
 
+from scrubjay.llm import near_duplicates
 from scrubjay.llm.links import linked
 from scrubjay.llm.overlap_join import buckets
 
@@ -20,3 +21,15 @@ def test_parts_of_sets_rule_out_unlike_pairs_only(spark):
     sets = spark.createDataFrame(rows, "number long, n long, longs array<long>")
     pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long")
     assert [tuple(r) for r in linked(pairs, sets, 80).collect()] == [(1, 2)]
+
+
+def test_pairs_that_are_known_to_be_unlike_are_not_compared_again(spark, monkeypatch):
+    # Made-up words: each text shares two thirds of its words with one other, too few to be linked.
+    texts = [" ".join([f"s{i // 2}x{j}" for j in range(100)] + [f"o{i}x{j}" for j in range(25)]) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    searched = []
+    search = near_duplicates.all_links
+    monkeypatch.setattr(near_duplicates, "all_links", lambda sets, *others: searched.append(sets.count()) or search(sets, *others))
+    found = near_duplicates.near_duplicates(docs, words=2).collect()
+    assert searched == [0]
+    assert all(r.component_id == r.doc_id for r in found) and len(found) == 40
