@@ -128,9 +128,12 @@ def chunks(batch: pa.RecordBatch, text_column: str, special: list[str]) -> Itera
             own, places = text_bytes(piece.column(text_column))
             pieces_.append(word_starts(own, places, special) + done)
             done += len(own)
-        starts = np.concatenate(pieces_)
+        starts, pieces_ = np.concatenate(pieces_), []
+        begins = np.searchsorted(starts, offsets)
         words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)])
+        del starts
         coded = words.dictionary_encode()
+        del words
         indices = coded.indices.to_numpy()
         times = np.bincount(indices, minlength=len(coded.dictionary))
         order = np.argsort(-times, kind="stable")
@@ -140,7 +143,7 @@ def chunks(batch: pa.RecordBatch, text_column: str, special: list[str]) -> Itera
         digest = hashlib.blake2b(digest_size=8)
         for buffer in (*distinct.buffers()[1:], pa.py_buffer(times[order])):
             digest.update(buffer or b"")
-        yield int.from_bytes(digest.digest(), "little", signed=True), part, distinct, np.searchsorted(starts, offsets), number[indices]
+        yield int.from_bytes(digest.digest(), "little", signed=True), part, distinct, begins, number[indices]
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
